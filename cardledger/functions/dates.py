@@ -24,7 +24,7 @@ def _lit_ts(value: dt.datetime | Column) -> Column:
 
 def epoch_seconds(c: Column) -> Column:
     """Seconds since 1970-01-01 of a ``timestamp_ntz``, independent of the session time zone."""
-    return F.timestampdiff("SECOND", F.expr(_EPOCH), c)
+    return F.timestamp_diff("SECOND", F.expr(_EPOCH), c)
 
 
 def parse_month_year(c: Column) -> Column:

@@ -68,12 +68,17 @@ def report_set(facts: DataFrame, start: dt.date | str, end: dt.date | str) -> Da
     return facts.where(cond).select("transaction_time", "user_id", "card_index", "merchant_city")
 
 
+# Most periods a report run takes as a broadcast control table.
+MAX_BROADCAST_PERIODS = 100_000
+
+
 def report_sets(facts: DataFrame, periods: DataFrame, by: Sequence[str]) -> DataFrame:
     """T for many periods at once: each fact joined to every period holding it.
 
     ``periods`` has the ``by`` columns plus ``start_date`` and ``end_date`` (exclusive midnights).
-    It is a small control table (report requests, months), so it is broadcast; the join is a
-    range condition, evaluated per fact against every period.
+    A period table of checked small size is broadcast and matched per fact by range. A larger
+    one is expanded to one row per covered day and equi-joined on the day, so the plan never
+    compares every fact with every period.
     """
     t = facts.where(F.col("merchant_city") != F.lit(ONLINE_CITY)).select(
         "transaction_time", "user_id", "card_index", "merchant_city"
@@ -82,26 +87,33 @@ def report_sets(facts: DataFrame, periods: DataFrame, by: Sequence[str]) -> Data
         *by,
         F.col("start_date").cast("timestamp_ntz").alias("_start"),
         F.col("end_date").cast("timestamp_ntz").alias("_end"),
-    )
-    joined = t.join(
-        F.broadcast(p),
-        (F.col("transaction_time") > F.col("_start")) & (F.col("transaction_time") < F.col("_end")),
-        "inner",
-    )
+    ).where(F.col("_start") < F.col("_end"))
+    inside = (F.col("transaction_time") > F.col("_start")) & (F.col("transaction_time") < F.col("_end"))
+    if p.count() <= MAX_BROADCAST_PERIODS:
+        joined = t.join(F.broadcast(p), inside, "inner")
+    else:
+        days = p.withColumn(
+            "_d", F.explode(F.sequence(F.to_date("_start"), F.to_date("_end"), F.expr("INTERVAL 1 DAY")))
+        )
+        joined = t.withColumn("_d", F.to_date("transaction_time")).join(days, "_d", "inner").where(inside).drop("_d")
     return joined.drop("_start", "_end")
 
 
-def _with_day_buckets(t: DataFrame) -> DataFrame:
+def _with_day_buckets(t: DataFrame, looks_back: bool = False) -> DataFrame:
     """Each row in its own day bucket (``_own``) and again as a partner-only copy in the day before.
 
     A 24-hour frame starting on day d ends by day d+1, so bucket d holds every partner of its
     anchors. Partitioning by (card, day) bounds a task by two days of one card, so a card that
-    carries a large share of all rows is spread over many tasks.
+    carries a large share of all rows is spread over many tasks. With ``looks_back`` each row is
+    also copied into the day after, for frames reaching 24 hours into the past.
     """
     day = F.to_date("transaction_time")
-    own = t.withColumn("_day", day).withColumn("_own", F.lit(True))
-    halo = t.withColumn("_day", F.date_sub(day, 1)).withColumn("_own", F.lit(False))
-    return own.unionByName(halo)
+    shifts = [0, 1] + ([-1] if looks_back else [])
+    return t.withColumn("_shift", F.explode(F.array(*[F.lit(s) for s in shifts]))).select(
+        *t.columns,
+        F.date_sub(day, F.col("_shift")).alias("_day"),
+        (F.col("_shift") == 0).alias("_own"),
+    )
 
 
 def city_change_findings(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -144,6 +156,19 @@ def city_change_findings(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def city_change_members(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """T with ``in_city_change``: the row is the anchor or the partner of some different-cities pair.
+
+    A row takes part exactly when its card was used in another city within 24 hours before or
+    after it, i.e. when the cities in that two-sided frame are not all the same.
+    """
+    part = [*by, *CARD_KEY, "_day"]
+    rows = _with_day_buckets(t, looks_back=True).withColumn("_sec", epoch_seconds(F.col("transaction_time")))
+    frame = Window.partitionBy(*part).orderBy("_sec").rangeBetween(-DAY_SECONDS, DAY_SECONDS)
+    involved = F.min("merchant_city").over(frame) != F.max("merchant_city").over(frame)
+    return rows.withColumn("in_city_change", involved).where(F.col("_own")).drop("_day", "_own", "_sec")
+
+
 def city_change_pairs(t: DataFrame) -> DataFrame:
     """Every ordered pair (anchor, partner) of same-card uses in different cities within 24 hours.
 

@@ -283,3 +283,137 @@ def marks_frame(spark: SparkSession, marks: BatchMarks) -> DataFrame:
         "mark_after",
         (F.col("mark_after") < F.col("mark_before")).alias("moved_back"),
     )
+
+
+def staged_duplicate_keys(staged: DataFrame) -> DataFrame:
+    """KEYs found on two or more rows of one staged batch, with how many distinct payloads they carry.
+
+    Two aggregation levels, each partially aggregated before its shuffle: (batch, KEY, PAYLOAD)
+    counts, then per (batch, KEY) the row total and the number of distinct payloads.
+    """
+    complete = staged.where(~null_key())
+    per_payload = complete.groupBy("batch_no", *KEY, *PAYLOAD).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_payload.groupBy("batch_no", *KEY)
+        .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("payloads"))
+        .where(F.col("rows") > 1)
+        .select(F.col("batch_no").cast("int"), *KEY, "rows", "payloads")
+    )
+
+
+def quarantine_by_source(ledger: DataFrame) -> DataFrame:
+    """Per landed file: quarantined rows, their distinct KEYs, and KEYs whose copies disagree.
+
+    Copies disagree when the smallest and largest payload of the KEY within the batch differ
+    (compared column by column, NULLs equal), which needs no per-KEY collection.
+    """
+    q = ledger.where(F.col("_status") == QUARANTINED).withColumn("_p", payload_struct())
+    per_key = q.groupBy("batch_no", *KEY).agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi"))
+    per_key = per_key.select("batch_no", *KEY, (~eq_null_safe_all("_lo", "_hi", PAYLOAD)).alias("_conflict"))
+    per_file_key = q.groupBy("source_file", "batch_no", *KEY).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_file_key.join(per_key, ["batch_no", *KEY], "inner")
+        .groupBy("source_file", "batch_no")
+        .agg(
+            F.sum("_n").cast("long").alias("quarantined"),
+            F.count(F.lit(1)).alias("keys"),
+            F.count(F.when(F.col("_conflict"), F.lit(1))).alias("conflicting_keys"),
+        )
+        .select("source_file", F.col("batch_no").cast("int"), "quarantined", "keys", "conflicting_keys")
+    )
+
+
+# ---------------------------------------------------------------------------
+# One run over one landed batch, against stored facts
+# ---------------------------------------------------------------------------
+
+APPEND = "append"
+INSERT = "insert"
+UPDATE = "update"
+KEEP = "unchanged"
+QUARANTINE = "quarantine"
+
+# Change-set actions that write a new fact version.
+WRITES_FACT = [APPEND, INSERT, UPDATE, CONFLICT]
+
+
+def batch_change_set(
+    staged: DataFrame,
+    card_register: DataFrame,
+    stored: DataFrame,
+    mark: dt.datetime,
+    now: dt.datetime,
+) -> DataFrame:
+    """What one run does with each landed row, as data.
+
+    ``stored`` holds the stored facts that can share a KEY with the batch (the caller prunes it
+    to the months the batch touches). One row per landed row with ``_action`` (append, insert,
+    update, unchanged, conflict, quarantine, or a lost reason), the new version's KEY, PAYLOAD,
+    ``ins_time`` and ``upd_time``, and for updates the replaced version (``_old``, ``_old_start``).
+    """
+    now_lit = F.lit(now).cast("timestamp_ntz")
+    rows = classify_rows(mark_lost(staged, card_register))
+    old = stored.select(
+        *KEY,
+        payload_struct().alias("_old"),
+        F.col("ins_time").alias("_old_ins"),
+        F.col("upd_time").alias("_old_upd"),
+        F.lit(True).alias("_stored"),
+    )
+    single = F.col("_status") == SINGLETON
+    joined = rows.join(old, KEY, "left")
+    after_mark = F.col("transaction_time") > F.lit(mark).cast("timestamp_ntz")
+    same = eq_null_safe_all("_new", "_old", PAYLOAD)
+    action = (
+        F.when(~single, F.when(F.col("_status") == QUARANTINED, F.lit(QUARANTINE)).otherwise(F.col("_status")))
+        .when(after_mark & F.col("_stored").isNull(), F.lit(APPEND))
+        .when(after_mark, F.lit(CONFLICT))
+        .when(F.col("_stored").isNull(), F.lit(INSERT))
+        .when(same, F.lit(KEEP))
+        .otherwise(F.lit(UPDATE))
+    )
+    joined = joined.withColumn("_new", payload_struct()).withColumn("_action", action)
+    is_update = F.col("_action") == UPDATE
+    return joined.select(
+        "_action",
+        F.col("batch_no").cast("int"),
+        *KEY,
+        *PAYLOAD,
+        F.when(is_update, F.col("_old_ins")).otherwise(now_lit).alias("ins_time"),
+        F.when(is_update, now_lit).alias("upd_time"),
+        F.when(is_update, F.col("_old")).alias("_old"),
+        F.when(is_update, F.coalesce("_old_upd", "_old_ins")).alias("_old_start"),
+    )
+
+
+def change_set_history(changes: DataFrame, now: dt.datetime) -> DataFrame:
+    """History rows of a run: the version each update replaced, valid until the run's clock."""
+    return changes.where(F.col("_action") == UPDATE).select(
+        F.lit(HISTORY_UPDATE).alias("operation"),
+        *KEY,
+        *[F.col(f"_old.{c}").alias(c) for c in PAYLOAD],
+        F.col("_old_start").alias("start_time"),
+        F.lit(now).cast("timestamp_ntz").alias("finish_time"),
+    )
+
+
+def change_set_quarantine(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("_action") == QUARANTINE).select("batch_no", *KEY, *PAYLOAD)
+
+
+def change_set_versions(changes: DataFrame) -> DataFrame:
+    """New fact versions of a run (appends, late inserts and updates)."""
+    return changes.where(F.col("_action").isin(WRITES_FACT)).select(*KEY, *PAYLOAD, "ins_time", "upd_time")
+
+
+def change_set_problems(changes: DataFrame, required: list[str]) -> dict[str, int]:
+    """Counts that must be zero before a run publishes: KEY conflicts and missing required values."""
+    versions = F.col("_action").isin(WRITES_FACT)
+    missing = F.lit(False)
+    for c in required:
+        missing = missing | F.col(c).isNull()
+    row = changes.agg(
+        F.count(F.when(F.col("_action") == CONFLICT, F.lit(1))).alias("key_conflicts"),
+        F.count(F.when(versions & missing, F.lit(1))).alias("missing_required"),
+    ).collect()[0]
+    return {"key_conflicts": row["key_conflicts"], "missing_required": row["missing_required"]}
