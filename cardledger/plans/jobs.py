@@ -25,7 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators import incremental
+from cardledger.operators import dimensions, export_repair, incremental
+from cardledger.sources.csv_files import read_repaired_csv, write_repaired_csv
 from cardledger.schemas import FACT_REQUIRED, KEY, SEED_MARK
 from cardledger.sources.warehouse import MONTH, Warehouse, with_month
 
@@ -43,11 +44,15 @@ def run_increment(
     now: dt.datetime,
     until: str | None = None,
     seed: dt.datetime = SEED_MARK,
+    on_missing_required: str = "refuse",
 ) -> dict[str, int]:
     """Load the batch waiting in staging as run ``run_id`` at clock ``now``.
 
     ``until`` names a step after which to stop (to inspect a change set before publishing, or
-    to pause a run); calling again resumes. Returns the run's action counts once complete.
+    to pause a run); calling again resumes. New fact versions lacking a required column make
+    the run refuse to publish; with ``on_missing_required="set_aside"`` they are written to
+    ``fact_rejects/run_id=N`` instead and the rest is published. A KEY conflict always refuses.
+    Returns the run's action counts once complete.
     """
     spark = wh.spark
     done = wh.steps_done(run_id)
@@ -87,9 +92,16 @@ def run_increment(
 
     if step("publish"):
         problems = incremental.change_set_problems(changes, FACT_REQUIRED)
-        if any(problems.values()):
+        set_aside = on_missing_required == "set_aside"
+        if problems["key_conflicts"] or (problems["missing_required"] and not set_aside):
             raise PublishRefused(f"run {run_id} not published: {problems}")
         versions = with_month(incremental.change_set_versions(changes))
+        if set_aside:
+            missing = F.lit(False)
+            for c in FACT_REQUIRED:
+                missing = missing | F.col(c).isNull()
+            versions.where(missing).write.mode("overwrite").parquet(wh.path(f"fact_rejects/run_id={run_id}"))
+            versions = versions.where(~missing)
         months = [r[MONTH] for r in versions.select(MONTH).distinct().collect()]
         if months:
             kept = wh.facts().where(F.col(MONTH).isin(months)).join(versions.select(*KEY), KEY, "left_anti")
@@ -194,3 +206,85 @@ def publish_backfill(
 def published_facts(wh: Warehouse) -> DataFrame:
     """The stored facts without their storage column."""
     return wh.facts().drop(MONTH)
+
+
+# ---------------------------------------------------------------------------
+# Raw exports to staging
+# ---------------------------------------------------------------------------
+
+
+def repair_export(lines: DataFrame, repaired_dir: str) -> DataFrame:
+    """Repair raw export lines, write them as CSV, and return the repaired rows read back."""
+    write_repaired_csv(export_repair.repair_lines(lines), repaired_dir)
+    return read_repaired_csv(lines.sparkSession, repaired_dir)
+
+
+def stage_export(repaired: DataFrame, wh: Warehouse, batch_no: int = 1) -> int:
+    """Parse repaired rows into the warehouse's staging table and its reject table.
+
+    Parses once into a per-run folder, then splits that into accepted rows (landed in staging
+    as batch ``batch_no``) and rejected rows with their failing column. Returns the number of
+    accepted rows.
+    """
+    parsed_dir = wh.path(f"parsed/batch_no={batch_no}")
+    export_repair.parse_repaired(repaired).write.mode("overwrite").parquet(parsed_dir)
+    parsed = wh.spark.read.parquet(parsed_dir)
+    export_repair.parse_rejects(parsed).write.mode("overwrite").parquet(wh.path(f"stg_rejects/batch_no={batch_no}"))
+    accepted = export_repair.staged_rows(parsed).withColumn("batch_no", F.lit(batch_no).cast("int"))
+    wh.land(accepted)
+    return wh.staging().count()
+
+
+# ---------------------------------------------------------------------------
+# Dimensions
+# ---------------------------------------------------------------------------
+
+
+def load_user_dimension(wh: Warehouse, cardholders: DataFrame, now: dt.datetime) -> None:
+    """Write the cardholder dimension and the refused export lines with their reason."""
+    users, rejects = dimensions.load_cardholders(cardholders, now)
+    users.write.mode("overwrite").parquet(wh.path("users"))
+    rejects.write.mode("overwrite").parquet(wh.path("rejects/users"))
+
+
+def load_card_dimension(wh: Warehouse, card_register: DataFrame, users: DataFrame, now: dt.datetime) -> None:
+    """Write the masked card dimension, the vault apart from it, and refused rows (restricted)."""
+    cards, vault, rejects = dimensions.load_cards(card_register, users, now)
+    cards.write.mode("overwrite").parquet(wh.path("cards"))
+    vault.write.mode("overwrite").parquet(wh.path("restricted/pan"))
+    rejects.write.mode("overwrite").parquet(wh.path("restricted/card_rejects"))
+
+
+def apply_user_change_feed(wh: Warehouse, changes: DataFrame, now: dt.datetime) -> None:
+    """Apply the profile change feed to the stored users; ignored and rejected changes are kept."""
+    users = wh.users()
+    outcomes = dimensions.classify_user_changes(users, changes)
+    outcomes.where(F.col("outcome") != "applied").select("change_id", "user_id", "outcome", "reason").write.mode(
+        "overwrite"
+    ).parquet(wh.path("rejects/user_changes"))
+    wh.replace_table("users", dimensions.apply_user_changes(users, changes, now))
+
+
+def apply_card_change_feed(wh: Warehouse, changes: DataFrame, now: dt.datetime) -> None:
+    """Apply card updates and reissues to the stored cards and vault; rejected changes are kept."""
+    cards, vault, rejected = dimensions.apply_card_changes(wh.cards(), wh.vault(), changes, now)
+    rejected.write.mode("overwrite").parquet(wh.path("rejects/card_changes"))
+    staged_cards, staged_vault = wh.path("cards.next"), wh.path("restricted/pan.next")
+    cards.write.mode("overwrite").parquet(staged_cards)
+    vault.write.mode("overwrite").parquet(staged_vault)
+    wh.spark.read.parquet(staged_cards).write.mode("overwrite").parquet(wh.path("cards"))
+    wh.spark.read.parquet(staged_vault).write.mode("overwrite").parquet(wh.path("restricted/pan"))
+
+
+def close_requested_cards(wh: Warehouse, facts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Decide each requested close, delete closed cards and their vault pairs, return the outcomes."""
+    outcomes_dir = wh.path("card_closes")
+    dimensions.close_requests(wh.cards(), facts, changes).write.mode("overwrite").parquet(outcomes_dir)
+    outcomes = wh.spark.read.parquet(outcomes_dir)
+    cards, vault = dimensions.close_cards(wh.cards(), wh.vault(), outcomes)
+    staged_cards, staged_vault = wh.path("cards.next"), wh.path("restricted/pan.next")
+    cards.write.mode("overwrite").parquet(staged_cards)
+    vault.write.mode("overwrite").parquet(staged_vault)
+    wh.spark.read.parquet(staged_cards).write.mode("overwrite").parquet(wh.path("cards"))
+    wh.spark.read.parquet(staged_vault).write.mode("overwrite").parquet(wh.path("restricted/pan"))
+    return outcomes

@@ -11,9 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators import activity, fraud, history, incremental, requests
+from cardledger.operators import activity, dimensions, export_repair, fraud, history, incremental, linkage, quality, requests
 from cardledger.operators import disputes as disputes_mod
+from cardledger.plans import jobs
 from cardledger.plans.jobs import publish_backfill, published_facts, run_increment
+from cardledger.schemas import CARD_TEXT_LIMITS, EXPORT_FIELDS, FACT_REQUIRED, TXN_TEXT_LIMITS, USER_TEXT_LIMITS
+from cardledger.sources.csv_files import read_report_csv, write_report_csv
 from cardledger.session import fresh_folder
 from cardledger.sources.tables import read_feed
 from cardledger.sources.warehouse import Warehouse
@@ -278,3 +281,194 @@ def resume_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
             run_increment(wh, cards, b, now, until=RESUME_STEP)
         run_increment(wh, cards, b, now)
     return published_facts(wh)
+
+
+# ---------------------------------------------------------------------------
+# Raw exports, staging and the report file
+# ---------------------------------------------------------------------------
+
+
+def repair_transaction_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw export lines repaired into 12-field text rows and written as CSV."""
+    lines = read_feed(spark, tables_dir, "txn_export_lines")
+    folder = fresh_folder(spark, "repaired")
+    jobs.repair_export(lines, folder)
+    return export_repair.repair_lines(lines)
+
+
+def stage_transaction_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repaired export rows parsed into typed staging rows; unparseable rows are set aside."""
+    lines = read_feed(spark, tables_dir, "txn_export_lines")
+    wh = _fresh_warehouse(spark, "warehouse")
+    jobs.stage_export(export_repair.repair_lines(lines), wh)
+    return wh.staging().select("source_file", "id", *EXPORT_FIELDS)
+
+
+def staging_parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export rows staging refuses, with the first column that does not parse and its text."""
+    lines = read_feed(spark, tables_dir, "txn_export_lines")
+    return export_repair.parse_rejects(export_repair.parse_repaired(export_repair.repair_lines(lines)))
+
+
+def export_fraud_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly report written as CSV (numbered, in report order) and read back."""
+    folder = fresh_folder(spark, "report")
+    write_report_csv(fraud_report(spark, tables_dir), folder)
+    return read_report_csv(spark, folder)
+
+
+def raw_export_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From raw export files to the 2018 fraud report: repair, stage, load as one batch, report."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    lines = read_feed(spark, tables_dir, "txn_export_lines")
+    cards = read_feed(spark, tables_dir, "card_register")
+    repaired = jobs.repair_export(lines, wh.path("repaired_csv"))
+    jobs.stage_export(repaired, wh, batch_no=1)
+    # Short export lines stage with no merchant or city; they are set aside, not published.
+    run_increment(wh, cards, 1, FIRST_RUN, on_missing_required="set_aside")
+    report = fraud.fraud_report(wh.facts(), cards, YEAR_START, YEAR_END, REPORT_NOW)
+    write_report_csv(report, wh.path("report_csv"))
+    return report
+
+
+# ---------------------------------------------------------------------------
+# Dimensions: cardholders, cards, the vault and their change feeds
+# ---------------------------------------------------------------------------
+
+# Clock of the dimension loads and change feeds.
+DIMENSION_NOW = dt.datetime(2019, 2, 1, 0, 0, 0)
+
+
+def _dimension_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """A new warehouse holding the loaded users, cards and vault (written once, read back)."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    jobs.load_user_dimension(wh, read_feed(spark, tables_dir, "cardholders"), DIMENSION_NOW)
+    jobs.load_card_dimension(wh, read_feed(spark, tables_dir, "card_register"), wh.users(), DIMENSION_NOW)
+    return wh
+
+
+def _users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _fresh_warehouse(spark, "warehouse")
+    jobs.load_user_dimension(wh, read_feed(spark, tables_dir, "cardholders"), DIMENSION_NOW)
+    return wh.users()
+
+
+def load_cardholders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users export loaded into the cardholder dimension; refused lines go to a reject table."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    jobs.load_user_dimension(wh, read_feed(spark, tables_dir, "cardholders"), DIMENSION_NOW)
+    return wh.users()
+
+
+def cardholder_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users-export lines the cardholder load refuses, with the first rule each breaks."""
+    _, rejects = dimensions.load_cardholders(read_feed(spark, tables_dir, "cardholders"), DIMENSION_NOW)
+    return rejects
+
+
+def load_cards_with_vault(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cards export loaded with masked numbers; the (masked, real) pairs go to the vault."""
+    return _dimension_warehouse(spark, tables_dir).cards()
+
+
+def card_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card-export rows the card load refuses, with the first rule each breaks (real numbers)."""
+    return _dimension_warehouse(spark, tables_dir).card_rejects()
+
+
+def card_vault(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loaded card's masked number with its real number."""
+    return _dimension_warehouse(spark, tables_dir).vault()
+
+
+def mask_card_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct card number with its masked form (real numbers: restricted)."""
+    return dimensions.masked_numbers(read_feed(spark, tables_dir, "card_register"))
+
+
+def card_mask_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Masked numbers shared by different real numbers."""
+    return dimensions.mask_collisions(read_feed(spark, tables_dir, "card_register"))
+
+
+def apply_cardholder_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded cardholders after the profile change feed, changed users stamped."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    jobs.load_user_dimension(wh, read_feed(spark, tables_dir, "cardholders"), DIMENSION_NOW)
+    jobs.apply_user_change_feed(wh, read_feed(spark, tables_dir, "cardholder_changes"), DIMENSION_NOW)
+    return wh.users()
+
+
+def apply_card_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded cards after updates and reissues; reissued numbers masked and their vault pairs replaced."""
+    wh = _dimension_warehouse(spark, tables_dir)
+    changes = read_feed(spark, tables_dir, "card_changes")
+    jobs.apply_card_change_feed(wh, changes, DIMENSION_NOW)
+    return wh.cards()
+
+
+def close_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested card closes: closed, blocked by stored transactions, or unknown."""
+    wh = _dimension_warehouse(spark, tables_dir)
+    changes = read_feed(spark, tables_dir, "card_changes")
+    return jobs.close_requested_cards(wh, loaded_facts(spark, tables_dir), changes)
+
+
+def unmask_flagged_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Real numbers of the cards of every client in the yearly fraud report (investigators only)."""
+    wh = _dimension_warehouse(spark, tables_dir)
+    findings = fraud_report(spark, tables_dir)
+    return dimensions.unmask_cards(wh.cards(), wh.vault(), findings)
+
+
+def linked_cardholder_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cardholders linked through shared addresses or real card numbers, transitively."""
+    return linkage.linked_groups(_users(spark, tables_dir), read_feed(spark, tables_dir, "card_register"))
+
+
+# ---------------------------------------------------------------------------
+# Data-quality checks on the exports and staging
+# ---------------------------------------------------------------------------
+
+
+def required_field_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows missing a value the facts require, one row per missing column."""
+    staged = read_feed(spark, tables_dir, "staged_txns")
+    return quality.null_violations(staged, ["source_file", "id", "batch_no"], FACT_REQUIRED)
+
+
+def duplicate_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated user ids, card keys and card numbers in the exports."""
+    return quality.duplicate_keys(read_feed(spark, tables_dir, "cardholders"), read_feed(spark, tables_dir, "card_register"))
+
+
+def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards of unknown users, and staged rows of unknown cards or users."""
+    return quality.orphan_references(
+        read_feed(spark, tables_dir, "cardholders"),
+        read_feed(spark, tables_dir, "card_register"),
+        read_feed(spark, tables_dir, "staged_txns"),
+    )
+
+
+def text_length_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text values longer than the warehouse column limits, per table, column and row."""
+    staged = quality.length_violations(
+        read_feed(spark, tables_dir, "staged_txns"),
+        "staged_txns",
+        F.concat_ws("#", F.col("source_file"), F.col("id").cast("string")),
+        TXN_TEXT_LIMITS,
+    )
+    users = quality.length_violations(
+        read_feed(spark, tables_dir, "cardholders"),
+        "cardholders",
+        F.concat_ws("#", F.col("source_file"), F.col("line_no").cast("string")),
+        USER_TEXT_LIMITS,
+    )
+    cards = quality.length_violations(
+        read_feed(spark, tables_dir, "card_register"),
+        "card_register",
+        F.concat_ws("/", F.col("user_id").cast("string"), F.col("card_index").cast("string")),
+        CARD_TEXT_LIMITS,
+    )
+    return staged.unionByName(users).unionByName(cards)

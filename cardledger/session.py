@@ -22,11 +22,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cardledger") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cardledger", driver_memory: str = "8g"
+) -> SparkSession:
     """A session for local runs and tests; clusters configure their own and call ``tune``."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

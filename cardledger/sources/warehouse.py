@@ -92,6 +92,29 @@ class Warehouse:
     def staging(self) -> DataFrame:
         return self._read("stg_transaction", schemas.STAGED)
 
+    def users(self) -> DataFrame:
+        return self._read("users", schemas.USERS)
+
+    def cards(self) -> DataFrame:
+        return self._read("cards", schemas.CARDS)
+
+    def vault(self) -> DataFrame:
+        """The masked-to-real card number pairs; stored apart so access can be granted separately."""
+        return self._read("restricted/pan", schemas.VAULT)
+
+    def card_rejects(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("restricted/card_rejects"))
+
+    def replace_table(self, table: str, df: DataFrame) -> None:
+        """Rewrite a dimension table from ``df``, which may be derived from the table itself.
+
+        The new content is written beside the table first, then copied over it, so the plan
+        never overwrites the files it is reading.
+        """
+        staged = self.path(f"{table}.next")
+        df.write.mode("overwrite").parquet(staged)
+        self.spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(self.path(table))
+
     def journal(self) -> DataFrame:
         return self._read("journal", JOURNAL)
 
