@@ -41,6 +41,29 @@ DEPENDS = {
     "fraud_findings_per_client": [*_LOAD, "fraud_report"],
     "validate_report_requests": [],
     "rule_hit_rate_on_disputes": [*_LOAD, "card_expiry_dates"],
+    "cardholder_lines": [],
+    "load_cardholders": ["cardholder_lines"],
+    "cardholder_load_rejects": ["cardholder_lines"],
+    "card_rows": ["cardholder_lines", "load_cardholders"],
+    "load_cards_with_vault": ["cardholder_lines", "load_cardholders", "card_rows"],
+    "card_load_rejects": ["cardholder_lines", "load_cardholders", "card_rows"],
+    "card_vault": ["cardholder_lines", "load_cardholders", "card_rows"],
+    "mask_card_numbers": [],
+    "card_mask_collisions": [],
+    "apply_cardholder_changes": ["cardholder_lines", "load_cardholders"],
+    "close_cards": [*_LOAD, "cardholder_lines", "load_cardholders", "card_rows", "load_cards_with_vault"],
+    "unmask_flagged_cards": [
+        *_LOAD, "fraud_report", "cardholder_lines", "load_cardholders", "card_rows", "load_cards_with_vault", "card_vault"
+    ],
+    "required_field_violations": [],
+    "duplicate_key_violations": [],
+    "orphan_references": [],
+    "text_length_violations": [],
+    "first_batch_facts": [],
+    "repair_transaction_export": [],
+    "export_parsed": ["repair_transaction_export"],
+    "stage_transaction_export": ["repair_transaction_export", "export_parsed"],
+    "staging_parse_rejects": ["repair_transaction_export", "export_parsed"],
 }
 
 
