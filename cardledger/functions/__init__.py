@@ -3,6 +3,7 @@
 from cardledger.functions.cards import is_all_digits, mask_card_number, parse_card_number
 from cardledger.functions.dates import (
     epoch_seconds,
+    from_epoch_seconds,
     month_bucket,
     parse_iso_date,
     parse_month,
@@ -20,6 +21,7 @@ from cardledger.functions.values import (
 __all__ = [
     "epoch_seconds",
     "eq_null_safe_all",
+    "from_epoch_seconds",
     "is_all_digits",
     "mask_card_number",
     "missing_to_nan_text",

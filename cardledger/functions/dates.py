@@ -27,6 +27,11 @@ def epoch_seconds(c: Column) -> Column:
     return F.timestamp_diff("SECOND", F.expr(_EPOCH), c)
 
 
+def from_epoch_seconds(c: Column) -> Column:
+    """The ``timestamp_ntz`` that many seconds after 1970-01-01 (inverse of ``epoch_seconds``)."""
+    return F.timestamp_add("SECOND", c, F.expr(_EPOCH))
+
+
 def parse_month_year(c: Column) -> Column:
     """``MM/YYYY`` or ``M/YYYY`` to the first day of that month; NULL for any other text."""
     m = F.regexp_extract(c, r"^(0?[1-9]|1[0-2])/([0-9]{4})$", 1)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators import dimensions, export_repair, incremental
 from cardledger.sources.csv_files import read_repaired_csv, write_repaired_csv
-from cardledger.schemas import FACT_REQUIRED, KEY, SEED_MARK
+from cardledger.schemas import FACT_REQUIRED, KEY, PAYLOAD, SEED_MARK
 from cardledger.sources.warehouse import MONTH, Warehouse, with_month
 
 STEPS = ["changes", "quarantine", "history", "publish", "mark", "staging"]
@@ -52,18 +52,16 @@ def run_increment(
     to pause a run); calling again resumes. New fact versions lacking a required column make
     the run refuse to publish; with ``on_missing_required="set_aside"`` they are written to
     ``fact_rejects/run_id=N`` instead and the rest is published. A KEY conflict always refuses.
-    Returns the run's action counts once complete.
+    Returns the run's action counts.
     """
     spark = wh.spark
     done = wh.steps_done(run_id)
-    if "staging" in done:
-        return {}
 
     def step(name: str) -> bool:
         return name not in done
 
     def finish(name: str) -> bool:
-        wh.record(run_id, name, now)
+        wh.record(run_id, name)
         return until == name
 
     if step("changes"):
@@ -79,30 +77,30 @@ def run_increment(
             return {}
 
     changes = wh.changes(run_id)
+    summary = _summarize(changes)
 
     if step("quarantine"):
         wh.write_partition("transactions_bad", "run_id", run_id, incremental.change_set_quarantine(changes))
         if finish("quarantine"):
-            return {}
+            return summary["actions"]
 
     if step("history"):
         wh.write_partition("transaction_hist", "run_id", run_id, incremental.change_set_history(changes, now))
         if finish("history"):
-            return {}
+            return summary["actions"]
 
     if step("publish"):
-        problems = incremental.change_set_problems(changes, FACT_REQUIRED)
         set_aside = on_missing_required == "set_aside"
-        if problems["key_conflicts"] or (problems["missing_required"] and not set_aside):
+        if summary["key_conflicts"] or (summary["missing_required"] and not set_aside):
+            problems = {k: summary[k] for k in ("key_conflicts", "missing_required")}
             raise PublishRefused(f"run {run_id} not published: {problems}")
         versions = with_month(incremental.change_set_versions(changes))
-        if set_aside:
-            missing = F.lit(False)
-            for c in FACT_REQUIRED:
-                missing = missing | F.col(c).isNull()
+        if set_aside and summary["missing_required"]:
+            missing = _missing_required()
             versions.where(missing).write.mode("overwrite").parquet(wh.path(f"fact_rejects/run_id={run_id}"))
             versions = versions.where(~missing)
-        months = [r[MONTH] for r in versions.select(MONTH).distinct().collect()]
+        months = summary["months"]
+        versions.drop(MONTH).write.mode("overwrite").parquet(wh.path(f"fact_changes/run_id={run_id}"))
         if months:
             kept = wh.facts().where(F.col(MONTH).isin(months)).join(versions.select(*KEY), KEY, "left_anti")
             rebuilt = kept.unionByName(versions)
@@ -110,26 +108,68 @@ def run_increment(
             rebuilt.write.mode("overwrite").partitionBy(MONTH).parquet(folder)
             wh.write_months(spark.read.schema(rebuilt.schema).parquet(folder))
         if finish("publish"):
-            return {}
+            return summary["actions"]
 
     if step("mark"):
-        stats = changes.agg(F.max("transaction_time").alias("latest"), F.max("batch_no").alias("batch_no")).collect()[0]
-        before = changes.select("_mark_before").limit(1).collect()
-        mark_before = before[0][0] if before else wh.current_mark(run_id, seed)[0]
-        mark_after = stats["latest"] if stats["latest"] is not None else mark_before
-        row = [(mark_before, mark_after, now, stats["batch_no"])]
-        spark.createDataFrame(row, "mark_before timestamp_ntz, mark_after timestamp_ntz, run_time timestamp_ntz, batch_no int").write.mode(
-            "overwrite"
-        ).parquet(wh.path(f"meta_increment/run_id={run_id}"))
+        mark_before = summary["mark_before"]
+        mark_after = summary["latest"] if summary["latest"] is not None else mark_before
+        row = [(mark_before, mark_after, now, summary["batch_no"])]
+        spark.createDataFrame(row, MARK_ROW).write.mode("overwrite").parquet(wh.path(f"meta_increment/run_id={run_id}"))
         if finish("mark"):
-            return {}
+            return summary["actions"]
 
     if step("staging"):
         wh.clear_staging()
-        wh.record(run_id, "staging", now)
+        wh.record(run_id, "staging")
+    return summary["actions"]
+
+
+ACTIONS = [
+    incremental.APPEND,
+    incremental.INSERT,
+    incremental.UPDATE,
+    incremental.KEEP,
+    incremental.CONFLICT,
+    incremental.QUARANTINE,
+    incremental.LOST_NULL_KEY,
+    incremental.LOST_ORPHAN,
+]
+
+MARK_ROW = "mark_before timestamp_ntz, mark_after timestamp_ntz, run_time timestamp_ntz, batch_no int"
+
+
+def _missing_required():
+    missing = F.lit(False)
+    for c in FACT_REQUIRED:
+        missing = missing | F.col(c).isNull()
+    return missing
+
 
-    counts = changes.groupBy("_action").count().collect()
-    return {r["_action"]: r["count"] for r in counts}
+def _summarize(changes: DataFrame) -> dict:
+    """Everything the later steps need from a saved change set, in one aggregation.
+
+    The result is a single row: counts per action, the publish checks, the batch's latest time
+    and the months its new versions touch (at most a few hundred values).
+    """
+    writes = F.col("_action").isin(incremental.WRITES_FACT)
+    row = with_month(changes).agg(
+        *[F.count(F.when(F.col("_action") == a, F.lit(1))).alias(f"n_{a}") for a in ACTIONS],
+        F.count(F.when(F.col("_action") == incremental.CONFLICT, F.lit(1))).alias("key_conflicts"),
+        F.count(F.when(writes & _missing_required(), F.lit(1))).alias("missing_required"),
+        F.max("transaction_time").alias("latest"),
+        F.max("batch_no").alias("batch_no"),
+        F.first("_mark_before", ignorenulls=True).alias("mark_before"),
+        F.collect_set(F.when(writes, F.col(MONTH))).alias("months"),
+    ).collect()[0]
+    return {
+        "actions": {a: row[f"n_{a}"] for a in ACTIONS if row[f"n_{a}"]},
+        "key_conflicts": row["key_conflicts"],
+        "missing_required": row["missing_required"],
+        "latest": row["latest"],
+        "batch_no": row["batch_no"],
+        "mark_before": row["mark_before"],
+        "months": sorted(row["months"]),
+    }
 
 
 def load_batches_in_order(
@@ -182,6 +222,21 @@ def publish_backfill(
         raise PublishRefused(f"backfill not published: {check.asDict()}")
 
     wh.write_months(with_month(facts))
+    versions = ledger.where(F.col("_class").isin(incremental.APPENDED, incremental.INSERTED_LATE, incremental.UPDATED))
+    first_now = versions.groupBy(*KEY).agg(F.min("_now").alias("_first_now"))
+    (
+        versions.join(first_now, KEY)
+        .select(
+            *KEY,
+            *PAYLOAD,
+            F.col("_first_now").alias("ins_time"),
+            F.when(F.col("_class") == incremental.UPDATED, F.col("_now")).alias("upd_time"),
+            F.col("batch_no").cast("int").alias("run_id"),
+        )
+        .write.mode("overwrite")
+        .partitionBy("run_id")
+        .parquet(wh.path("fact_changes"))
+    )
     (
         incremental.ledger_history(ledger, with_batch=True)
         .withColumnRenamed("batch_no", "run_id")

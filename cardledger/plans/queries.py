@@ -18,6 +18,7 @@ from cardledger.plans.jobs import publish_backfill, published_facts, run_increme
 from cardledger.schemas import CARD_TEXT_LIMITS, EXPORT_FIELDS, FACT_REQUIRED, TXN_TEXT_LIMITS, USER_TEXT_LIMITS
 from cardledger.sources.csv_files import read_report_csv, write_report_csv
 from cardledger.session import fresh_folder
+from cardledger.streaming import alerts
 from cardledger.sources.tables import read_feed
 from cardledger.sources.warehouse import Warehouse
 
@@ -472,3 +473,42 @@ def text_length_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
         CARD_TEXT_LIMITS,
     )
     return staged.unionByName(users).unionByName(cards)
+
+
+# ---------------------------------------------------------------------------
+# Streams over the load's published changes
+# ---------------------------------------------------------------------------
+
+# Feed files per micro-batch; several micro-batches exercise revisions of earlier results.
+FEED_FILES_PER_TRIGGER = 8
+
+
+def _published_feed(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, DataFrame]:
+    wh = _fresh_warehouse(spark, "warehouse")
+    cards = read_feed(spark, tables_dir, "card_register")
+    publish_backfill(wh, read_feed(spark, tables_dir, "staged_txns"), cards)
+    return wh, cards
+
+
+def stream_city_change_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different-cities alerts raised continuously from the published changes, revised by late rows."""
+    wh, _ = _published_feed(spark, tables_dir)
+    stream = alerts.city_change_alerts(alerts.change_stream(spark, wh, FEED_FILES_PER_TRIGGER))
+    alerts.run_to_end(stream, wh.path("alerts/city"), wh.path("checkpoints/city"))
+    return alerts.current_city_alerts(spark, wh.path("alerts/city"))
+
+
+def stream_expired_card_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expired-card alerts raised continuously from the published changes."""
+    wh, cards = _published_feed(spark, tables_dir)
+    stream = alerts.expired_card_alerts(alerts.change_stream(spark, wh, FEED_FILES_PER_TRIGGER), cards)
+    alerts.run_to_end(stream, wh.path("alerts/expired"), wh.path("checkpoints/expired"))
+    return alerts.current_expired_alerts(spark, wh.path("alerts/expired"))
+
+
+def stream_hourly_card_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly activity per card kept current as late rows update earlier hours."""
+    wh, _ = _published_feed(spark, tables_dir)
+    stream = alerts.hourly_card_activity(alerts.change_stream(spark, wh, FEED_FILES_PER_TRIGGER))
+    alerts.run_to_end(stream, wh.path("alerts/hourly"), wh.path("checkpoints/hourly"))
+    return alerts.current_hourly_activity(spark, wh.path("alerts/hourly"))

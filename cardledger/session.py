@@ -7,8 +7,10 @@ absent (a laptop or a test) is a private temporary folder taken and set as the c
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +67,29 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared work folder (created by the first write)."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED = "cardledger.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers (as ``--py-files`` would).
+
+    Jobs whose pandas functions live in this package call it before running them. The package
+    is zipped once per session and handed to Spark, which distributes it to every executor.
+    """
+    if spark.conf.get(_SHIPPED, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = work_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    folder = local if "://" not in local and os.path.isdir(local) else tempfile.mkdtemp(prefix="cardledger-code-")
+    target = os.path.join(folder, f"cardledger-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED, "true")

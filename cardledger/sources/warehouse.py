@@ -9,7 +9,8 @@ Layout (every table is read with its explicit schema, so an empty table reads ba
 * ``meta_increment/run_id=N`` - the mark before and after run N, its batch and its clock.
 * ``stg_transaction`` - the landed batch waiting for the next run; emptied by each run.
 * ``changes/run_id=N`` - run N's change set, kept so a retried run reuses it.
-* ``journal`` - one row per completed step of a run, so a retry resumes after the last one.
+* ``journal/run_id=N/<step>`` - an empty marker per completed step of a run, so a retry
+  resumes after the last one (markers are single file creations, not Spark jobs).
 
 Writes go to a run's own partition with overwrite, so repeating a write after a failure
 replaces what the failed attempt left instead of adding to it.
@@ -28,14 +29,6 @@ from cardledger.functions.dates import month_bucket
 
 MONTH = "txn_month"
 
-JOURNAL = T.StructType(
-    [
-        T.StructField("run_id", T.IntegerType()),
-        T.StructField("step", T.StringType()),
-        T.StructField("at", T.TimestampNTZType()),
-    ]
-)
-
 MARKS = T.StructType(
     [
         T.StructField("mark_before", T.TimestampNTZType()),
@@ -115,31 +108,38 @@ class Warehouse:
         df.write.mode("overwrite").parquet(staged)
         self.spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(self.path(table))
 
-    def journal(self) -> DataFrame:
-        return self._read("journal", JOURNAL)
-
     def changes(self, run_id: int) -> DataFrame:
         return self.spark.read.parquet(self.path(f"changes/run_id={run_id}"))
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
     def steps_done(self, run_id: int) -> set[str]:
-        """Steps of run ``run_id`` already completed (a handful of rows reach the Spark driver)."""
-        rows = self.journal().where(F.col("run_id") == run_id).select("step").distinct().collect()
-        return {r["step"] for r in rows}
+        """Steps of run ``run_id`` already completed, from the journal's marker files."""
+        fs, folder = self._fs(self.path(f"journal/run_id={run_id}"))
+        if not fs.exists(folder):
+            return set()
+        return {st.getPath().getName() for st in fs.listStatus(folder)}
 
     def current_mark(self, before_run: int, seed: dt.datetime = schemas.SEED_MARK) -> tuple:
-        """``(mark, highest mark ever)`` left by the runs before ``before_run``."""
-        marks = self.marks().where(F.col("run_id") < before_run)
-        last = marks.orderBy(F.col("run_id").desc()).select("mark_after").limit(1).collect()
-        high = marks.agg(F.max("mark_after").alias("m")).collect()[0]["m"]
-        mark = last[0]["mark_after"] if last else seed
-        return mark, (high if high is not None else seed)
+        """``(mark, highest mark ever)`` left by the runs before ``before_run``.
+
+        The mark table holds one row per run, so its few rows are read on the Spark driver.
+        """
+        rows = self.marks().where(F.col("run_id") < before_run).select("run_id", "mark_after").collect()
+        if not rows:
+            return seed, seed
+        last = max(rows, key=lambda r: r["run_id"])["mark_after"]
+        return last, max(r["mark_after"] for r in rows)
 
     # -- writing ---------------------------------------------------------------------------
 
-    def record(self, run_id: int, step: str, at: dt.datetime) -> None:
-        self.spark.createDataFrame([(run_id, step, at)], JOURNAL).write.mode("append").parquet(
-            self.path("journal")
-        )
+    def record(self, run_id: int, step: str) -> None:
+        """Mark a step of run ``run_id`` as completed."""
+        fs, marker = self._fs(self.path(f"journal/run_id={run_id}/{step}"))
+        fs.create(marker, True).close()
 
     def write_partition(self, table: str, key: str, value: int, df: DataFrame) -> None:
         """Replace one ``key=value`` partition of ``table`` with ``df`` (without the key column)."""
