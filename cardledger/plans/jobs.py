@@ -25,8 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators import dimensions, export_repair, incremental
-from cardledger.sources.csv_files import read_repaired_csv, write_repaired_csv
+from cardledger.operators import dimensions, export_repair, fraud, incremental
+from cardledger.sources.csv_files import read_repaired_csv, write_repaired_csv, write_report_csv
 from cardledger.schemas import FACT_REQUIRED, KEY, PAYLOAD, SEED_MARK
 from cardledger.sources.warehouse import MONTH, Warehouse, with_month
 
@@ -343,3 +343,48 @@ def close_requested_cards(wh: Warehouse, facts: DataFrame, changes: DataFrame) -
     wh.spark.read.parquet(staged_cards).write.mode("overwrite").parquet(wh.path("cards"))
     wh.spark.read.parquet(staged_vault).write.mode("overwrite").parquet(wh.path("restricted/pan"))
     return outcomes
+
+
+# ---------------------------------------------------------------------------
+# The whole build
+# ---------------------------------------------------------------------------
+
+BUILD_STEPS = ["initialize", "users", "cards", "transactions", "report", "report_csv"]
+
+
+def build_warehouse(
+    wh: Warehouse,
+    cardholders: DataFrame,
+    card_register: DataFrame,
+    staged: DataFrame,
+    start: str,
+    end: str,
+    report_now: dt.datetime,
+    dimension_now: dt.datetime,
+) -> DataFrame:
+    """Build the warehouse from the exports and export the fraud report; returns the report.
+
+    Users are loaded before cards and cards before transactions. Each finished step is
+    journalled, so calling again after a failure resumes at the failed step.
+    """
+    spark = wh.spark
+    done = wh.steps_done("build")
+
+    def run(step: str, action) -> None:
+        if step not in done:
+            action()
+            wh.record("build", step)
+
+    run("initialize", wh.initialize)
+    run("users", lambda: load_user_dimension(wh, cardholders, dimension_now))
+    run("cards", lambda: load_card_dimension(wh, card_register, wh.users(), dimension_now))
+    run("transactions", lambda: publish_backfill(wh, staged, card_register))
+    report_dir = wh.path("fraud_report")
+    run(
+        "report",
+        lambda: fraud.fraud_report(wh.facts(), card_register, start, end, report_now)
+        .write.mode("overwrite")
+        .parquet(report_dir),
+    )
+    run("report_csv", lambda: write_report_csv(spark.read.parquet(report_dir), wh.path("fraud_report_csv")))
+    return spark.read.parquet(report_dir)

@@ -11,7 +11,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators import activity, dimensions, export_repair, fraud, history, incremental, linkage, quality, requests
+from cardledger.operators import (
+    activity,
+    anomalies,
+    dimensions,
+    export_repair,
+    fraud,
+    history,
+    incremental,
+    linkage,
+    quality,
+    requests,
+    scoring,
+)
 from cardledger.operators import disputes as disputes_mod
 from cardledger.plans import jobs
 from cardledger.plans.jobs import publish_backfill, published_facts, run_increment
@@ -512,3 +524,41 @@ def stream_hourly_card_activity(spark: SparkSession, tables_dir: str) -> DataFra
     stream = alerts.hourly_card_activity(alerts.change_stream(spark, wh, FEED_FILES_PER_TRIGGER))
     alerts.run_to_end(stream, wh.path("alerts/hourly"), wh.path("checkpoints/hourly"))
     return alerts.current_hourly_activity(spark, wh.path("alerts/hourly"))
+
+
+def full_warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build users, cards, vault and facts from the exports and export the 2018 fraud report."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    return jobs.build_warehouse(
+        wh,
+        read_feed(spark, tables_dir, "cardholders"),
+        read_feed(spark, tables_dir, "card_register"),
+        read_feed(spark, tables_dir, "staged_txns"),
+        YEAR_START,
+        YEAR_END,
+        REPORT_NOW,
+        DIMENSION_NOW,
+    )
+
+
+# Transactions from this moment on are scored; only earlier labelled ones train the score.
+SCORE_CUTOFF = dt.datetime(2018, 10, 1, 0, 0, 0)
+
+
+def fraud_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud score for every transaction from 2018-10-01, learned from earlier resolved disputes."""
+    wh = LoadedWarehouse(spark, tables_dir)
+    feats = scoring.features(wh.facts(), wh.card_register).checkpoint()
+    disputes = read_feed(spark, tables_dir, "disputes")
+    model = scoring.train(feats, disputes, SCORE_CUTOFF)
+    scoring.save(model, fresh_folder(spark, "fraud-score"), SCORE_CUTOFF)
+    return scoring.score(model, feats.where(F.col("transaction_time") >= F.lit(SCORE_CUTOFF).cast("timestamp_ntz")))
+
+
+# Reference date of the spending comparison: the end of the loaded year.
+ANOMALY_AS_OF = dt.datetime(2019, 1, 1, 0, 0, 0)
+
+
+def card_spend_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards whose spending in the last four weeks of 2018 departs from their previous half year."""
+    return anomalies.spend_anomalies(loaded_facts(spark, tables_dir), ANOMALY_AS_OF)

@@ -60,6 +60,7 @@ DEPENDS = {
     "orphan_references": [],
     "text_length_violations": [],
     "first_batch_facts": [],
+    "fraud_report_file": [*_LOAD, "fraud_report"],
     "repair_transaction_export": [],
     "export_parsed": ["repair_transaction_export"],
     "stage_transaction_export": ["repair_transaction_export", "export_parsed"],

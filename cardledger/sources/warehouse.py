@@ -116,8 +116,8 @@ class Warehouse:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def steps_done(self, run_id: int) -> set[str]:
-        """Steps of run ``run_id`` already completed, from the journal's marker files."""
+    def steps_done(self, run_id: int | str) -> set[str]:
+        """Steps of run ``run_id`` (or a named job) already completed, from the journal's markers."""
         fs, folder = self._fs(self.path(f"journal/run_id={run_id}"))
         if not fs.exists(folder):
             return set()
@@ -136,7 +136,20 @@ class Warehouse:
 
     # -- writing ---------------------------------------------------------------------------
 
-    def record(self, run_id: int, step: str) -> None:
+    def initialize(self) -> None:
+        """Create every warehouse table empty, with its schema."""
+        empty = [
+            ("users", schemas.USERS),
+            ("cards", schemas.CARDS),
+            ("restricted/pan", schemas.VAULT),
+            ("stg_transaction", schemas.STAGED),
+        ]
+        for table, schema in empty:
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(table))
+        for table, schema in [("transactions", FACTS_STORED)]:
+            self.spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(MONTH).parquet(self.path(table))
+
+    def record(self, run_id: int | str, step: str) -> None:
         """Mark a step of run ``run_id`` as completed."""
         fs, marker = self._fs(self.path(f"journal/run_id={run_id}/{step}"))
         fs.create(marker, True).close()
