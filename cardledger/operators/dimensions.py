@@ -148,7 +148,11 @@ def cardholder_rejects_and_users(cardholders: DataFrame, now: dt.datetime) -> Da
 
 def load_cardholders(cardholders: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """``(users, rejects)``: loaded cardholders stamped ``data_ins = now``, and refused lines."""
-    tagged = cardholder_rejects_and_users(cardholders, now)
+    return split_cardholders(cardholder_rejects_and_users(cardholders, now), now)
+
+
+def split_cardholders(tagged: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Loaded users and refused lines from tagged cardholder lines."""
     users = tagged.where(F.col("reason").isNull()).select(
         *[F.col(f.name) for f in USERS.fields if f.name not in ("data_ins", "data_upd")],
         _ts(now).alias("data_ins"),
@@ -224,7 +228,11 @@ def load_cards(card_register: DataFrame, users: DataFrame, now: dt.datetime) ->
 
     Rejects hold real card numbers; write them only where the vault may be read.
     """
-    tagged = card_rejects_and_cards(card_register, users)
+    return split_cards(card_rejects_and_cards(card_register, users), now)
+
+
+def split_cards(tagged: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cards, vault pairs and refused rows from tagged card rows."""
     loaded = tagged.where(F.col("reason").isNull())
     cards = loaded.select(
         "user_id",

@@ -4,7 +4,7 @@ The links form a bipartite graph of users and link keys (a normalised address wi
 code, or a card number). Connected components come from min-label propagation: every round, each
 key takes the smallest label of its users and each user the smallest label of its keys, until
 no label changes. Each round is two partially aggregated shuffles, and its result is
-checkpointed so the plan does not grow with the number of rounds. Rounds needed grow with the
+written to the shared work folder so the plan does not grow with the number of rounds. Rounds needed grow with the
 longest chain of links, not with the data.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.cards import is_all_digits
-from cardledger.session import work_root
+from cardledger.session import materialize
 
 MAX_ROUNDS = 100
 
@@ -36,10 +36,8 @@ def link_edges(users: DataFrame, card_register: DataFrame) -> DataFrame:
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Each user's component label (the smallest user_id reachable through shared links)."""
-    spark = edges.sparkSession
-    work_root(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
+    edges = materialize(edges, "link-edges")
+    labels = materialize(edges.select("user_id").distinct().withColumn("label", F.col("user_id")), "link-labels")
     for _ in range(MAX_ROUNDS):
         per_link = edges.join(labels, "user_id").groupBy("link").agg(F.min("label").alias("link_label"))
         offered = edges.join(per_link, "link").groupBy("user_id").agg(F.min("link_label").alias("offered"))
@@ -48,7 +46,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
             "user_id",
             F.least("label", F.coalesce("offered", "label")).alias("label"),
             (F.coalesce("offered", "label") < F.col("label")).alias("_moved"),
-        ).checkpoint()
+        )
+        new = materialize(new, "link-labels")
         if new.where("_moved").limit(1).count() == 0:
             return new.select("user_id", "label")
         labels = new.select("user_id", "label")

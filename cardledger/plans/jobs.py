@@ -296,15 +296,25 @@ def stage_export(repaired: DataFrame, wh: Warehouse, batch_no: int = 1) -> int:
 
 
 def load_user_dimension(wh: Warehouse, cardholders: DataFrame, now: dt.datetime) -> None:
-    """Write the cardholder dimension and the refused export lines with their reason."""
-    users, rejects = dimensions.load_cardholders(cardholders, now)
+    """Write the cardholder dimension and the refused export lines with their reason.
+
+    Every line is tagged once (written beside the tables), then split into the two outputs.
+    """
+    tagged_path = wh.path("work/users_tagged")
+    dimensions.cardholder_rejects_and_users(cardholders, now).write.mode("overwrite").parquet(tagged_path)
+    users, rejects = dimensions.split_cardholders(wh.spark.read.parquet(tagged_path), now)
     users.write.mode("overwrite").parquet(wh.path("users"))
     rejects.write.mode("overwrite").parquet(wh.path("rejects/users"))
 
 
 def load_card_dimension(wh: Warehouse, card_register: DataFrame, users: DataFrame, now: dt.datetime) -> None:
-    """Write the masked card dimension, the vault apart from it, and refused rows (restricted)."""
-    cards, vault, rejects = dimensions.load_cards(card_register, users, now)
+    """Write the masked card dimension, the vault apart from it, and refused rows (restricted).
+
+    Every row is tagged once into the restricted area (it holds real numbers), then split.
+    """
+    tagged_path = wh.path("restricted/work/cards_tagged")
+    dimensions.card_rejects_and_cards(card_register, users).write.mode("overwrite").parquet(tagged_path)
+    cards, vault, rejects = dimensions.split_cards(wh.spark.read.parquet(tagged_path), now)
     cards.write.mode("overwrite").parquet(wh.path("cards"))
     vault.write.mode("overwrite").parquet(wh.path("restricted/pan"))
     rejects.write.mode("overwrite").parquet(wh.path("restricted/card_rejects"))

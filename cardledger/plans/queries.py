@@ -29,7 +29,7 @@ from cardledger.plans import jobs
 from cardledger.plans.jobs import publish_backfill, published_facts, run_increment
 from cardledger.schemas import CARD_TEXT_LIMITS, EXPORT_FIELDS, FACT_REQUIRED, TXN_TEXT_LIMITS, USER_TEXT_LIMITS
 from cardledger.sources.csv_files import read_report_csv, write_report_csv
-from cardledger.session import fresh_folder
+from cardledger.session import fresh_folder, materialize
 from cardledger.streaming import alerts
 from cardledger.sources.tables import read_feed
 from cardledger.sources.warehouse import Warehouse
@@ -548,7 +548,7 @@ SCORE_CUTOFF = dt.datetime(2018, 10, 1, 0, 0, 0)
 def fraud_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud score for every transaction from 2018-10-01, learned from earlier resolved disputes."""
     wh = LoadedWarehouse(spark, tables_dir)
-    feats = scoring.features(wh.facts(), wh.card_register).checkpoint()
+    feats = materialize(scoring.features(wh.facts(), wh.card_register), "score-features")
     disputes = read_feed(spark, tables_dir, "disputes")
     model = scoring.train(feats, disputes, SCORE_CUTOFF)
     scoring.save(model, fresh_folder(spark, "fraud-score"), SCORE_CUTOFF)

@@ -12,7 +12,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library relies on; applied by ``build_session`` and ``tune``.
 RECOMMENDED_CONF = {
@@ -69,6 +69,17 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into the shared work folder and read it back.
+
+    Cuts lineage like a reliable checkpoint, but computes the plan a single time; later
+    readers (and retried tasks after a lost executor) read the written files.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED = "cardledger.package.shipped"
 
 

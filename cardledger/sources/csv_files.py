@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardledger.schemas import EXPORT_FIELDS
-from cardledger.session import work_root
+from cardledger.session import materialize
 
 # Header of the report file: an unnamed index column, then the report's column names.
 REPORT_HEADER = ",FRAUD_DT,Client_ID,FRAUD_TYPE,REPORT_DT"
@@ -46,13 +46,12 @@ def number_in_order(df: DataFrame, order: list[str], name: str = "index") -> Dat
 
     A range-partitioned sort spreads the rows; each row's number is its position within its
     partition plus the sizes of all earlier partitions (one count per partition reaches the
-    Spark driver). The sorted rows are checkpointed first so that both passes, and any retried
+    Spark driver). The sorted rows are written once first, so that both passes, and any retried
     task, see the same partitions.
     """
     spark = df.sparkSession
-    work_root(spark)
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    sorted_df = sorted_df.withColumn("_part", F.spark_partition_id()).checkpoint()
+    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
+    sorted_df = materialize(sorted_df, "numbered")
     sizes = sorted_df.groupBy("_part").count().collect()
     offsets, total = {}, 0
     for r in sorted(sizes, key=lambda r: r["_part"]):
