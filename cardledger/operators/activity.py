@@ -45,22 +45,25 @@ def distinct_merchants_per_client(facts: DataFrame) -> DataFrame:
 
 
 def top_merchants(facts: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` merchants with the most facts and their counts.
+    """The ``k`` merchants with the most facts and their counts (facts without a merchant are no merchant).
 
     Counting is partially aggregated per task, so a merchant holding a large share of all rows
     costs one counter per task; the top-k keeps ``k`` rows per partition before the final merge.
     """
-    counts = facts.groupBy("merchant_name").agg(F.count(F.lit(1)).alias("rows_est"))
-    return counts.orderBy(F.col("rows_est").desc(), F.col("merchant_name").asc_nulls_last()).limit(k)
+    named = facts.where(F.col("merchant_name").isNotNull())
+    counts = named.groupBy("merchant_name").agg(F.count(F.lit(1)).alias("rows_est"))
+    return counts.orderBy(F.col("rows_est").desc(), F.col("merchant_name")).limit(k)
 
 
 def amount_quantiles_per_mcc(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile amount per merchant category (NULL mcc is its own group).
 
     ``percentile_approx`` merges per-task quantile summaries, so a category with most of the
-    rows never lands whole on one task; its rank error is at most ``n / accuracy``.
+    rows never lands whole on one task; its rank error is at most ``n / accuracy``. Missing and
+    NaN amounts are not amounts and take no rank.
     """
-    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    q = F.percentile_approx(amount, [0.5, 0.9, 0.99], accuracy)
     return facts.groupBy("mcc").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "mcc", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
     )
