@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators import dimensions, export_repair, fraud, incremental
+from cardledger.operators import dimensions, export_repair, fraud, history, incremental
 from cardledger.sources.csv_files import read_repaired_csv, write_repaired_csv, write_report_csv
 from cardledger.schemas import FACT_REQUIRED, KEY, PAYLOAD, SEED_MARK
 from cardledger.sources.warehouse import MONTH, Warehouse, with_month
@@ -398,3 +398,43 @@ def build_warehouse(
     )
     run("report_csv", lambda: write_report_csv(spark.read.parquet(report_dir), wh.path("fraud_report_csv")))
     return spark.read.parquet(report_dir)
+
+
+# ---------------------------------------------------------------------------
+# Deletions
+# ---------------------------------------------------------------------------
+
+
+def delete_requested(wh: Warehouse, requests: DataFrame, run_id: int, now: dt.datetime) -> None:
+    """Remove requested transactions from the stored facts, archiving each removed fact.
+
+    Requests are KEYs; those matching no fact do nothing. The removed facts are written once
+    (the run's change set), archived into history under ``run_id``, and the months they lived
+    in are rebuilt without them; a month left with no facts is emptied. Steps are journalled
+    like a load run, so a failed run is started again with the same arguments.
+    """
+    spark = wh.spark
+    done = wh.steps_done(run_id)
+    removed_path = wh.path(f"changes/run_id={run_id}")
+    if "changes" not in done:
+        keys = requests.select(*KEY).where(F.col("transaction_time").isNotNull()).distinct()
+        months = [r[MONTH] for r in with_month(keys).select(MONTH).distinct().collect()]
+        stored = wh.facts().where(F.col(MONTH).isin(months))
+        stored.join(keys, KEY, "left_semi").write.mode("overwrite").parquet(removed_path)
+        wh.record(run_id, "changes")
+    removed = spark.read.parquet(removed_path)
+    if "history" not in done:
+        _, archived = history.delete_transactions(removed.drop(MONTH), removed.select(*KEY), now)
+        wh.write_partition("transaction_hist", "run_id", run_id, archived)
+        wh.record(run_id, "history")
+    if "publish" not in done:
+        months = sorted(r[MONTH] for r in removed.select(MONTH).distinct().collect())
+        if months:
+            kept = wh.facts().where(F.col(MONTH).isin(months)).join(removed.select(*KEY), KEY, "left_anti")
+            folder = wh.path(f"publish/run_id={run_id}")
+            kept.write.mode("overwrite").partitionBy(MONTH).parquet(folder)
+            rebuilt = spark.read.schema(kept.schema).parquet(folder)
+            still = {r[MONTH] for r in rebuilt.select(MONTH).distinct().collect()}
+            wh.write_months(rebuilt)
+            wh.empty_months([m for m in months if m not in still])
+        wh.record(run_id, "publish")

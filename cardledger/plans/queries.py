@@ -562,3 +562,16 @@ ANOMALY_AS_OF = dt.datetime(2019, 1, 1, 0, 0, 0)
 def card_spend_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards whose spending in the last four weeks of 2018 departs from their previous half year."""
     return anomalies.spend_anomalies(loaded_facts(spark, tables_dir), ANOMALY_AS_OF)
+
+
+# Run id and clock of the deletion run after the yearly load.
+DELETION_RUN = 100
+DELETION_NOW = dt.datetime(2019, 2, 1, 0, 0, 0)
+
+
+def apply_transaction_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded facts after the requested deletions; each removed fact is archived in history."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    publish_backfill(wh, read_feed(spark, tables_dir, "staged_txns"), read_feed(spark, tables_dir, "card_register"))
+    jobs.delete_requested(wh, read_feed(spark, tables_dir, "txn_deletions"), DELETION_RUN, DELETION_NOW)
+    return published_facts(wh)

@@ -61,6 +61,7 @@ DEPENDS = {
     "text_length_violations": [],
     "first_batch_facts": [],
     "fraud_report_file": [*_LOAD, "fraud_report"],
+    "apply_transaction_deletions": _LOAD,
     "repair_transaction_export": [],
     "export_parsed": ["repair_transaction_export"],
     "stage_transaction_export": ["repair_transaction_export", "export_parsed"],

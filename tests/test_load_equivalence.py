@@ -168,3 +168,22 @@ def test_rerun_of_a_batch_changes_no_fact(spark):
     assert wh.history().count() == 0
     assert counts.get(incremental.KEEP) == 3 and counts.get(incremental.QUARANTINE) == 2
     assert wh.quarantine().count() == 4
+
+
+def test_deletion_archives_and_empties_months(spark):
+    staged, cards = staged_batches(spark), known_cards(spark)
+    wh = _uninterrupted(spark, staged, cards)
+    requests = spark.createDataFrame(
+        [(dt.datetime(2018, 2, 1, 9), 0, 1), (dt.datetime(2017, 12, 31, 23), 0, 0), (dt.datetime(2018, 5, 5), 9, 9)],
+        "transaction_time timestamp_ntz, user_id long, card_index int",
+    )
+    t5 = dt.datetime(2019, 1, 6)
+    jobs.delete_requested(wh, requests, 5, t5)
+    facts = jobs.published_facts(wh).collect()
+    assert len(facts) == 3
+    archived = wh.history().where("run_id = 5").collect()
+    assert sorted((r["card_index"], r["start_time"], r["finish_time"], r["operation"]) for r in archived) == [
+        (0, dt.datetime(2019, 1, 2), t5, "upd"),
+        (1, dt.datetime(2019, 1, 4), t5, "upd"),
+    ]
+    assert wh.facts().where("txn_month = '0000-00'").count() == 0
