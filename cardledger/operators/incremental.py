@@ -265,7 +265,7 @@ def ledger_changes(ledger: DataFrame) -> DataFrame:
     changed = F.array_compact(
         F.array(
             *[
-                F.when(~F.col(f"_prev.{c}").eqNullSafe(F.col(f"_p.{c}")), F.lit(c))
+                F.when(~F.col(f"_prev.{c}").eqNullSafe(F.col(c)), F.lit(c))
                 for c in PAYLOAD
             ]
         )

@@ -43,8 +43,9 @@ YEAR_END = "2019-01-01"
 class LoadedWarehouse:
     """The state after loading every staged batch in order into an empty warehouse.
 
-    Built lazily from one replay of the staged feed; facts, history, quarantine and marks all
-    derive from the same ledger plan.
+    One replay of the staged feed is computed and written once to the shared work folder;
+    facts, history and quarantine all read that ledger, so a query that needs several of them
+    (or the facts in two branches) shuffles the staged rows only once.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -53,7 +54,8 @@ class LoadedWarehouse:
         self.staged = read_feed(spark, tables_dir, "staged_txns")
         self.card_register = read_feed(spark, tables_dir, "card_register")
         self.marks = incremental.batch_marks(self.staged)
-        self.ledger = incremental.replay_batches(self.staged, self.card_register, self.marks)
+        ledger = incremental.replay_batches(self.staged, self.card_register, self.marks)
+        self.ledger = materialize(ledger.drop("_p", "_salt", "_prior"), "ledger")
 
     def facts(self) -> DataFrame:
         return incremental.ledger_facts(self.ledger)
