@@ -492,3 +492,29 @@ def unmask_cards(cards: DataFrame, vault: DataFrame, clients: DataFrame) -> Data
         .join(vault, "card_number_dpan", "left")
         .select("user_id", "card_index", "card_number_dpan", "card_number_pan")
     )
+
+
+def vault_mismatches(cards: DataFrame, vault: DataFrame) -> DataFrame:
+    """Cards whose masked number has no vault pair, vault pairs with no card, and masks held twice."""
+    card_masks = cards.select(*CARD_KEY, F.col("card_number").alias("card_number_dpan"))
+    no_pair = card_masks.join(vault, "card_number_dpan", "left_anti").select(
+        F.lit("card without vault pair").alias("check_name"), *CARD_KEY, "card_number_dpan"
+    )
+    no_card = vault.join(card_masks, "card_number_dpan", "left_anti").select(
+        F.lit("vault pair without card").alias("check_name"),
+        F.lit(None).cast("long").alias("user_id"),
+        F.lit(None).cast("int").alias("card_index"),
+        "card_number_dpan",
+    )
+    twice = (
+        vault.groupBy("card_number_dpan")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(
+            F.lit("mask held twice in the vault").alias("check_name"),
+            F.lit(None).cast("long").alias("user_id"),
+            F.lit(None).cast("int").alias("card_index"),
+            "card_number_dpan",
+        )
+    )
+    return no_pair.unionByName(no_card).unionByName(twice)

@@ -577,3 +577,18 @@ def apply_transaction_deletions(spark: SparkSession, tables_dir: str) -> DataFra
     publish_backfill(wh, read_feed(spark, tables_dir, "staged_txns"), read_feed(spark, tables_dir, "card_register"))
     jobs.delete_requested(wh, read_feed(spark, tables_dir, "txn_deletions"), DELETION_RUN, DELETION_NOW)
     return published_facts(wh)
+
+
+def version_interval_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction versions whose validity intervals do not meet end to start (none after a correct load)."""
+    wh = LoadedWarehouse(spark, tables_dir)
+    return history.version_interval_violations(history.transaction_versions(wh.facts(), wh.history()))
+
+
+def vault_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards and vault pairs that do not match one to one after loading, card changes and closes."""
+    wh = _dimension_warehouse(spark, tables_dir)
+    changes = read_feed(spark, tables_dir, "card_changes")
+    jobs.apply_card_change_feed(wh, changes, DIMENSION_NOW)
+    jobs.close_requested_cards(wh, loaded_facts(spark, tables_dir), changes)
+    return dimensions.vault_mismatches(wh.cards(), wh.vault())
