@@ -43,19 +43,20 @@ YEAR_END = "2019-01-01"
 class LoadedWarehouse:
     """The state after loading every staged batch in order into an empty warehouse.
 
-    One replay of the staged feed is computed and written once to the shared work folder;
-    facts, history and quarantine all read that ledger, so a query that needs several of them
-    (or the facts in two branches) shuffles the staged rows only once.
+    Facts, history and quarantine all derive from one replay of the staged feed. A query that
+    needs several of them asks for ``shared=True``: the replay's ledger is then written once to
+    the shared work folder and read by each, so the staged rows are shuffled only once. A query
+    that needs one of them keeps the plan lazy and pays no write.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, shared: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
         self.staged = read_feed(spark, tables_dir, "staged_txns")
         self.card_register = read_feed(spark, tables_dir, "card_register")
         self.marks = incremental.batch_marks(self.staged)
         ledger = incremental.replay_batches(self.staged, self.card_register, self.marks)
-        self.ledger = materialize(ledger.drop("_p", "_salt", "_prior"), "ledger")
+        self.ledger = materialize(ledger.drop("_p", "_salt", "_prior"), "ledger") if shared else ledger
 
     def facts(self) -> DataFrame:
         return incremental.ledger_facts(self.ledger)
@@ -72,10 +73,16 @@ def loaded_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LoadedWarehouse(spark, tables_dir).facts()
 
 
+def report_set(wh: LoadedWarehouse, start: str, end: str) -> DataFrame:
+    """The report set T of a period, written once: both fraud rules read it, so the load's
+    replay behind it runs a single time, and only T's four columns are stored."""
+    return materialize(fraud.report_set(wh.facts(), start, end), "report-set")
+
+
 def fraud_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly fraud report for 2018 over the loaded facts: different cities and expired cards."""
     wh = LoadedWarehouse(spark, tables_dir)
-    return fraud.fraud_report(wh.facts(), wh.card_register, YEAR_START, YEAR_END, REPORT_NOW)
+    return fraud.fraud_findings(report_set(wh, YEAR_START, YEAR_END), wh.card_register, REPORT_NOW)
 
 
 # ---------------------------------------------------------------------------
@@ -126,13 +133,13 @@ def fact_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_rows_per_month_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts and history rows per monthly storage bucket."""
-    wh = LoadedWarehouse(spark, tables_dir)
+    wh = LoadedWarehouse(spark, tables_dir, shared=True)
     return history.rows_per_bucket(wh.facts(), wh.history())
 
 
 def transaction_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every transaction with its validity interval."""
-    wh = LoadedWarehouse(spark, tables_dir)
+    wh = LoadedWarehouse(spark, tables_dir, shared=True)
     return history.transaction_versions(wh.facts(), wh.history())
 
 
@@ -142,7 +149,7 @@ AS_OF = dt.datetime(2019, 1, 7, 12, 0, 0)
 
 def transactions_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The facts as they stood on 2019-01-07 12:00, rebuilt from current facts plus history."""
-    wh = LoadedWarehouse(spark, tables_dir)
+    wh = LoadedWarehouse(spark, tables_dir, shared=True)
     return history.transactions_as_of(wh.facts(), wh.history(), AS_OF)
 
 
@@ -203,7 +210,8 @@ def fraud_report_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fraud report backfilled month by month for 2018, each month its own period."""
     wh = LoadedWarehouse(spark, tables_dir)
     periods = month_periods(spark, 2018)
-    return fraud.fraud_report_for_periods(wh.facts(), wh.card_register, periods, REPORT_NOW, ["period"])
+    t = materialize(fraud.report_sets(wh.facts(), periods, ["period"]), "report-sets")
+    return fraud.fraud_findings(t, wh.card_register, REPORT_NOW, ["period"])
 
 
 def fraud_findings_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,14 +231,19 @@ def fraud_reports_for_requests(spark: SparkSession, tables_dir: str) -> DataFram
     """The fraud report of every valid analyst request, each finding tagged with its request."""
     wh = LoadedWarehouse(spark, tables_dir)
     checked = requests.validate_requests(read_feed(spark, tables_dir, "report_requests"))
-    return requests.reports_for_requests(wh.facts(), wh.card_register, checked, REPORT_NOW)
+    periods = checked.where(F.col("status") == requests.VALID).select("request_id", "start_date", "end_date")
+    t = materialize(fraud.report_sets(wh.facts(), periods, ["request_id"]), "report-sets")
+    return fraud.fraud_findings(t, wh.card_register, REPORT_NOW, ["request_id"]).select(
+        "request_id", "fraud_dt", "client_id", "fraud_type", "report_dt"
+    )
 
 
 def rule_hit_rate_on_disputes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many disputed transactions each fraud rule flags, per dispute outcome."""
     wh = LoadedWarehouse(spark, tables_dir)
     disputes = read_feed(spark, tables_dir, "disputes")
-    return disputes_mod.rule_hit_rate(wh.facts(), wh.card_register, disputes, YEAR_START, YEAR_END)
+    facts = materialize(wh.facts(), "facts")
+    return disputes_mod.rule_hit_rate(facts, wh.card_register, disputes, YEAR_START, YEAR_END)
 
 
 # ---------------------------------------------------------------------------
@@ -550,7 +563,8 @@ SCORE_CUTOFF = dt.datetime(2018, 10, 1, 0, 0, 0)
 def fraud_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud score for every transaction from 2018-10-01, learned from earlier resolved disputes."""
     wh = LoadedWarehouse(spark, tables_dir)
-    feats = materialize(scoring.features(wh.facts(), wh.card_register), "score-features")
+    facts = materialize(wh.facts(), "facts")
+    feats = materialize(scoring.features(facts, wh.card_register), "score-features")
     disputes = read_feed(spark, tables_dir, "disputes")
     model = scoring.train(feats, disputes, SCORE_CUTOFF)
     scoring.save(model, fresh_folder(spark, "fraud-score"), SCORE_CUTOFF)
@@ -581,7 +595,7 @@ def apply_transaction_deletions(spark: SparkSession, tables_dir: str) -> DataFra
 
 def version_interval_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction versions whose validity intervals do not meet end to start (none after a correct load)."""
-    wh = LoadedWarehouse(spark, tables_dir)
+    wh = LoadedWarehouse(spark, tables_dir, shared=True)
     return history.version_interval_violations(history.transaction_versions(wh.facts(), wh.history()))
 
 
