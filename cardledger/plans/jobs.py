@@ -206,30 +206,25 @@ def publish_backfill(
     spark = wh.spark
     marks = incremental.batch_marks(staged, seed, clock_base, clock_step)
     ledger_path = wh.path("changes/backfill")
-    keep = [*[c for c in staged.columns], "_status", "_class", "_now", "_prev", "_prev_start", "ins_time", "upd_time", "_is_last"]
+    keep = [*staged.columns, "_status", "_class", "_now", "_prev", "_prev_start", "ins_time", "upd_time", "_is_last"]
     incremental.replay_batches(staged, card_register, marks).select(*keep).write.mode("overwrite").parquet(ledger_path)
     ledger = spark.read.parquet(ledger_path)
 
     facts = incremental.ledger_facts(ledger)
-    missing = F.lit(False)
-    for c in FACT_REQUIRED:
-        missing = missing | F.col(c).isNull()
     check = ledger.agg(
         F.count(F.when(F.col("_class") == incremental.CONFLICT, F.lit(1))).alias("key_conflicts"),
-        F.count(F.when(F.col("_is_last") & missing, F.lit(1))).alias("missing_required"),
+        F.count(F.when(F.col("_is_last") & _missing_required(), F.lit(1))).alias("missing_required"),
     ).collect()[0]
     if check["key_conflicts"] or check["missing_required"]:
         raise PublishRefused(f"backfill not published: {check.asDict()}")
 
     wh.write_months(with_month(facts))
     versions = ledger.where(F.col("_class").isin(incremental.APPENDED, incremental.INSERTED_LATE, incremental.UPDATED))
-    first_now = versions.groupBy(*KEY).agg(F.min("_now").alias("_first_now"))
     (
-        versions.join(first_now, KEY)
-        .select(
+        versions.select(
             *KEY,
             *PAYLOAD,
-            F.col("_first_now").alias("ins_time"),
+            "ins_time",
             F.when(F.col("_class") == incremental.UPDATED, F.col("_now")).alias("upd_time"),
             F.col("batch_no").cast("int").alias("run_id"),
         )
