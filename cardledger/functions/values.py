@@ -16,8 +16,8 @@ def missing_to_null(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column
 
 
 def missing_to_nan_text(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
-    """The text ``nan`` for NULL or a missing-value spelling, else the text unchanged."""
-    return F.when(c.isNull() | c.isin(list(tokens)), F.lit("nan")).otherwise(c)
+    """The text ``nan`` for a missing-value spelling, else the value unchanged (NULL stays NULL)."""
+    return F.when(c.isin(list(tokens)), F.lit("nan")).otherwise(c)
 
 
 def parse_int_lenient(c: Column, type_name: str = "int") -> Column:

@@ -16,6 +16,7 @@ from cardledger.functions.cards import is_all_digits, mask_card_number, parse_ca
 from cardledger.functions.dates import parse_month, parse_month_year, parse_year
 from cardledger.functions.values import missing_to_nan_text, missing_to_null, parse_int_lenient
 from cardledger.schemas import CARD_KEY, CARD_TEXT_LIMITS, CARDS, USER_TEXT_LIMITS, USERS
+from cardledger.session import materialize
 from cardledger.sources.csv_files import number_in_order
 
 USER_CONTENT = [
@@ -339,7 +340,8 @@ def classify_card_changes(cards: DataFrame, vault: DataFrame, changes: DataFrame
     """Distinct update and reissue changes, each with ``outcome`` and ``reason``.
 
     A reissue to an all-digit number is applied unless its mask or number belongs to another
-    card: in the vault before the feed, or through another card's earlier reissue. A reissue
+    card: in the vault before the feed, or through another card's earlier reissue (in
+    (changed_at, change_id) order). A reissue
     naming the card's current masked number keeps the number; any other text is rejected.
     """
     ch = (
@@ -352,31 +354,44 @@ def classify_card_changes(cards: DataFrame, vault: DataFrame, changes: DataFrame
     digits = F.coalesce(is_all_digits(F.col("card_number")), F.lit(False))
     ch = ch.withColumn("_new_mask", F.when(digits, mask_card_number(F.col("card_number"))))
     ch = ch.withColumn("_new_pan", parse_card_number(F.col("card_number")))
+    # The feed is read by several branches below; write it once so each branch reads files.
+    ch = materialize(ch, "card-changes")
 
     owners = cards.select(*CARD_KEY, F.col("card_number").alias("card_number_dpan")).join(
         vault, "card_number_dpan", "inner"
     )
     reissues = ch.where((F.col("action") == "reissue") & digits & F.col("_known").isNotNull())
-    by_mask = owners.select(
-        F.col("user_id").alias("_o_user"), F.col("card_index").alias("_o_card"), F.col("card_number_dpan").alias("_m")
-    ).unionByName(
-        reissues.select(
-            F.col("user_id").alias("_o_user"), F.col("card_index").alias("_o_card"), F.col("_new_mask").alias("_m")
+    def holders(value: str, owner_col: str) -> DataFrame:
+        # Who holds a mask or number: loaded cards from the start, reissued cards from their change on.
+        loaded = owners.select(
+            F.col("user_id").alias("_o_user"),
+            F.col("card_index").alias("_o_card"),
+            F.col(owner_col).alias(value),
+            F.lit(None).cast(ch.schema["_order"].dataType).alias("_o_order"),
         )
-    ).distinct()
-    by_pan = owners.select(
-        F.col("user_id").alias("_o_user"), F.col("card_index").alias("_o_card"), F.col("card_number_pan").alias("_p")
-    ).unionByName(
-        reissues.select(
-            F.col("user_id").alias("_o_user"), F.col("card_index").alias("_o_card"), F.col("_new_pan").alias("_p")
+        moved = reissues.select(
+            F.col("user_id").alias("_o_user"),
+            F.col("card_index").alias("_o_card"),
+            F.col("_new_mask" if value == "_m" else "_new_pan").alias(value),
+            F.col("_order").alias("_o_order"),
         )
-    ).distinct()
+        return loaded.unionByName(moved)
+
     other = (F.col("_o_user") != F.col("user_id")) | (F.col("_o_card") != F.col("card_index"))
+    held = other & (F.col("_o_order").isNull() | (F.col("_o_order") < F.col("_order")))
     taken_mask = (
-        reissues.withColumn("_m", F.col("_new_mask")).join(by_mask, "_m", "inner").where(other).select("change_id").distinct()
+        reissues.withColumn("_m", F.col("_new_mask"))
+        .join(holders("_m", "card_number_dpan"), "_m", "inner")
+        .where(held)
+        .select("change_id")
+        .distinct()
     )
     taken_pan = (
-        reissues.withColumn("_p", F.col("_new_pan")).join(by_pan, "_p", "inner").where(other).select("change_id").distinct()
+        reissues.withColumn("_p", F.col("_new_pan"))
+        .join(holders("_p", "card_number_pan"), "_p", "inner")
+        .where(held)
+        .select("change_id")
+        .distinct()
     )
     taken = taken_mask.unionByName(taken_pan).distinct().withColumn("_taken", F.lit(True))
     ch = ch.join(taken, "change_id", "left")
@@ -394,7 +409,7 @@ def classify_card_changes(cards: DataFrame, vault: DataFrame, changes: DataFrame
         .when(taken_number, F.lit(NUMBER_TAKEN))
         .when(no_number, F.lit(BAD_REISSUE_NUMBER))
     )
-    ch = ch.withColumn("outcome", outcome).withColumn("reason", reason)
+    ch = materialize(ch.withColumn("outcome", outcome).withColumn("reason", reason), "card-changes")
 
     # A non-digit reissue keeps the number when it names the card's mask at that moment:
     # the mask of its latest earlier applied digit reissue, else the loaded mask.

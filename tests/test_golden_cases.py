@@ -83,6 +83,8 @@ def test_dates_and_missing_values(spark):
     assert r["a"] == dt.date(2020, 3, 1) and r["b"] == dt.date(2020, 3, 1)
     assert r["y"] == dt.date(1966, 3, 1) and r["m"] == dt.date(2024, 11, 1)
     assert r["e"] is None and r["e_text"] == "nan" and r["n"] is None
+    kept_null = spark.range(1).select(value_fn.missing_to_nan_text(F.lit(None).cast("string"))).first()[0]
+    assert kept_null is None
     assert r["bad"] is None and r["iso"] is None
     assert r["zip"] == 10001 and r["zip_bad"] is None
 
