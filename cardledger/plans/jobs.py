@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators import dimensions, export_repair, fraud, history, incremental
+from cardledger.operators import dimensions, export_repair, fraud, history, incremental, requests
 from cardledger.sources.csv_files import read_repaired_csv, write_repaired_csv, write_report_csv
 from cardledger.schemas import FACT_REQUIRED, KEY, PAYLOAD, SEED_MARK
 from cardledger.sources.warehouse import MONTH, Warehouse, with_month
@@ -433,3 +433,46 @@ def delete_requested(wh: Warehouse, requests: DataFrame, run_id: int, now: dt.da
             wh.write_months(rebuilt)
             wh.empty_months([m for m in months if m not in still])
         wh.record(run_id, "publish")
+
+
+# ---------------------------------------------------------------------------
+# Analysts' report requests
+# ---------------------------------------------------------------------------
+
+# Most valid requests answered in one run; each gets its own numbered report file.
+MAX_REQUESTS_PER_RUN = 10_000
+
+
+def answer_requests(
+    out_dir: str,
+    facts: DataFrame,
+    card_register: DataFrame,
+    report_requests: DataFrame,
+    now: dt.datetime,
+) -> DataFrame:
+    """Check every request, record rejected ones with their reason, and write one report CSV
+    folder per valid request under ``out_dir/reports/request_id=N``. Returns all findings tagged
+    with their request.
+
+    The report sets of all requests are built in one pass (a fact joins every request whose
+    period holds it) and written once; each request's file is then numbered from it.
+    """
+    spark = facts.sparkSession
+    checked_path = f"{out_dir}/request_checks"
+    requests.validate_requests(report_requests).write.mode("overwrite").parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    periods = checked.where(F.col("status") == requests.VALID).select("request_id", "start_date", "end_date")
+    sets_path = f"{out_dir}/report_sets"
+    fraud.report_sets(facts, periods, ["request_id"]).write.mode("overwrite").parquet(sets_path)
+    findings_path = f"{out_dir}/findings"
+    fraud.fraud_findings(spark.read.parquet(sets_path), card_register, now, ["request_id"]).write.mode(
+        "overwrite"
+    ).parquet(findings_path)
+    findings = spark.read.parquet(findings_path)
+    valid = [r["request_id"] for r in periods.select("request_id").collect()]
+    if len(valid) > MAX_REQUESTS_PER_RUN:
+        raise ValueError(f"{len(valid)} valid requests exceed {MAX_REQUESTS_PER_RUN} per run")
+    for request_id in sorted(valid):
+        one = findings.where(F.col("request_id") == request_id).drop("request_id")
+        write_report_csv(one, f"{out_dir}/reports/request_id={request_id}")
+    return findings.select("request_id", "fraud_dt", "client_id", "fraud_type", "report_dt")

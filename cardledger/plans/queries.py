@@ -230,12 +230,9 @@ def validate_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_reports_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fraud report of every valid analyst request, each finding tagged with its request."""
     wh = LoadedWarehouse(spark, tables_dir)
-    checked = requests.validate_requests(read_feed(spark, tables_dir, "report_requests"))
-    periods = checked.where(F.col("status") == requests.VALID).select("request_id", "start_date", "end_date")
-    t = materialize(fraud.report_sets(wh.facts(), periods, ["request_id"]), "report-sets")
-    return fraud.fraud_findings(t, wh.card_register, REPORT_NOW, ["request_id"]).select(
-        "request_id", "fraud_dt", "client_id", "fraud_type", "report_dt"
-    )
+    out = fresh_folder(spark, "requests")
+    requests_feed = read_feed(spark, tables_dir, "report_requests")
+    return jobs.answer_requests(out, wh.facts(), wh.card_register, requests_feed, REPORT_NOW)
 
 
 def rule_hit_rate_on_disputes(spark: SparkSession, tables_dir: str) -> DataFrame:
