@@ -81,30 +81,25 @@ def mark_lost(staged: DataFrame, card_register: DataFrame) -> DataFrame:
     return joined.withColumn("_lost", lost).drop("_known")
 
 
-def _salt() -> Column:
-    # Lost rows carry no usable KEY; a per-row salt keeps them from piling into one NULL group.
-    return F.when(F.col("_lost").isNotNull(), F.xxhash64("source_file", "id", "batch_no")).otherwise(F.lit(0))
-
-
 def key_window() -> Window:
-    return Window.partitionBy(*KEY, "_salt").orderBy("batch_no")
+    return Window.partitionBy(*KEY).orderBy("batch_no")
 
 
 def classify_rows(tagged: DataFrame) -> DataFrame:
     """Add ``_status``: lost, quarantined (KEY repeated within its batch) or singleton.
 
-    One shuffle on KEY; the per-batch count is a range frame over equal ``batch_no`` values,
-    so the replay window that follows reuses the same partitioning and sort.
+    Copies are counted per (batch, KEY) with a partially aggregated group-by, so a group of
+    copies holding a large share of a batch is reduced to one counter per task before the
+    shuffle; the counts are joined back, where AQE splits a skewed group over several tasks.
+    Lost rows (no usable KEY) never enter the count or its join.
     """
-    w = key_window()
-    same_batch = w.rangeBetween(0, 0)
-    n = F.count(F.lit(1)).over(same_batch)
-    status = (
-        F.when(F.col("_lost").isNotNull(), F.col("_lost"))
-        .when(n > 1, F.lit(QUARANTINED))
-        .otherwise(F.lit(SINGLETON))
+    kept = tagged.where(F.col("_lost").isNull())
+    counts = kept.groupBy("batch_no", *KEY).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = kept.join(counts, ["batch_no", *KEY], "inner").withColumn(
+        "_status", F.when(F.col("_copies") > 1, F.lit(QUARANTINED)).otherwise(F.lit(SINGLETON))
     )
-    return tagged.withColumn("_salt", _salt()).withColumn("_status", status)
+    lost = tagged.where(F.col("_lost").isNotNull()).withColumn("_status", F.col("_lost"))
+    return counted.drop("_copies").unionByName(lost)
 
 
 @dataclass
@@ -173,44 +168,41 @@ def replay_batches(
     mark_df = F.broadcast(marks.frame(spark).select("batch_no", "_now", "mark_before"))
 
     rows = classify_rows(mark_lost(staged, card_register)).join(mark_df, "batch_no", "left")
-    rows = rows.withColumn("_p", payload_struct())
+    single = rows.where(F.col("_status") == SINGLETON).withColumn("_p", payload_struct())
+    others = rows.where(F.col("_status") != SINGLETON)
 
+    # Only singletons take part in the sequence of runs: at most one row per KEY and batch.
     w = key_window()
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    single = F.col("_status") == SINGLETON
-    rows = rows.withColumns(
+    single = single.withColumns(
         {
-            "_prior": F.count(F.when(single, F.lit(1))).over(before),
-            "_prev": F.last(F.when(single, F.col("_p")), ignorenulls=True).over(before),
+            "_prior": F.count(F.lit(1)).over(before),
+            "_prev": F.lag("_p").over(w),
         }
     )
     is_append = F.col("transaction_time") > F.col("mark_before")
     cls = (
-        F.when(~single, F.lit(None).cast("string"))
-        .when((F.col("_prior") == 0) & is_append, F.lit(APPENDED))
+        F.when((F.col("_prior") == 0) & is_append, F.lit(APPENDED))
         .when(F.col("_prior") == 0, F.lit(INSERTED_LATE))
         .when(is_append, F.lit(CONFLICT))
         .when(eq_null_safe_all("_p", "_prev", PAYLOAD), F.lit(UNCHANGED))
         .otherwise(F.lit(UPDATED))
     )
-    rows = rows.withColumn("_class", cls)
+    single = single.withColumn("_class", cls)
 
     versioned = F.col("_class").isin(APPENDED, INSERTED_LATE, UPDATED)
-    rows = rows.withColumns(
+    single = single.withColumns(
         {
             # Start of the stored version an update replaces: upd_time, else ins_time.
             "_prev_start": F.last(F.when(versioned, F.col("_now")), ignorenulls=True).over(before),
-            "ins_time": F.first(F.when(single, F.col("_now")), ignorenulls=True).over(
-                w.rowsBetween(Window.unboundedPreceding, 0)
-            ),
+            "ins_time": F.first("_now").over(w.rowsBetween(Window.unboundedPreceding, 0)),
             "upd_time": F.max(F.when(F.col("_class") == UPDATED, F.col("_now"))).over(
                 w.rowsBetween(Window.unboundedPreceding, 0)
             ),
-            "_is_last": single
-            & (F.count(F.when(single, F.lit(1))).over(w.rowsBetween(1, Window.unboundedFollowing)) == 0),
+            "_is_last": F.lead("batch_no").over(w).isNull(),
         }
     )
-    return rows
+    return single.unionByName(others, allowMissingColumns=True)
 
 
 def ledger_facts(ledger: DataFrame) -> DataFrame:
@@ -361,7 +353,10 @@ def batch_change_set(
         F.lit(True).alias("_stored"),
     )
     single = F.col("_status") == SINGLETON
-    joined = rows.join(old, KEY, "left")
+    # Lost rows have no usable KEY; they skip the lookup instead of meeting in one NULL partition.
+    joined = rows.where(F.col("_lost").isNull()).join(old, KEY, "left").unionByName(
+        rows.where(F.col("_lost").isNotNull()), allowMissingColumns=True
+    )
     after_mark = F.col("transaction_time") > F.lit(mark).cast("timestamp_ntz")
     same = eq_null_safe_all("_new", "_old", PAYLOAD)
     action = (

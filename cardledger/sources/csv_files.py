@@ -20,11 +20,13 @@ REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def write_repaired_csv(repaired: DataFrame, path: str) -> None:
     """Write repaired rows as CSV, one folder per source file, header first and ``id`` first.
 
-    NULL (a field the line lacked) is written as nothing, the empty string as ``""``.
+    NULL (a field the line lacked) is written as nothing, the empty string as ``""``. Rows are
+    range-partitioned by (file, id), so a very large file is written by many tasks, each a
+    contiguous run of its lines (every part file starts with the header).
     """
     (
         repaired.select("source_file", "id", *EXPORT_FIELDS)
-        .repartition("source_file")
+        .repartitionByRange("source_file", "id")
         .sortWithinPartitions("source_file", "id")
         .write.mode("overwrite")
         .partitionBy("source_file")
