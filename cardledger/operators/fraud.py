@@ -99,34 +99,40 @@ def report_sets(facts: DataFrame, periods: DataFrame, by: Sequence[str]) -> Data
     return joined.drop("_start", "_end")
 
 
-def _with_day_buckets(t: DataFrame, looks_back: bool = False) -> DataFrame:
-    """Each row in its own day bucket (``_own``) and again as a partner-only copy in the day before.
-
-    A 24-hour frame starting on day d ends by day d+1, so bucket d holds every partner of its
-    anchors. Partitioning by (card, day) bounds a task by two days of one card, so a card that
-    carries a large share of all rows is spread over many tasks. With ``looks_back`` each row is
-    also copied into the day after, for frames reaching 24 hours into the past.
+def _with_buckets(t: DataFrame, bucket_hours: int = 24, looks_back: bool = False) -> DataFrame:
+    """Each row in its own time bucket (``_own``) plus partner-only copies in earlier buckets.
+
+    Buckets are ``bucket_hours`` wide. An anchor's 24-hour frame reaches at most
+    ``ceil(24 / bucket_hours)`` buckets ahead, so a row is copied into that many earlier buckets
+    and every bucket holds all partners of its anchors. Partitioning by (card, bucket) bounds a
+    task by one bucket of one card plus its copies: a card carrying a large share of all rows is
+    spread over many tasks, and narrower buckets split a busy day further at the cost of more
+    copies. With ``looks_back`` rows are also copied into later buckets, for frames reaching 24
+    hours into the past.
     """
-    day = F.to_date("transaction_time")
-    shifts = [0, 1] + ([-1] if looks_back else [])
-    return t.withColumn("_shift", F.explode(F.array(*[F.lit(s) for s in shifts]))).select(
+    width = bucket_hours * 3600
+    reach = -(-DAY_SECONDS // width)
+    shifts = list(range(0, reach + 1)) + ([-k for k in range(1, reach + 1)] if looks_back else [])
+    bucket = F.floor(epoch_seconds(F.col("transaction_time")) / width)
+    return t.withColumn("_shift", F.explode(F.array(*[F.lit(k) for k in shifts]))).select(
         *t.columns,
-        F.date_sub(day, F.col("_shift")).alias("_day"),
+        (bucket - F.col("_shift")).alias("_bucket"),
         (F.col("_shift") == 0).alias("_own"),
     )
 
 
-def city_change_findings(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def city_change_findings(t: DataFrame, by: Sequence[str] = (), bucket_hours: int = 24) -> DataFrame:
     """Different-cities findings of T: one row per anchor with its latest partner's time.
 
-    A range window replaces the self-join of all same-card pairs. Within a card, ordered by
+    A range window replaces the self-join of all same-card pairs (buckets as in
+    ``_with_buckets``). Within a card, ordered by
     time (unique, as time is part of the key), ``_p`` carries the latest earlier time in a city
     other than the row's own. For an anchor, the last row L of its 24-hour frame decides: if L's
     city differs, L is the latest partner; otherwise ``L._p`` is, provided it is not before the
     anchor. Returns ``by`` columns, user_id, card_index, anchor time and city, and ``fraud_dt``.
     """
-    part = [*by, *CARD_KEY, "_day"]
-    rows = _with_day_buckets(t).withColumn("_sec", epoch_seconds(F.col("transaction_time")))
+    part = [*by, *CARD_KEY, "_bucket"]
+    rows = _with_buckets(t, bucket_hours).withColumn("_sec", epoch_seconds(F.col("transaction_time")))
     w = Window.partitionBy(*part).orderBy("_sec")
     prev_city = F.lag("merchant_city").over(w)
     prev_time = F.lag("transaction_time").over(w)
@@ -156,42 +162,44 @@ def city_change_findings(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def city_change_members(t: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def city_change_members(t: DataFrame, by: Sequence[str] = (), bucket_hours: int = 24) -> DataFrame:
     """T with ``in_city_change``: the row is the anchor or the partner of some different-cities pair.
 
     A row takes part exactly when its card was used in another city within 24 hours before or
     after it, i.e. when the cities in that two-sided frame are not all the same.
     """
-    part = [*by, *CARD_KEY, "_day"]
-    rows = _with_day_buckets(t, looks_back=True).withColumn("_sec", epoch_seconds(F.col("transaction_time")))
+    part = [*by, *CARD_KEY, "_bucket"]
+    rows = _with_buckets(t, bucket_hours, looks_back=True).withColumn("_sec", epoch_seconds(F.col("transaction_time")))
     frame = Window.partitionBy(*part).orderBy("_sec").rangeBetween(-DAY_SECONDS, DAY_SECONDS)
     involved = F.min("merchant_city").over(frame) != F.max("merchant_city").over(frame)
-    return rows.withColumn("in_city_change", involved).where(F.col("_own")).drop("_day", "_own", "_sec")
+    return rows.withColumn("in_city_change", involved).where(F.col("_own")).drop("_bucket", "_own", "_sec")
 
 
-def city_change_pairs(t: DataFrame) -> DataFrame:
+def city_change_pairs(t: DataFrame, bucket_hours: int = 24) -> DataFrame:
     """Every ordered pair (anchor, partner) of same-card uses in different cities within 24 hours.
 
-    A band join: the equi-join key is the card plus the anchor's day, with each partner offered
-    to its own day and the day before, so every pair meets exactly once and no card is
-    compared with itself across the whole period.
+    A band join: the equi-join key is the card plus the anchor's time bucket, with each partner
+    offered to its own bucket and the buckets its 24 hours reach back into, so every pair meets
+    exactly once and no card is compared with itself across the whole period.
     """
-    day = F.to_date("transaction_time")
+    width = bucket_hours * 3600
+    reach = -(-DAY_SECONDS // width)
+    bucket = F.floor(epoch_seconds(F.col("transaction_time")) / width)
     a = t.select(
         *CARD_KEY,
         F.col("transaction_time").alias("anchor_time"),
         F.col("merchant_city").alias("anchor_city"),
-        day.alias("_day"),
+        bucket.alias("_bucket"),
     )
     b = t.select(
         *CARD_KEY,
         F.col("transaction_time").alias("partner_time"),
         F.col("merchant_city").alias("partner_city"),
-        F.explode(F.array(day, F.date_sub(day, 1))).alias("_day"),
+        F.explode(F.array(*[bucket - k for k in range(0, reach + 1)])).alias("_bucket"),
     )
     gap = epoch_seconds(F.col("partner_time")) - epoch_seconds(F.col("anchor_time"))
     return (
-        a.join(b, [*CARD_KEY, "_day"], "inner")
+        a.join(b, [*CARD_KEY, "_bucket"], "inner")
         .where((gap >= 0) & (gap <= DAY_SECONDS) & (F.col("anchor_city") != F.col("partner_city")))
         .select("user_id", "card_index", "anchor_time", "anchor_city", "partner_time", "partner_city")
     )

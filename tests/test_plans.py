@@ -49,5 +49,5 @@ def test_city_rule_spreads_a_card_over_days(spark):
         incremental.replay_batches(read_feed(spark, d, "staged_txns"), read_feed(spark, d, "card_register"))
     )
     text = plan(fraud.city_change_findings(fraud.report_set(facts, "2018-01-01", "2019-01-01")))
-    assert "hashpartitioning(user_id" in text and "_day" in text
+    assert "hashpartitioning(user_id" in text and "_bucket" in text
     assert "SinglePartition" not in text

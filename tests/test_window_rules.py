@@ -43,20 +43,20 @@ def brute(rows):
     return findings, pairs, members
 
 
-@pytest.mark.parametrize("seed, partitions", [(1, 8), (2, 3), (3, 1), (4, 16)])
-def test_window_rules_equal_pair_enumeration(spark, seed, partitions):
+@pytest.mark.parametrize("seed, partitions, hours", [(1, 8, 24), (2, 3, 6), (3, 1, 24), (4, 16, 5), (5, 8, 48)])
+def test_window_rules_equal_pair_enumeration(spark, seed, partitions, hours):
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
         rows = random_uses(seed)
         t = spark.createDataFrame(rows, "transaction_time timestamp_ntz, user_id long, card_index int, merchant_city string")
         findings, pairs, members = brute(rows)
-        got = {tuple(r) for r in fraud.city_change_findings(t).collect()}
+        got = {tuple(r) for r in fraud.city_change_findings(t, bucket_hours=hours).collect()}
         assert got == findings
-        got_pairs = {tuple(r) for r in fraud.city_change_pairs(t).collect()}
+        got_pairs = {tuple(r) for r in fraud.city_change_pairs(t, bucket_hours=hours).collect()}
         assert got_pairs == pairs
         flagged = {
             (r["transaction_time"], r["user_id"], r["card_index"])
-            for r in fraud.city_change_members(t).where(F.col("in_city_change")).collect()
+            for r in fraud.city_change_members(t, bucket_hours=hours).where(F.col("in_city_change")).collect()
         }
         assert flagged == members
     finally:
