@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators import dimensions, export_repair, fraud, history, incremental, requests
-from cardledger.sources.csv_files import read_repaired_csv, write_repaired_csv, write_report_csv
+from cardledger.sources.csv_files import read_repaired_csv, write_repaired_csv, write_report_csv, write_report_csvs
 from cardledger.schemas import FACT_REQUIRED, KEY, PAYLOAD, SEED_MARK
 from cardledger.sources.warehouse import MONTH, Warehouse, with_month
 
@@ -455,7 +455,8 @@ def answer_requests(
     with their request.
 
     The report sets of all requests are built in one pass (a fact joins every request whose
-    period holds it) and written once; each request's file is then numbered from it.
+    period holds it) and written once; all report files are numbered and written in one more
+    pass, and only requests without findings get a separate header-only file.
     """
     spark = facts.sparkSession
     checked_path = f"{out_dir}/request_checks"
@@ -469,10 +470,12 @@ def answer_requests(
         "overwrite"
     ).parquet(findings_path)
     findings = spark.read.parquet(findings_path)
-    valid = [r["request_id"] for r in periods.select("request_id").collect()]
+    valid = {r["request_id"] for r in periods.select("request_id").collect()}
     if len(valid) > MAX_REQUESTS_PER_RUN:
         raise ValueError(f"{len(valid)} valid requests exceed {MAX_REQUESTS_PER_RUN} per run")
-    for request_id in sorted(valid):
-        one = findings.where(F.col("request_id") == request_id).drop("request_id")
-        write_report_csv(one, f"{out_dir}/reports/request_id={request_id}")
+    write_report_csvs(findings, "request_id", f"{out_dir}/reports")
+    answered = {r["request_id"] for r in findings.select("request_id").distinct().collect()}
+    empty = findings.limit(0).drop("request_id")
+    for request_id in sorted(valid - answered):
+        write_report_csv(empty, f"{out_dir}/reports/request_id={request_id}")
     return findings.select("request_id", "fraud_dt", "client_id", "fraud_type", "report_dt")

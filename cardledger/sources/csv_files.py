@@ -43,34 +43,41 @@ def read_repaired_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
-def number_in_order(df: DataFrame, order: list[str], name: str = "index") -> DataFrame:
-    """Number rows 0, 1, 2, ... in ``order`` without moving them all into one task.
+def number_in_order(df: DataFrame, order: list[str], name: str = "index", by: list[str] = ()) -> DataFrame:
+    """Number rows 0, 1, 2, ... in ``order`` (restarting for each value of ``by``) without
+    moving them all into one task.
 
     A range-partitioned sort spreads the rows; each row's number is its position within its
-    partition plus the sizes of all earlier partitions (one count per partition reaches the
-    Spark driver). The sorted rows are written once first, so that both passes, and any retried
-    task, see the same partitions.
+    partition plus the sizes of the same group in all earlier partitions (one count per group
+    and partition reaches the Spark driver). The sorted rows are written once first, so that
+    both passes, and any retried task, see the same partitions.
     """
     spark = df.sparkSession
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
+    keys = [*by, *order]
+    sorted_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_part", F.spark_partition_id())
     sorted_df = materialize(sorted_df, "numbered")
-    sizes = sorted_df.groupBy("_part").count().collect()
-    offsets, total = {}, 0
+    sizes = sorted_df.groupBy(*by, "_part").count().collect()
+    running: dict[tuple, int] = {}
+    offsets = []
     for r in sorted(sizes, key=lambda r: r["_part"]):
-        offsets[r["_part"]] = total
-        total += r["count"]
-    offset_df = spark.createDataFrame(list(offsets.items()) or [(0, 0)], "_part int, _offset long")
-    w = Window.partitionBy("_part").orderBy(*order)
+        group = tuple(r[c] for c in by)
+        offsets.append((*group, r["_part"], running.get(group, 0)))
+        running[group] = running.get(group, 0) + r["count"]
+    schema = T.StructType(
+        [df.schema[c] for c in by] + [T.StructField("_part", T.IntegerType()), T.StructField("_offset", T.LongType())]
+    )
+    offset_df = spark.createDataFrame(offsets, schema)
+    w = Window.partitionBy(*by, "_part").orderBy(*order)
     return (
-        sorted_df.join(F.broadcast(offset_df), "_part")
+        sorted_df.join(F.broadcast(offset_df), [*by, "_part"])
         .withColumn(name, F.col("_offset") + F.row_number().over(w) - 1)
         .drop("_part", "_offset")
     )
 
 
-def report_lines(report: DataFrame) -> DataFrame:
-    """The report as numbered CSV lines, sorted by (fraud_dt, client_id, fraud_type)."""
-    numbered = number_in_order(report, ["fraud_dt", "client_id", "fraud_type"])
+def report_lines(report: DataFrame, by: list[str] = ()) -> DataFrame:
+    """The report as numbered CSV lines, sorted by (fraud_dt, client_id, fraud_type) within ``by``."""
+    numbered = number_in_order(report, ["fraud_dt", "client_id", "fraud_type"], by=by)
     line = F.concat_ws(
         ",",
         F.col("index").cast("string"),
@@ -79,7 +86,7 @@ def report_lines(report: DataFrame) -> DataFrame:
         F.col("fraud_type"),
         F.date_format("report_dt", REPORT_TIME_FORMAT),
     )
-    return numbered.select("index", line.alias(REPORT_HEADER))
+    return numbered.select(*by, "index", line.alias(REPORT_HEADER))
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:
@@ -98,6 +105,25 @@ def write_report_csv(report: DataFrame, path: str) -> None:
     )
 
 
+def write_report_csvs(reports: DataFrame, by: str, path: str) -> None:
+    """Write one report CSV folder per value of ``by`` (``path/<by>=<value>``) in one pass.
+
+    Values with no findings get no folder here; the caller writes their header-only files.
+    """
+    lines = report_lines(reports, [by])
+    (
+        lines.repartitionByRange(by, "index")
+        .sortWithinPartitions(by, "index")
+        .select(by, REPORT_HEADER)
+        .write.mode("overwrite")
+        .partitionBy(by)
+        .option("header", True)
+        .option("quote", "\u0000")
+        .option("sep", "\u0001")
+        .csv(path)
+    )
+
+
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a written report back: index and Client_ID as bigint, the rest as written."""
     schema = "index string, FRAUD_DT string, Client_ID string, FRAUD_TYPE string, REPORT_DT string"
