@@ -1,7 +1,10 @@
 """Plan shapes that matter at scale: filters reach the scan, months are pruned, no Python UDFs
 in the batch rules, no cartesian products, and no window over all rows in one partition."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from cardledger.operators import fraud, incremental
 from cardledger.plans import jobs
@@ -51,3 +54,14 @@ def test_city_rule_spreads_a_card_over_days(spark):
     text = plan(fraud.city_change_findings(fraud.report_set(facts, "2018-01-01", "2019-01-01")))
     assert "hashpartitioning(user_id" in text and "_bucket" in text
     assert "SinglePartition" not in text
+
+
+def test_batch_run_reads_only_touched_months(spark, warehouse):
+    wh, cards = warehouse
+    d = feeds_dir("sf0.001")
+    staged = read_feed(spark, d, "staged_txns").where("batch_no = 13")
+    months = ["2018-03", "2018-04"]
+    stored = wh.facts().where(F.col("txn_month").isin(months))
+    changes = incremental.batch_change_set(staged, cards, stored, jobs.dt.datetime(2018, 12, 31), jobs.dt.datetime(2019, 1, 14))
+    text = plan(changes)
+    assert re.search(r"PartitionFilters: \[txn_month#\d+ IN \(2018-03,2018-04\)\]", text)
