@@ -32,7 +32,9 @@ def test_busy_card_city_changes(spark):
     t = spark.createDataFrame(rows, "transaction_time timestamp_ntz, user_id long, card_index int, merchant_city string")
     narrow = fraud.city_change_findings(t, bucket_hours=6)
     wide = fraud.city_change_findings(t)
-    assert narrow.count() == wide.count() == 20000 - 3
+    # Every use has a later use in the other city within 24 hours except the final run of the
+    # same city, which holds uses 19998 and 19999.
+    assert narrow.count() == wide.count() == 20000 - 2
     assert narrow.exceptAll(wide).count() == 0
     last = T(2018, 1, 1) + dt.timedelta(minutes=7 * 19999)
     assert wide.agg(F.max("fraud_dt")).first()[0] <= last
