@@ -35,3 +35,23 @@ def test_hourly_card_activity(spark, small):
         F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("amount_total")
     )
     assert_same_rows(queries.stream_hourly_card_activity(spark, d).toPandas(), expected.toPandas())
+
+
+def test_city_alerts_resume_from_checkpoint_as_batches_arrive(spark, small):
+    from cardledger.plans import jobs
+    from cardledger.session import fresh_folder
+    from cardledger.sources.warehouse import Warehouse
+    from cardledger.streaming import alerts
+
+    d, _, t, cards = small
+    staged = queries.read_feed(spark, d, "staged_txns")
+    wh = Warehouse(spark, fresh_folder(spark, "wh-stream"))
+    sink, checkpoint = wh.path("alerts/city"), wh.path("checkpoints/city")
+    batches = [r["batch_no"] for r in staged.select("batch_no").distinct().orderBy("batch_no").collect()]
+    half = len(batches) // 2
+    for part in (batches[:half], batches[half:]):
+        jobs.load_batches_in_order(wh, staged, cards, part)
+        stream = alerts.city_change_alerts(alerts.change_stream(spark, wh, 4))
+        alerts.run_to_end(stream, sink, checkpoint)
+    expected = fraud.city_change_findings(t).select(F.col("user_id").alias("client_id"), "fraud_dt").distinct()
+    assert_same_rows(alerts.current_city_alerts(spark, sink).toPandas(), expected.toPandas())
