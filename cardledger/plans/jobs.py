@@ -228,6 +228,7 @@ def publish_backfill(
             F.when(F.col("_class") == incremental.UPDATED, F.col("_now")).alias("upd_time"),
             F.col("batch_no").cast("int").alias("run_id"),
         )
+        .repartitionByRange("run_id", "transaction_time")
         .write.mode("overwrite")
         .partitionBy("run_id")
         .parquet(wh.path("fact_changes"))

@@ -6,11 +6,13 @@ per group, the latest version of each KEY (highest run id wins) and recomputes t
 result when it changes, emitting a new revision.
 
 Groups are bounded by time, never by card or client alone, so a card carrying a large share
-of all rows is spread over many groups and no state grows with the whole history:
+of all rows is spread over many groups and no state grows with the whole history. Each group
+is one card over a bucket of ``bucket_days`` (a week by default; fewer, larger groups mean
+fewer Python calls, smaller ones less state each):
 
-* different cities - (card, day), holding the day's uses plus the next day's as partners;
-* expired card     - (card, day), holding the day's expired uses;
-* hourly activity  - (card, hour).
+* different cities - the bucket's uses, plus the next bucket's first 24 hours as partners;
+* expired card     - the bucket's expired uses;
+* hourly activity  - the bucket's uses, reported per hour.
 
 State lives in the stream's checkpoint (``applyInPandasWithState``); pandas works on one
 group's rows at a time while Spark shuffles and checkpoints the groups.
@@ -122,11 +124,18 @@ def latest_partners(sec: np.ndarray, city: np.ndarray) -> np.ndarray:
     return out
 
 
+BUCKET_DAYS = 7
+
+
+def _bucket(sec, bucket_days: int):
+    return F.floor(sec / (bucket_days * DAY_SECONDS))
+
+
 CITY_OUT = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
         T.StructField("card_index", T.IntegerType()),
-        T.StructField("day", T.DateType()),
+        T.StructField("bucket", T.LongType()),
         T.StructField("version", T.LongType()),
         T.StructField("fraud_sec", T.LongType()),
     ]
@@ -134,7 +143,7 @@ CITY_OUT = T.StructType(
 
 
 def _city_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    user, card, day = key
+    user, card, bucket = key
     rows, version = _merge_rows(state, batches)
     _save(state, rows, version)
     t = rows[rows["text"].notna() & (rows["text"] != ONLINE_CITY)]
@@ -144,34 +153,41 @@ def _city_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     found = np.unique(partners[(partners >= 0) & own])
     fraud = [None] + [int(x) for x in found]
     yield pd.DataFrame(
-        {"user_id": user, "card_index": card, "day": day, "version": version, "fraud_sec": pd.array(fraud, dtype="Int64")}
+        {"user_id": user, "card_index": card, "bucket": bucket, "version": version, "fraud_sec": pd.array(fraud, dtype="Int64")}
     )
 
 
-def city_change_alerts(changes: DataFrame) -> DataFrame:
-    """Stream of revisions of the different-cities findings of each (card, day) of anchors."""
-    day = F.to_date("transaction_time")
+def city_change_alerts(changes: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+    """Stream of revisions of the different-cities findings of each (card, bucket) of anchors.
+
+    A use is also copied into the previous bucket when it lies within 24 hours of its own
+    bucket's start, where it can be the partner of that bucket's last anchors.
+    """
+    sec = epoch_seconds(F.col("transaction_time"))
+    width = bucket_days * DAY_SECONDS
+    own = _bucket(sec, bucket_days)
+    near_start = (sec - own * width) <= DAY_SECONDS
     rows = changes.select(
         "user_id",
         "card_index",
-        epoch_seconds(F.col("transaction_time")).alias("sec"),
+        sec.alias("sec"),
         F.col("run_id").alias("run"),
         F.col("merchant_city").alias("text"),
         F.lit(None).cast("double").alias("num"),
-        F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift"),
-        day.alias("_own_day"),
+        own.alias("_own_bucket"),
+        F.explode(F.when(near_start, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("_shift"),
     )
     rows = rows.select(
         "user_id",
         "card_index",
-        F.date_sub("_own_day", F.col("_shift")).alias("day"),
+        (F.col("_own_bucket") - F.col("_shift")).alias("bucket"),
         "sec",
         "run",
         "text",
         "num",
         (F.col("_shift") == 0).alias("flag"),
     )
-    return rows.groupBy("user_id", "card_index", "day").applyInPandasWithState(
+    return rows.groupBy("user_id", "card_index", "bucket").applyInPandasWithState(
         _city_group, CITY_OUT, ROWS_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
@@ -180,7 +196,7 @@ EXPIRED_OUT = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
         T.StructField("card_index", T.IntegerType()),
-        T.StructField("day", T.DateType()),
+        T.StructField("bucket", T.LongType()),
         T.StructField("version", T.LongType()),
         T.StructField("fraud_sec", T.LongType()),
     ]
@@ -188,18 +204,18 @@ EXPIRED_OUT = T.StructType(
 
 
 def _expired_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    user, card, day = key
+    user, card, bucket = key
     rows, version = _merge_rows(state, batches)
     _save(state, rows, version)
     expired = rows[rows["flag"].astype(bool)]
     latest = int(expired["sec"].max()) if len(expired) else None
     yield pd.DataFrame(
-        {"user_id": [user], "card_index": [card], "day": [day], "version": [version], "fraud_sec": pd.array([latest], dtype="Int64")}
+        {"user_id": [user], "card_index": [card], "bucket": [bucket], "version": [version], "fraud_sec": pd.array([latest], dtype="Int64")}
     )
 
 
-def expired_card_alerts(changes: DataFrame, card_register: DataFrame) -> DataFrame:
-    """Stream of revisions of each (card, day)'s latest use after the card's expiry (non-online)."""
+def expired_card_alerts(changes: DataFrame, card_register: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+    """Stream of revisions of each (card, bucket)'s latest use after the card's expiry (non-online)."""
     expiry = card_expiries(card_register).groupBy("user_id", "card_index").agg(F.min("expires").alias("_exp"))
     joined = changes.join(expiry, ["user_id", "card_index"], "left")
     expired = (
@@ -210,14 +226,14 @@ def expired_card_alerts(changes: DataFrame, card_register: DataFrame) -> DataFra
     rows = joined.select(
         "user_id",
         "card_index",
-        F.to_date("transaction_time").alias("day"),
+        _bucket(epoch_seconds(F.col("transaction_time")), bucket_days).alias("bucket"),
         epoch_seconds(F.col("transaction_time")).alias("sec"),
         F.col("run_id").alias("run"),
         F.lit(None).cast("string").alias("text"),
         F.lit(None).cast("double").alias("num"),
         expired.alias("flag"),
     )
-    return rows.groupBy("user_id", "card_index", "day").applyInPandasWithState(
+    return rows.groupBy("user_id", "card_index", "bucket").applyInPandasWithState(
         _expired_group, EXPIRED_OUT, ROWS_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
@@ -226,6 +242,7 @@ HOURLY_OUT = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
         T.StructField("card_index", T.IntegerType()),
+        T.StructField("bucket", T.LongType()),
         T.StructField("hour_sec", T.LongType()),
         T.StructField("version", T.LongType()),
         T.StructField("txn_count", T.LongType()),
@@ -235,54 +252,67 @@ HOURLY_OUT = T.StructType(
 
 
 def _hourly_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    user, card, hour = key
+    user, card, bucket = key
     rows, version = _merge_rows(state, batches)
     _save(state, rows, version)
-    yield pd.DataFrame(
-        {
-            "user_id": [user],
-            "card_index": [card],
-            "hour_sec": [hour],
-            "version": [version],
-            "txn_count": [len(rows)],
-            "amount_total": [float(rows["num"].sum(min_count=1)) if rows["num"].notna().any() else None],
-        }
-    )
-
-
-def hourly_card_activity(changes: DataFrame) -> DataFrame:
-    """Stream of revisions of each (card, hour): facts and the sum of their current amounts."""
+    hours = rows.assign(hour_sec=rows["sec"] - rows["sec"] % 3600).groupby("hour_sec")
+    summary = hours.agg(txn_count=("sec", "size"), amount_total=("num", lambda v: v.sum(min_count=1))).reset_index()
+    marker = pd.DataFrame({"hour_sec": [None], "txn_count": [0], "amount_total": [None]})
+    out = pd.concat([marker, summary], ignore_index=True)
+    out.insert(0, "user_id", user)
+    out.insert(1, "card_index", card)
+    out.insert(2, "bucket", bucket)
+    out.insert(4, "version", version)
+    out["hour_sec"] = pd.array(out["hour_sec"], dtype="Int64")
+    out["amount_total"] = out["amount_total"].astype("float64")
+    yield out[["user_id", "card_index", "bucket", "hour_sec", "version", "txn_count", "amount_total"]]
+
+
+def hourly_card_activity(changes: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+    """Stream of revisions of each (card, bucket): per hour, facts and the sum of their current amounts."""
     sec = epoch_seconds(F.col("transaction_time"))
     rows = changes.select(
         "user_id",
         "card_index",
-        (sec - sec % 3600).alias("hour_sec"),
+        _bucket(sec, bucket_days).alias("bucket"),
         sec.alias("sec"),
         F.col("run_id").alias("run"),
         F.lit(None).cast("string").alias("text"),
         F.col("amount").alias("num"),
         F.lit(True).alias("flag"),
     )
-    return rows.groupBy("user_id", "card_index", "hour_sec").applyInPandasWithState(
+    return rows.groupBy("user_id", "card_index", "bucket").applyInPandasWithState(
         _hourly_group, HOURLY_OUT, ROWS_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
-def run_to_end(revisions: DataFrame, sink_path: str, checkpoint: str) -> None:
-    """Process everything available, appending revisions; a restart resumes from the checkpoint."""
-    query = (
-        revisions.writeStream.outputMode("update")
-        .foreachBatch(revision_sink(sink_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_to_end(revisions: DataFrame, sink_path: str, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Process everything available, appending revisions; a restart resumes from the checkpoint.
+
+    A stream's state is split into a fixed number of partitions, chosen when its checkpoint is
+    created: ``state_partitions``, or else the session's default parallelism. The stream runs on
+    its own copy of the session settings, so the caller's shuffle setting is left as it was.
+    """
+    spark = revisions.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        query = (
+            revisions.writeStream.outputMode("update")
+            .foreachBatch(revision_sink(sink_path))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
 
 
 def current_city_alerts(spark: SparkSession, sink_path: str) -> DataFrame:
     """Current different-cities findings: (client_id, fraud_dt), de-duplicated."""
-    latest = latest_revisions(spark, sink_path, CITY_OUT, ["user_id", "card_index", "day"])
+    latest = latest_revisions(spark, sink_path, CITY_OUT, ["user_id", "card_index", "bucket"])
     return (
         latest.where(F.col("fraud_sec").isNotNull())
         .select(F.col("user_id").alias("client_id"), from_epoch_seconds(F.col("fraud_sec")).alias("fraud_dt"))
@@ -292,7 +322,7 @@ def current_city_alerts(spark: SparkSession, sink_path: str) -> DataFrame:
 
 def current_expired_alerts(spark: SparkSession, sink_path: str) -> DataFrame:
     """Current expired-card findings: per client, the latest expired use."""
-    latest = latest_revisions(spark, sink_path, EXPIRED_OUT, ["user_id", "card_index", "day"])
+    latest = latest_revisions(spark, sink_path, EXPIRED_OUT, ["user_id", "card_index", "bucket"])
     return (
         latest.where(F.col("fraud_sec").isNotNull())
         .groupBy(F.col("user_id").alias("client_id"))
@@ -302,7 +332,7 @@ def current_expired_alerts(spark: SparkSession, sink_path: str) -> DataFrame:
 
 def current_hourly_activity(spark: SparkSession, sink_path: str) -> DataFrame:
     """Current activity per (card, hour) with at least one fact."""
-    latest = latest_revisions(spark, sink_path, HOURLY_OUT, ["user_id", "card_index", "hour_sec"])
-    return latest.where(F.col("txn_count") > 0).select(
+    latest = latest_revisions(spark, sink_path, HOURLY_OUT, ["user_id", "card_index", "bucket"])
+    return latest.where(F.col("hour_sec").isNotNull()).select(
         "user_id", "card_index", from_epoch_seconds(F.col("hour_sec")).alias("hour"), "txn_count", "amount_total"
     )
