@@ -58,7 +58,7 @@ class DomainClassifier:
         )
         domains = sorted({r["domain"] for r in counts})
         if not domains:
-            raise ValueError("no labelled document has any text to learn from")
+            return cls(["unlabelled"], [1.0], [[0.0] * WORD_BUCKETS])
         by_domain = {d: [0] * WORD_BUCKETS for d in domains}
         for r in counts:
             by_domain[r["domain"]][r["bucket"]] += r["n"]
@@ -135,14 +135,17 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, shares: dict[str, float]
     A classifier learnt from ``labelled`` (doc_id, domain) gives every document a probability for each domain, and
     its tokens count for the domains in that proportion. Returns doc_id, tokens, ``posteriors`` (domain to
     probability), ``rate`` and ``copies``: the rate rounded up or down by a hash of doc_id, so that copies meet
-    the rates on average. Domains missing from ``shares`` get nothing. A text that is null or empty has 0 tokens
+    the rates on average. Domains missing from ``shares`` get nothing; if no domain has a share, or no document a label,
+    the mix stays as it is. A text that is null or empty has 0 tokens
     and the domains' overall shares as posteriors. Rows that repeat a doc_id count as one document.
     """
     classifier = DomainClassifier.learn(docs, labelled)
     members = materialize(classifier.posteriors(docs), "domain-posteriors")
     total = members.agg(F.sum("tokens")).first()[0] or 0
     weights = [shares.get(d, 0.0) for d in classifier.domains]
-    rated = fit_rates(members, [w / (sum(weights) or 1.0) * total for w in weights])
+    if not any(weights):
+        weights = classifier.priors
+    rated = fit_rates(members, [w / sum(weights) * total for w in weights])
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     return rated.select(
         "doc_id",

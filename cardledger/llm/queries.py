@@ -13,7 +13,9 @@ from cardledger.llm.int8_neighbours import nearest_by_cosine
 from cardledger.llm.language_id import identify_language, language_profiles
 from cardledger.llm.line_dedup import drop_shared_lines
 from cardledger.llm.mixing import domain_labels, mix_documents
+from cardledger.llm.near_dedup import near_duplicate_classes
 from cardledger.llm.personal_data import KINDS, find_personal_data
+from cardledger.llm.suffix_levels import remove_repeated_strings
 from cardledger.session import ship_package
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -42,6 +44,11 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest_by_cosine(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
 def top_integer_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 other vectors of largest integer inner product, for every 20th embedding in steps of 1/64."""
     vectors = read_table(spark, sf_dir, "embeddings")
@@ -78,6 +85,12 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix_documents(read_table(spark, sf_dir, "documents"), labelled, TARGET_SHARES)
 
 
+def repeated_string_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without 100-byte strings that occur earlier: byte counts and a digest of what stays."""
+    kept = remove_repeated_strings(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_id_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document as token ids and decoded again: the number of ids and a digest of either."""
     ranks = read_ranks(spark, vocabulary_path())
