@@ -1,8 +1,8 @@
 """Session settings and the shared work folder.
 
 Jobs that must cut lineage or publish intermediate tables write under the folder the cluster
-names in ``spark.checkpoint.dir``, which every executor can reach. Only when that setting is
-absent (a laptop or a test) is a private temporary folder taken and set as the checkpoint dir.
+names in ``spark.checkpoint.dir``, which every executor can reach. Only on a local master (a laptop or a
+test) may that setting be absent; then a private temporary folder is taken and set as the checkpoint dir.
 """
 
 from __future__ import annotations
@@ -56,6 +56,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="cardledger-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -69,15 +71,24 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into the shared work folder and read it back.
 
     Cuts lineage like a reliable checkpoint, but computes the plan a single time; later
-    readers (and retried tasks after a lost executor) read the written files.
+    readers (and retried tasks after a lost executor) read the written files. The shuffle files behind
+    the table are removed as soon as it is written, because nothing reads them again.
     """
-    path = fresh_folder(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = fresh_folder(spark, label), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED = "cardledger.package.shipped"
