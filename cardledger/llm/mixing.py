@@ -47,7 +47,7 @@ class DomainClassifier:
         """Counts the tokens of all labelled documents. What returns to the caller is one number a domain and bucket."""
         known = labelled.groupBy("doc_id").agg(F.min("domain").alias("domain"))
         counts = (
-            document_tokens(docs.select("doc_id", "text").join(known, "doc_id", "left_semi"))
+            document_tokens(docs.select("doc_id", "text").join(known.hint("merge"), "doc_id", "left_semi"))
             .where("bucket is not null")
             .groupBy("doc_id", "bucket")
             .agg(F.count("*").alias("n"))

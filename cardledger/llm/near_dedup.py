@@ -211,7 +211,7 @@ def _links(docs: DataFrame, members: DataFrame, factors: np.ndarray) -> DataFram
     group = "array<struct<leader: long, tile: int, other: int>>"
     weighed = (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .join(members, "doc_id")
+        .join(members.hint("merge"), "doc_id")
         .select("doc_id", "text", "groups")
         .mapInArrow(weigh, f"doc_id long, groups {group}, shingles binary, levels binary")
     )

@@ -45,7 +45,7 @@ def search_blocks(queries: DataFrame, vectors: DataFrame, k: int, search: BlockS
             "vector",
             F.size("vector").alias("length"),
             F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).cast("long").alias(other),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))).alias(other),
         )
 
     def best(table: pa.Table) -> pa.Table:
