@@ -34,33 +34,33 @@ def from_epoch_seconds(c: Column) -> Column:
 
 def parse_month_year(c: Column) -> Column:
     """``MM/YYYY`` or ``M/YYYY`` to the first day of that month; NULL for any other text."""
-    m = F.regexp_extract(c, r"^(0?[1-9]|1[0-2])/([0-9]{4})$", 1)
-    y = F.regexp_extract(c, r"^(0?[1-9]|1[0-2])/([0-9]{4})$", 2)
-    ok = c.rlike(r"^(0?[1-9]|1[0-2])/([0-9]{4})$") & (y != "0000")
+    m = F.regexp_extract(c, r"^(0?[1-9]|1[0-2])/([0-9]{4})\z", 1)
+    y = F.regexp_extract(c, r"^(0?[1-9]|1[0-2])/([0-9]{4})\z", 2)
+    ok = c.rlike(r"^(0?[1-9]|1[0-2])/([0-9]{4})\z") & (y != "0000")
     return F.when(ok, F.make_date(y.cast("int"), m.cast("int"), F.lit(1)))
 
 
 def parse_year(c: Column, now: dt.datetime | Column) -> Column:
     """``YYYY`` to a date in that year, taking the month of ``now`` and day 1."""
-    ok = c.rlike(r"^[0-9]{4}$") & (c != "0000")
+    ok = c.rlike(r"^[0-9]{4}\z") & (c != "0000")
     return F.when(ok, F.make_date(c.cast("int"), F.month(_lit_ts(now)), F.lit(1)))
 
 
 def parse_month(c: Column, now: dt.datetime | Column) -> Column:
     """``M`` or ``MM`` to a date in that month, taking the year of ``now`` and day 1."""
-    ok = c.rlike(r"^(0?[1-9]|1[0-2])$")
+    ok = c.rlike(r"^(0?[1-9]|1[0-2])\z")
     return F.when(ok, F.make_date(F.year(_lit_ts(now)), c.cast("int"), F.lit(1)))
 
 
 def parse_timestamp(c: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; NULL for other shapes or impossible times."""
-    shape = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    shape = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     return F.when(shape, c.try_cast("timestamp_ntz"))
 
 
 def parse_iso_date(c: Column) -> Column:
     """Exactly ``YYYY-MM-DD`` naming a real calendar date, else NULL (no blanks around it)."""
-    shape = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    shape = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     return F.when(shape, c.try_cast("date"))
 
 

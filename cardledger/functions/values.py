@@ -25,8 +25,8 @@ def parse_int_lenient(c: Column, type_name: str = "int") -> Column:
 
     Other fractions, overflow or non-numeric text give NULL.
     """
-    whole = F.regexp_extract(c, r"^\s*([+-]?[0-9]+)(\.0*)?\s*$", 1)
-    return F.when(c.rlike(r"^\s*[+-]?[0-9]+(\.0*)?\s*$"), whole.try_cast(type_name))
+    whole = F.regexp_extract(c, r"^\s*([+-]?[0-9]+)(\.0*)?\s*\z", 1)
+    return F.when(c.rlike(r"^\s*[+-]?[0-9]+(\.0*)?\s*\z"), whole.try_cast(type_name))
 
 
 def eq_null_safe_all(left: str, right: str, cols: Iterable[str]) -> Column:

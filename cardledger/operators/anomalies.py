@@ -39,14 +39,19 @@ def spend_anomalies(
     past_weeks: int = 26,
     threshold: float = 3.0,
     min_sd: float = 10.0,
+    min_active_weeks: int = 4,
 ) -> DataFrame:
-    """Flagged cards with their recent and baseline weekly spend, the z-score and its direction."""
+    """Flagged cards with their recent and baseline weekly spend, the z-score and its direction.
+
+    A card needs transactions in at least ``min_active_weeks`` of its past weeks; a new card has no pattern to depart from.
+    """
     weekly = weekly_spend(facts, as_of, recent_weeks, past_weeks)
     is_recent = F.col("week") < recent_weeks
     stats = weekly.groupBy(*CARD_KEY).agg(
         F.sum(F.when(is_recent, F.col("spend")).otherwise(F.lit(0.0))).alias("_recent_total"),
         F.sum(F.when(~is_recent, F.col("spend")).otherwise(F.lit(0.0))).alias("_past_total"),
         F.sum(F.when(~is_recent, F.col("spend") * F.col("spend")).otherwise(F.lit(0.0))).alias("_past_sq"),
+        F.count(F.when(~is_recent, F.lit(1))).alias("_active_weeks"),
     )
     past_mean = F.col("_past_total") / past_weeks
     past_var = F.greatest(F.col("_past_sq") / past_weeks - past_mean * past_mean, F.lit(0.0))
@@ -54,7 +59,8 @@ def spend_anomalies(
     sd = F.greatest(F.sqrt(past_var), F.lit(min_sd))
     z = (recent - past_mean) / sd
     return (
-        stats.select(
+        stats.where(F.col("_active_weeks") >= min_active_weeks)
+        .select(
             *CARD_KEY,
             F.round(recent, 2).alias("recent_weekly_spend"),
             F.round(past_mean, 2).alias("past_weekly_mean"),

@@ -205,7 +205,7 @@ def card_rejects_and_cards(card_register: DataFrame, users: DataFrame) -> DataFr
     bad_date = (
         parse_month_year(F.col("expires")).isNull()
         | parse_month_year(F.col("acct_open_date")).isNull()
-        | ~F.coalesce(F.col("year_pin_last_changed").rlike(r"^[0-9]{4}$"), F.lit(False))
+        | ~F.coalesce(F.col("year_pin_last_changed").rlike(r"^[0-9]{4}\z"), F.lit(False))
     )
     too_long = F.lit(False)
     for name, limit in CARD_TEXT_LIMITS.items():

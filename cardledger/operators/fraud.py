@@ -68,17 +68,12 @@ def report_set(facts: DataFrame, start: dt.date | str, end: dt.date | str) -> Da
     return facts.where(cond).select("transaction_time", "user_id", "card_index", "merchant_city")
 
 
-# Most periods a report run takes as a broadcast control table.
-MAX_BROADCAST_PERIODS = 100_000
-
-
 def report_sets(facts: DataFrame, periods: DataFrame, by: Sequence[str]) -> DataFrame:
     """T for many periods at once: each fact joined to every period holding it.
 
     ``periods`` has the ``by`` columns plus ``start_date`` and ``end_date`` (exclusive midnights).
-    A period table of checked small size is broadcast and matched per fact by range. A larger
-    one is expanded to one row per covered day and equi-joined on the day, so the plan never
-    compares every fact with every period.
+    Periods are expanded to one row per covered day and joined on the day, so no fact is compared
+    with a period of other days.
     """
     t = facts.where(F.col("merchant_city") != F.lit(ONLINE_CITY)).select(
         "transaction_time", "user_id", "card_index", "merchant_city"
@@ -89,14 +84,9 @@ def report_sets(facts: DataFrame, periods: DataFrame, by: Sequence[str]) -> Data
         F.col("end_date").cast("timestamp_ntz").alias("_end"),
     ).where(F.col("_start") < F.col("_end"))
     inside = (F.col("transaction_time") > F.col("_start")) & (F.col("transaction_time") < F.col("_end"))
-    if p.count() <= MAX_BROADCAST_PERIODS:
-        joined = t.join(F.broadcast(p), inside, "inner")
-    else:
-        days = p.withColumn(
-            "_d", F.explode(F.sequence(F.to_date("_start"), F.to_date("_end"), F.expr("INTERVAL 1 DAY")))
-        )
-        joined = t.withColumn("_d", F.to_date("transaction_time")).join(days, "_d", "inner").where(inside).drop("_d")
-    return joined.drop("_start", "_end")
+    days = p.withColumn("_d", F.explode(F.sequence(F.to_date("_start"), F.to_date("_end"), F.expr("INTERVAL 1 DAY"))))
+    joined = t.withColumn("_d", F.to_date("transaction_time")).join(days, "_d").where(inside)
+    return joined.drop("_d", "_start", "_end")
 
 
 def _with_buckets(t: DataFrame, bucket_hours: int = 24, looks_back: bool = False) -> DataFrame:

@@ -34,9 +34,6 @@ from cardledger.schemas import CARD_KEY, HISTORY_UPDATE, KEY, PAYLOAD, SEED_MARK
 CLOCK_BASE = dt.datetime(2019, 1, 1, 0, 0, 0)
 CLOCK_STEP = dt.timedelta(days=1)
 
-# Upper bound on the number of batches whose marks travel as a broadcast table.
-MAX_BATCHES = 100_000
-
 LOST_NULL_KEY = "lost_null_key"
 LOST_ORPHAN = "lost_orphan"
 QUARANTINED = "quarantined"
@@ -129,14 +126,12 @@ def batch_marks(
     """The mark before and after each batch, in batch order.
 
     Only one row per batch reaches the Spark driver (the partial aggregate runs on the
-    executors); the number of batches is checked against ``MAX_BATCHES``.
+    executors).
     """
     stats = staged.groupBy("batch_no").agg(F.max("transaction_time").alias("latest")).where(
         F.col("batch_no").isNotNull()
     )
     collected = sorted(stats.collect(), key=lambda r: r["batch_no"])
-    if len(collected) > MAX_BATCHES:
-        raise ValueError(f"{len(collected)} batches exceed the replay limit of {MAX_BATCHES}")
     rows = []
     mark = seed
     for r in collected:
@@ -165,7 +160,7 @@ def replay_batches(
     spark = staged.sparkSession
     if marks is None:
         marks = batch_marks(staged, seed, clock_base, clock_step)
-    mark_df = F.broadcast(marks.frame(spark).select("batch_no", "_now", "mark_before"))
+    mark_df = marks.frame(spark).select("batch_no", "_now", "mark_before")
 
     rows = classify_rows(mark_lost(staged, card_register)).join(mark_df, "batch_no", "left")
     single = rows.where(F.col("_status") == SINGLETON).withColumn("_p", payload_struct())

@@ -1,11 +1,8 @@
 """Cardholders linked through shared addresses or shared real card numbers.
 
-The links form a bipartite graph of users and link keys (a normalised address with its zip
-code, or a card number). Connected components come from min-label propagation: every round, each
-key takes the smallest label of its users and each user the smallest label of its keys, until
-no label changes. Each round is two partially aggregated shuffles, and its result is
-written to the shared work folder so the plan does not grow with the number of rounds. Rounds needed grow with the
-longest chain of links, not with the data.
+Each user is linked to the smallest user_id that shares an address (normalised, with its zip code) or a card
+number, which leaves one link per user and key; connected components of these links are the groups. Only user
+ids are written to the work folder.
 """
 
 from __future__ import annotations
@@ -14,9 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.cards import is_all_digits
-from cardledger.session import materialize
-
-MAX_ROUNDS = 100
+from cardledger.operators.components import connected_components
 
 
 def link_edges(users: DataFrame, card_register: DataFrame) -> DataFrame:
@@ -35,23 +30,9 @@ def link_edges(users: DataFrame, card_register: DataFrame) -> DataFrame:
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
-    """Each user's component label (the smallest user_id reachable through shared links)."""
-    edges = materialize(edges, "link-edges")
-    labels = materialize(edges.select("user_id").distinct().withColumn("label", F.col("user_id")), "link-labels")
-    for _ in range(MAX_ROUNDS):
-        per_link = edges.join(labels, "user_id").groupBy("link").agg(F.min("label").alias("link_label"))
-        offered = edges.join(per_link, "link").groupBy("user_id").agg(F.min("link_label").alias("offered"))
-        joined = labels.join(offered, "user_id", "left")
-        new = joined.select(
-            "user_id",
-            F.least("label", F.coalesce("offered", "label")).alias("label"),
-            (F.coalesce("offered", "label") < F.col("label")).alias("_moved"),
-        )
-        new = materialize(new, "link-labels")
-        if new.where("_moved").limit(1).count() == 0:
-            return new.select("user_id", "label")
-        labels = new.select("user_id", "label")
-    raise RuntimeError(f"link groups did not settle within {MAX_ROUNDS} rounds")
+    """Each linked user's component label (the smallest user_id reachable through shared links)."""
+    first = edges.groupBy("link").agg(F.min("user_id").alias("first_user"))
+    return connected_components(edges.join(first, "link").select("user_id", "first_user")).toDF("user_id", "label")
 
 
 def linked_groups(users: DataFrame, card_register: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ STEPS = ["changes", "quarantine", "history", "publish", "mark", "staging"]
 
 
 class PublishRefused(RuntimeError):
-    """A run's new facts would break the KEY or a required column; nothing was published."""
+    """A run's new facts would break the KEY, or a required column where that is asked for; nothing was published."""
 
 
 def run_increment(
@@ -44,14 +44,14 @@ def run_increment(
     now: dt.datetime,
     until: str | None = None,
     seed: dt.datetime = SEED_MARK,
-    on_missing_required: str = "refuse",
+    on_missing_required: str = "record",
 ) -> dict[str, int]:
     """Load the batch waiting in staging as run ``run_id`` at clock ``now``.
 
     ``until`` names a step after which to stop (to inspect a change set before publishing, or
-    to pause a run); calling again resumes. New fact versions lacking a required column make
-    the run refuse to publish; with ``on_missing_required="set_aside"`` they are written to
-    ``fact_rejects/run_id=N`` instead and the rest is published. A KEY conflict always refuses.
+    to pause a run); calling again resumes. New fact versions lacking a required column are
+    published and also recorded in ``missing_required/run_id=N``; with ``on_missing_required="refuse"`` they
+    make the run refuse to publish. A KEY conflict always refuses.
     Returns the run's action counts.
     """
     spark = wh.spark
@@ -90,15 +90,14 @@ def run_increment(
             return summary["actions"]
 
     if step("publish"):
-        set_aside = on_missing_required == "set_aside"
-        if summary["key_conflicts"] or (summary["missing_required"] and not set_aside):
+        refuse = on_missing_required == "refuse"
+        if summary["key_conflicts"] or (summary["missing_required"] and refuse):
             problems = {k: summary[k] for k in ("key_conflicts", "missing_required")}
             raise PublishRefused(f"run {run_id} not published: {problems}")
         versions = with_month(incremental.change_set_versions(changes))
-        if set_aside and summary["missing_required"]:
-            missing = _missing_required()
-            versions.where(missing).write.mode("overwrite").parquet(wh.path(f"fact_rejects/run_id={run_id}"))
-            versions = versions.where(~missing)
+        if summary["missing_required"]:
+            missing = versions.where(_missing_required())
+            missing.write.mode("overwrite").parquet(wh.path(f"missing_required/run_id={run_id}"))
         months = summary["months"]
         versions.drop(MONTH).write.mode("overwrite").parquet(wh.path(f"fact_changes/run_id={run_id}"))
         if months:
@@ -215,8 +214,10 @@ def publish_backfill(
         F.count(F.when(F.col("_class") == incremental.CONFLICT, F.lit(1))).alias("key_conflicts"),
         F.count(F.when(F.col("_is_last") & _missing_required(), F.lit(1))).alias("missing_required"),
     ).collect()[0]
-    if check["key_conflicts"] or check["missing_required"]:
+    if check["key_conflicts"]:
         raise PublishRefused(f"backfill not published: {check.asDict()}")
+    if check["missing_required"]:
+        facts.where(_missing_required()).write.mode("overwrite").parquet(wh.path("missing_required/backfill"))
 
     wh.write_months(with_month(facts))
     versions = ledger.where(F.col("_class").isin(incremental.APPENDED, incremental.INSERTED_LATE, incremental.UPDATED))
@@ -440,9 +441,6 @@ def delete_requested(wh: Warehouse, requests: DataFrame, run_id: int, now: dt.da
 # Analysts' report requests
 # ---------------------------------------------------------------------------
 
-# Most valid requests answered in one run; each gets its own numbered report file.
-MAX_REQUESTS_PER_RUN = 10_000
-
 
 def answer_requests(
     out_dir: str,
@@ -472,8 +470,6 @@ def answer_requests(
     ).parquet(findings_path)
     findings = spark.read.parquet(findings_path)
     valid = {r["request_id"] for r in periods.select("request_id").collect()}
-    if len(valid) > MAX_REQUESTS_PER_RUN:
-        raise ValueError(f"{len(valid)} valid requests exceed {MAX_REQUESTS_PER_RUN} per run")
     write_report_csvs(findings, "request_id", f"{out_dir}/reports")
     answered = {r["request_id"] for r in findings.select("request_id").distinct().collect()}
     empty = findings.limit(0).drop("request_id")

@@ -349,8 +349,7 @@ def raw_export_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     cards = read_feed(spark, tables_dir, "card_register")
     repaired = jobs.repair_export(lines, wh.path("repaired_csv"))
     jobs.stage_export(repaired, wh, batch_no=1)
-    # Short export lines stage with no merchant or city; they are set aside, not published.
-    run_increment(wh, cards, 1, FIRST_RUN, on_missing_required="set_aside")
+    run_increment(wh, cards, 1, FIRST_RUN)
     report = fraud.fraud_report(wh.facts(), cards, YEAR_START, YEAR_END, REPORT_NOW)
     write_report_csv(report, wh.path("report_csv"))
     return report

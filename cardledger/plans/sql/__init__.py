@@ -13,10 +13,11 @@ _HERE = Path(__file__).parent
 
 # The statements each statement reads, in dependency order.
 _LOAD = ["load_ledger", "loaded_facts"]
+_FINDINGS = ["report_periods", "card_expiry_dates", "period_findings"]
 DEPENDS = {
     "load_ledger": [],
     "loaded_facts": ["load_ledger"],
-    "fraud_report": _LOAD,
+    "fraud_report": [*_LOAD, *_FINDINGS],
     "load_history": ["load_ledger"],
     "load_quarantine": [],
     "watermark_after_each_batch": [],
@@ -38,7 +39,7 @@ DEPENDS = {
     "period_findings": [*_LOAD, "report_periods", "card_expiry_dates"],
     "fraud_report_by_month": [*_LOAD, "report_periods", "card_expiry_dates", "period_findings"],
     "fraud_reports_for_requests": [*_LOAD, "report_periods", "card_expiry_dates", "period_findings"],
-    "fraud_findings_per_client": [*_LOAD, "fraud_report"],
+    "fraud_findings_per_client": [*_LOAD, *_FINDINGS, "fraud_report"],
     "validate_report_requests": [],
     "rule_hit_rate_on_disputes": [*_LOAD, "card_expiry_dates"],
     "cardholder_lines": [],
@@ -53,14 +54,14 @@ DEPENDS = {
     "apply_cardholder_changes": ["cardholder_lines", "load_cardholders"],
     "close_cards": [*_LOAD, "cardholder_lines", "load_cardholders", "card_rows", "load_cards_with_vault"],
     "unmask_flagged_cards": [
-        *_LOAD, "fraud_report", "cardholder_lines", "load_cardholders", "card_rows", "load_cards_with_vault", "card_vault"
+        *_LOAD, *_FINDINGS, "fraud_report", "cardholder_lines", "load_cardholders", "card_rows", "load_cards_with_vault", "card_vault"
     ],
     "required_field_violations": [],
     "duplicate_key_violations": [],
     "orphan_references": [],
     "text_length_violations": [],
     "first_batch_facts": [],
-    "fraud_report_file": [*_LOAD, "fraud_report"],
+    "fraud_report_file": [*_LOAD, *_FINDINGS, "fraud_report"],
     "apply_transaction_deletions": _LOAD,
     "repair_transaction_export": [],
     "export_parsed": ["repair_transaction_export"],

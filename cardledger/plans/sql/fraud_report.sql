@@ -1,25 +1,2 @@
--- Yearly fraud report for 2018 as a self-join of all same-card pairs, stamped 2019-02-01.
-WITH t AS (
-    SELECT transaction_time, card_index, user_id, merchant_city FROM loaded_facts
-    WHERE merchant_city <> 'ONLINE'
-      AND transaction_time > TIMESTAMP '2018-01-01 00:00:00'
-      AND transaction_time < TIMESTAMP '2019-01-01 00:00:00'
-),
-expiry AS (
-    SELECT user_id, card_index,
-           make_date(CAST(split_part(expires, '/', 2) AS INT), CAST(split_part(expires, '/', 1) AS INT), 1) AS expires
-    FROM card_register
-    WHERE regexp_full_match(expires, '(0?[1-9]|1[0-2])/[0-9]{4}') AND split_part(expires, '/', 2) <> '0000'
-)
-SELECT max(t2.transaction_time) AS fraud_dt, t1.user_id AS client_id,
-       'different cities' AS fraud_type, TIMESTAMP '2019-02-01 00:00:00' AS report_dt
-FROM t t1
-JOIN t t2 ON t1.user_id = t2.user_id AND t1.card_index = t2.card_index
-         AND t2.transaction_time BETWEEN t1.transaction_time AND t1.transaction_time + INTERVAL 1 DAY
-         AND t1.merchant_city <> t2.merchant_city
-GROUP BY t1.transaction_time, t1.merchant_city, t1.user_id, t1.card_index
-UNION
-SELECT max(t.transaction_time), t.user_id, 'expired card', TIMESTAMP '2019-02-01 00:00:00'
-FROM t JOIN expiry c ON t.user_id = c.user_id AND t.card_index = c.card_index
-WHERE t.transaction_time > c.expires
-GROUP BY t.user_id
+-- The findings of the year 2018.
+SELECT fraud_dt, client_id, fraud_type, report_dt FROM period_findings WHERE kind = 'year'

@@ -1,22 +1,26 @@
--- Fraud findings of every report period, by the self-join form, stamped 2019-02-01.
-WITH t AS (
-    SELECT p.kind, p.period, p.request_id, f.transaction_time, f.card_index, f.user_id, f.merchant_city
-    FROM loaded_facts f JOIN report_periods p
-      ON f.transaction_time > p.p_start AND f.transaction_time < p.p_end
-    WHERE f.merchant_city <> 'ONLINE'
+-- Fraud findings of every report period, stamped 2019-02-01. Each use looks at its card's uses of the next 24 hours.
+WITH uses AS (
+    SELECT kind, coalesce(period, request_id::VARCHAR) AS label, user_id, card_index, merchant_city AS city,
+           transaction_time AS moment, period, request_id
+    FROM report_periods, loaded_facts
+    WHERE merchant_city != 'ONLINE' AND transaction_time > p_start AND p_end > transaction_time
+),
+outlook AS (
+    SELECT *, list({'moment': moment, 'city': city}) OVER (
+        PARTITION BY kind, label, user_id, card_index ORDER BY moment
+        RANGE BETWEEN CURRENT ROW AND INTERVAL 24 HOURS FOLLOWING
+    ) AS ahead
+    FROM uses
+),
+first_expiry AS (SELECT user_id, card_index, min(expires) AS expired_from FROM card_expiry_dates GROUP BY ALL),
+findings AS (
+    SELECT kind, period, request_id, user_id, 'different cities' AS fraud_type,
+           list_max([x.moment FOR x IN ahead IF x.city != city]) AS fraud_dt
+    FROM outlook
+    UNION ALL
+    SELECT kind, period, request_id, user_id, 'expired card', max(moment) FILTER (moment > expired_from)
+    FROM uses NATURAL JOIN first_expiry GROUP BY ALL
 )
-SELECT t1.kind, t1.period, t1.request_id, max(t2.transaction_time) AS fraud_dt, t1.user_id AS client_id,
-       'different cities' AS fraud_type, TIMESTAMP '2019-02-01 00:00:00' AS report_dt
-FROM t t1
-JOIN t t2 ON t1.kind = t2.kind AND t1.period IS NOT DISTINCT FROM t2.period
-         AND t1.request_id IS NOT DISTINCT FROM t2.request_id
-         AND t1.user_id = t2.user_id AND t1.card_index = t2.card_index
-         AND t2.transaction_time BETWEEN t1.transaction_time AND t1.transaction_time + INTERVAL 1 DAY
-         AND t1.merchant_city <> t2.merchant_city
-GROUP BY t1.kind, t1.period, t1.request_id, t1.transaction_time, t1.merchant_city, t1.user_id, t1.card_index
-UNION
-SELECT t.kind, t.period, t.request_id, max(t.transaction_time), t.user_id, 'expired card',
-       TIMESTAMP '2019-02-01 00:00:00'
-FROM t JOIN card_expiry_dates c ON t.user_id = c.user_id AND t.card_index = c.card_index
-WHERE t.transaction_time > c.expires
-GROUP BY t.kind, t.period, t.request_id, t.user_id
+SELECT DISTINCT kind, period, request_id, fraud_dt, user_id AS client_id, fraud_type,
+       TIMESTAMP '2019-02-01 00:00:00' AS report_dt
+FROM findings WHERE fraud_dt IS NOT NULL

@@ -17,6 +17,9 @@ REPORT_HEADER = ",FRAUD_DT,Client_ID,FRAUD_TYPE,REPORT_DT"
 REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_repaired_csv(repaired: DataFrame, path: str) -> None:
     """Write repaired rows as CSV, one folder per source file, header first and ``id`` first.
 
@@ -30,7 +33,7 @@ def write_repaired_csv(repaired: DataFrame, path: str) -> None:
         .sortWithinPartitions("source_file", "id")
         .write.mode("overwrite")
         .partitionBy("source_file")
-        .option("header", True)
+        .options(header=True, **KEEP_BLANKS)
         .csv(path)
     )
 
@@ -40,7 +43,7 @@ def read_repaired_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(
         [T.StructField("id", T.LongType())] + [T.StructField(c, T.StringType()) for c in EXPORT_FIELDS]
     ).add("source_file", T.StringType())
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(header=True, **KEEP_BLANKS).csv(path)
 
 
 def number_in_order(df: DataFrame, order: list[str], name: str = "index", by: list[str] = ()) -> DataFrame:

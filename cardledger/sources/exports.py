@@ -95,8 +95,8 @@ def _number_text(c: str, kind: str):
     # Whole numbers may be written with a zero fraction ("10001.0"); other text gives NULL.
     if kind == "double":
         return F.col(c).try_cast("double")
-    whole = F.regexp_extract(F.col(c), r"^\s*([+-]?[0-9]+)(\.0*)?\s*$", 1)
-    return F.when(F.col(c).rlike(r"^\s*[+-]?[0-9]+(\.0*)?\s*$"), whole.try_cast(kind))
+    whole = F.regexp_extract(F.col(c), r"^\s*([+-]?[0-9]+)(\.0*)?\s*\z", 1)
+    return F.when(F.col(c).rlike(r"^\s*[+-]?[0-9]+(\.0*)?\s*\z"), whole.try_cast(kind))
 
 
 def read_users_csv(spark: SparkSession, path: str) -> DataFrame:
