@@ -8,9 +8,9 @@ steps run in a fixed order and each is recorded in the journal once done:
    would find no changes and lose the history.
 2. ``quarantine``, ``history`` - write the run's own partitions from the change set.
 3. ``publish``  - refuse KEY conflicts and missing required values, rebuild the touched months
-   (stored rows minus replaced KEYs, plus new versions) into the run's folder, then swap them
-   into the facts by dynamic partition overwrite. Rebuilding is idempotent, so a retry after a
-   half-finished swap gives the same months.
+   (stored rows minus replaced KEYs, plus new versions) into the run's folder, journal that as
+   ``rebuilt``, then swap them into the facts by dynamic partition overwrite. A retry after a half-finished
+   swap publishes the saved months again and never reads the stored ones, which may lack rows by then.
 4. ``mark``     - store the mark after the run.
 5. ``staging``  - empty staging. The mark and the staging clear come last.
 
@@ -101,11 +101,10 @@ def run_increment(
         months = summary["months"]
         versions.drop(MONTH).write.mode("overwrite").parquet(wh.path(f"fact_changes/run_id={run_id}"))
         if months:
-            kept = wh.facts().where(F.col(MONTH).isin(months)).join(versions.select(*KEY), KEY, "left_anti")
-            rebuilt = kept.unionByName(versions)
-            folder = wh.path(f"publish/run_id={run_id}")
-            rebuilt.write.mode("overwrite").partitionBy(MONTH).parquet(folder)
-            wh.write_months(spark.read.schema(rebuilt.schema).parquet(folder))
+            if step("rebuilt"):
+                kept = wh.facts().where(F.col(MONTH).isin(months)).join(versions.select(*KEY), KEY, "left_anti")
+                wh.save_months(run_id, kept.unionByName(versions))
+            wh.write_months(wh.saved_months(run_id))
         if finish("publish"):
             return summary["actions"]
 
@@ -317,39 +316,44 @@ def load_card_dimension(wh: Warehouse, card_register: DataFrame, users: DataFram
     rejects.write.mode("overwrite").parquet(wh.path("restricted/card_rejects"))
 
 
-def apply_user_change_feed(wh: Warehouse, changes: DataFrame, now: dt.datetime) -> None:
-    """Apply the profile change feed to the stored users; ignored and rejected changes are kept."""
-    users = wh.users()
-    outcomes = dimensions.classify_user_changes(users, changes)
-    outcomes.where(F.col("outcome") != "applied").select("change_id", "user_id", "outcome", "reason").write.mode(
-        "overwrite"
-    ).parquet(wh.path("rejects/user_changes"))
-    wh.replace_table("users", dimensions.apply_user_changes(users, changes, now))
+def apply_user_change_feed(wh: Warehouse, changes: DataFrame, run_id: int | str, now: dt.datetime) -> None:
+    """Apply the profile change feed to the stored users; ignored and rejected changes are kept.
+
+    Like the card jobs below, a run that stopped is resumed by calling it again with the same ``run_id``.
+    """
+
+    def changed() -> list[DataFrame]:
+        users = wh.users()
+        outcomes = dimensions.classify_user_changes(users, changes).where(F.col("outcome") != "applied")
+        outcomes.select("change_id", "user_id", "outcome", "reason").write.mode("overwrite").parquet(
+            wh.path("rejects/user_changes")
+        )
+        return [dimensions.apply_user_changes(users, changes, now)]
 
+    wh.replace_tables(run_id, ["users"], changed)
 
-def apply_card_change_feed(wh: Warehouse, changes: DataFrame, now: dt.datetime) -> None:
+
+def apply_card_change_feed(wh: Warehouse, changes: DataFrame, run_id: int | str, now: dt.datetime) -> None:
     """Apply card updates and reissues to the stored cards and vault; rejected changes are kept."""
-    cards, vault, rejected = dimensions.apply_card_changes(wh.cards(), wh.vault(), changes, now)
-    rejected.write.mode("overwrite").parquet(wh.path("rejects/card_changes"))
-    staged_cards, staged_vault = wh.path("cards.next"), wh.path("restricted/pan.next")
-    cards.write.mode("overwrite").parquet(staged_cards)
-    vault.write.mode("overwrite").parquet(staged_vault)
-    wh.spark.read.parquet(staged_cards).write.mode("overwrite").parquet(wh.path("cards"))
-    wh.spark.read.parquet(staged_vault).write.mode("overwrite").parquet(wh.path("restricted/pan"))
+
+    def changed() -> list[DataFrame]:
+        cards, vault, rejected = dimensions.apply_card_changes(wh.cards(), wh.vault(), changes, now)
+        rejected.write.mode("overwrite").parquet(wh.path("rejects/card_changes"))
+        return [cards, vault]
+
+    wh.replace_tables(run_id, ["cards", "restricted/pan"], changed)
 
 
-def close_requested_cards(wh: Warehouse, facts: DataFrame, changes: DataFrame) -> DataFrame:
+def close_requested_cards(wh: Warehouse, facts: DataFrame, changes: DataFrame, run_id: int | str) -> DataFrame:
     """Decide each requested close, delete closed cards and their vault pairs, return the outcomes."""
-    outcomes_dir = wh.path("card_closes")
-    dimensions.close_requests(wh.cards(), facts, changes).write.mode("overwrite").parquet(outcomes_dir)
-    outcomes = wh.spark.read.parquet(outcomes_dir)
-    cards, vault = dimensions.close_cards(wh.cards(), wh.vault(), outcomes)
-    staged_cards, staged_vault = wh.path("cards.next"), wh.path("restricted/pan.next")
-    cards.write.mode("overwrite").parquet(staged_cards)
-    vault.write.mode("overwrite").parquet(staged_vault)
-    wh.spark.read.parquet(staged_cards).write.mode("overwrite").parquet(wh.path("cards"))
-    wh.spark.read.parquet(staged_vault).write.mode("overwrite").parquet(wh.path("restricted/pan"))
-    return outcomes
+    outcomes_dir = wh.path(f"card_closes/run_id={run_id}")
+
+    def left() -> list[DataFrame]:
+        dimensions.close_requests(wh.cards(), facts, changes).write.mode("overwrite").parquet(outcomes_dir)
+        return list(dimensions.close_cards(wh.cards(), wh.vault(), wh.spark.read.parquet(outcomes_dir)))
+
+    wh.replace_tables(run_id, ["cards", "restricted/pan"], left)
+    return wh.spark.read.parquet(outcomes_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -427,10 +431,10 @@ def delete_requested(wh: Warehouse, requests: DataFrame, run_id: int, now: dt.da
     if "publish" not in done:
         months = sorted(r[MONTH] for r in removed.select(MONTH).distinct().collect())
         if months:
-            kept = wh.facts().where(F.col(MONTH).isin(months)).join(removed.select(*KEY), KEY, "left_anti")
-            folder = wh.path(f"publish/run_id={run_id}")
-            kept.write.mode("overwrite").partitionBy(MONTH).parquet(folder)
-            rebuilt = spark.read.schema(kept.schema).parquet(folder)
+            if "rebuilt" not in done:
+                kept = wh.facts().where(F.col(MONTH).isin(months)).join(removed.select(*KEY), KEY, "left_anti")
+                wh.save_months(run_id, kept)
+            rebuilt = wh.saved_months(run_id)
             still = {r[MONTH] for r in rebuilt.select(MONTH).distinct().collect()}
             wh.write_months(rebuilt)
             wh.empty_months([m for m in months if m not in still])

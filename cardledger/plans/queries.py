@@ -419,7 +419,7 @@ def apply_cardholder_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded cardholders after the profile change feed, changed users stamped."""
     wh = _fresh_warehouse(spark, "warehouse")
     jobs.load_user_dimension(wh, read_feed(spark, tables_dir, "cardholders"), DIMENSION_NOW)
-    jobs.apply_user_change_feed(wh, read_feed(spark, tables_dir, "cardholder_changes"), DIMENSION_NOW)
+    jobs.apply_user_change_feed(wh, read_feed(spark, tables_dir, "cardholder_changes"), "user-changes", DIMENSION_NOW)
     return wh.users()
 
 
@@ -427,7 +427,7 @@ def apply_card_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded cards after updates and reissues; reissued numbers masked and their vault pairs replaced."""
     wh = _dimension_warehouse(spark, tables_dir)
     changes = read_feed(spark, tables_dir, "card_changes")
-    jobs.apply_card_change_feed(wh, changes, DIMENSION_NOW)
+    jobs.apply_card_change_feed(wh, changes, "card-changes", DIMENSION_NOW)
     return wh.cards()
 
 
@@ -435,7 +435,7 @@ def close_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested card closes: closed, blocked by stored transactions, or unknown."""
     wh = _dimension_warehouse(spark, tables_dir)
     changes = read_feed(spark, tables_dir, "card_changes")
-    return jobs.close_requested_cards(wh, loaded_facts(spark, tables_dir), changes)
+    return jobs.close_requested_cards(wh, loaded_facts(spark, tables_dir), changes, "card-closes")
 
 
 def unmask_flagged_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -599,6 +599,6 @@ def vault_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards and vault pairs that do not match one to one after loading, card changes and closes."""
     wh = _dimension_warehouse(spark, tables_dir)
     changes = read_feed(spark, tables_dir, "card_changes")
-    jobs.apply_card_change_feed(wh, changes, DIMENSION_NOW)
-    jobs.close_requested_cards(wh, loaded_facts(spark, tables_dir), changes)
+    jobs.apply_card_change_feed(wh, changes, "card-changes", DIMENSION_NOW)
+    jobs.close_requested_cards(wh, loaded_facts(spark, tables_dir), changes, "card-closes")
     return dimensions.vault_mismatches(wh.cards(), wh.vault())

@@ -19,6 +19,7 @@ replaces what the failed attempt left instead of adding to it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,16 +99,6 @@ class Warehouse:
     def card_rejects(self) -> DataFrame:
         return self.spark.read.parquet(self.path("restricted/card_rejects"))
 
-    def replace_table(self, table: str, df: DataFrame) -> None:
-        """Rewrite a dimension table from ``df``, which may be derived from the table itself.
-
-        The new content is written beside the table first, then copied over it, so the plan
-        never overwrites the files it is reading.
-        """
-        staged = self.path(f"{table}.next")
-        df.write.mode("overwrite").parquet(staged)
-        self.spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").parquet(self.path(table))
-
     def changes(self, run_id: int) -> DataFrame:
         return self.spark.read.parquet(self.path(f"changes/run_id={run_id}"))
 
@@ -158,6 +149,33 @@ class Warehouse:
         """Replace one ``key=value`` partition of ``table`` with ``df`` (without the key column)."""
         df.write.mode("overwrite").parquet(self.path(f"{table}/{key}={value}"))
 
+    def replace_tables(self, run_id: int | str, tables: list[str], build: Callable[[], list[DataFrame]]) -> None:
+        """Replace dimension tables, as run ``run_id``, with what ``build`` derives from them.
+
+        The new tables are saved beside the old ones and journalled before any old one is touched. A
+        retry of a run that stopped while replacing publishes the saved tables and builds nothing, because the old
+        ones may be gone. Resume a stopped run before starting another.
+        """
+        done = self.steps_done(run_id)
+        if "replaced" in done:
+            return
+        saved = {t: self.path(f"{t}.next") for t in tables}
+        if "saved" not in done:
+            for path, df in zip(saved.values(), build()):
+                df.write.mode("overwrite").parquet(path)
+            self.record(run_id, "saved")
+        for table, path in saved.items():
+            self.spark.read.parquet(path).write.mode("overwrite").parquet(self.path(table))
+        self.record(run_id, "replaced")
+
+    def save_months(self, run_id: int | str, rebuilt: DataFrame) -> None:
+        """Keep the rebuilt months of run ``run_id`` apart from the facts, and journal that they are whole."""
+        rebuilt.write.mode("overwrite").partitionBy(MONTH).parquet(self.path(f"publish/run_id={run_id}"))
+        self.record(run_id, "rebuilt")
+
+    def saved_months(self, run_id: int | str) -> DataFrame:
+        return self.spark.read.schema(FACTS_STORED).parquet(self.path(f"publish/run_id={run_id}"))
+
     def write_months(self, df: DataFrame) -> None:
         """Replace the facts of every month present in ``df`` (dynamic partition overwrite).
 

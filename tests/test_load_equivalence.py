@@ -187,3 +187,65 @@ def test_deletion_archives_and_empties_months(spark):
         (1, dt.datetime(2019, 1, 4), t5, "upd"),
     ]
     assert wh.facts().where("txn_month = '0000-00'").count() == 0
+
+
+def _lose_months_instead_of_writing(self, df):
+    """Stops a month swap where the stored months are gone and the new ones not yet in place."""
+    self.empty_months([r["txn_month"] for r in df.select("txn_month").distinct().collect()])
+    raise RuntimeError("stopped halfway")
+
+
+def test_month_swap_stopped_halfway_loses_no_fact(spark, uninterrupted, monkeypatch):
+    staged, cards = staged_batches(spark), known_cards(spark)
+    wh = Warehouse(spark, fresh_folder(spark, "wh-test"))
+    for b in (1, 2, 3):
+        wh.land(staged.where(F.col("batch_no") == b))
+        with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+            patched.setattr(Warehouse, "write_months", _lose_months_instead_of_writing)
+            jobs.run_increment(wh, cards, b, BASE + DAY * b)
+        jobs.run_increment(wh, cards, b, BASE + DAY * b)
+    _assert_same_state(_state(wh), uninterrupted)
+
+    request = jobs.published_facts(wh).orderBy("transaction_time").limit(1).select(*KEY)
+    request = spark.createDataFrame(request.collect(), request.schema)
+    expected = jobs.published_facts(wh).join(request, KEY, "left_anti").toPandas()
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(Warehouse, "write_months", _stop)
+        jobs.delete_requested(wh, request, 9, BASE)
+    months = [r["txn_month"] for r in wh.saved_months(9).select("txn_month").distinct().collect()]
+    wh.empty_months(months)
+    jobs.delete_requested(wh, request, 9, BASE)
+    assert_same_rows(jobs.published_facts(wh).select(expected.columns.tolist()).toPandas(), expected)
+
+
+def _stop(*args):
+    raise RuntimeError("stopped halfway")
+
+
+def test_dimension_replacement_stopped_halfway_loses_no_row(spark, monkeypatch):
+    wh = Warehouse(spark, fresh_folder(spark, "wh-test"))
+    numbers = spark.range(5)
+    for table in ("cards", "restricted/pan"):
+        numbers.write.parquet(wh.path(table))
+
+    def stored(table):
+        return sorted(r["id"] for r in spark.read.schema("id long").parquet(wh.path(table)).collect())
+
+    def without_first():
+        return [spark.read.parquet(wh.path(t)).where("id > 0") for t in ("cards", "restricted/pan")]
+
+    real_record = Warehouse.record
+
+    def stop_before_replaced(self, run_id, step):
+        if step == "replaced":
+            numbers.limit(0).write.mode("overwrite").parquet(self.path("cards"))
+            raise RuntimeError("stopped halfway")
+        real_record(self, run_id, step)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(Warehouse, "record", stop_before_replaced)
+        wh.replace_tables("closes", ["cards", "restricted/pan"], without_first)
+    assert stored("cards") == []
+    for _ in range(2):
+        wh.replace_tables("closes", ["cards", "restricted/pan"], without_first)
+        assert stored("cards") == stored("restricted/pan") == [1, 2, 3, 4]
