@@ -24,14 +24,14 @@ def domain_labels(labels: DataFrame) -> DataFrame:
     return labels.where("toxic is not null").select("doc_id", domain.alias("domain")).where("domain is not null")
 
 
-def document_tokens(docs: DataFrame) -> DataFrame:
-    """(doc_id, bucket): the hashed words of every whole text, and the signs after a word as tokens of their own.
+def document_tokens(docs: DataFrame, of: str = "doc_id") -> DataFrame:
+    """(``of``, bucket): the hashed words of every whole text, and the signs after a word as tokens of their own.
 
     A text without any token has one row with a null bucket.
     """
     token = F.explode(F.split(F.coalesce("text", F.lit("")), TOKEN_EDGES)).alias("token")
     bucket = F.when(F.col("token") != "", F.pmod(F.xxhash64(F.lower("token")), F.lit(WORD_BUCKETS)).cast("int"))
-    return docs.select("doc_id", token).select("doc_id", bucket.alias("bucket"))
+    return docs.select(of, token).select(of, bucket.alias("bucket"))
 
 
 @dataclass
@@ -47,13 +47,10 @@ class DomainClassifier:
         """Counts the tokens of all labelled documents. What returns to the caller is one number a domain and bucket."""
         known = labelled.groupBy("doc_id").agg(F.min("domain").alias("domain"))
         counts = (
-            document_tokens(docs.select("doc_id", "text").join(known.hint("merge"), "doc_id", "left_semi"))
+            document_tokens(docs.select("doc_id", "text").join(known.hint("merge"), "doc_id"), "domain")
             .where("bucket is not null")
-            .groupBy("doc_id", "bucket")
-            .agg(F.count("*").alias("n"))
-            .join(known, "doc_id")
             .groupBy("domain", "bucket")
-            .agg(F.sum("n").alias("n"))
+            .agg(F.count("*").alias("n"))
             .collect()
         )
         domains = sorted({r["domain"] for r in counts})
