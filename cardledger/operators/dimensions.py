@@ -8,8 +8,9 @@ Rejected rows are returned with the first rule they break, so a load never fails
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.cards import is_all_digits, mask_card_number, parse_card_number
@@ -296,9 +297,9 @@ USER_CHANGE_FIELDS = [
 USER_CHANGE_TEXT = ["address", "city", "state", "zipcode", "yearly_income_person", "total_debt"]
 
 NOT_LOADED = "user not loaded"
-CARD_NOT_LOADED = "card not loaded"
+CARD_NOT_LOADED = "unknown card"
 BAD_REISSUE_NUMBER = "bad number"
-NUMBER_TAKEN = "number held by another card"
+NUMBER_TAKEN = "number taken"
 
 
 def classify_user_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
@@ -336,103 +337,100 @@ def apply_user_changes(users: DataFrame, changes: DataFrame, now: dt.datetime) -
     return joined.select(*out)
 
 
-def classify_card_changes(cards: DataFrame, vault: DataFrame, changes: DataFrame) -> DataFrame:
-    """Distinct update and reissue changes, each with ``outcome`` and ``reason``.
+def settle_claims(claims: DataFrame, cards: DataFrame, vault: DataFrame, salt: str) -> DataFrame:
+    """(change_id, _taken): whether each reissue asks for a number that another card holds at that moment.
 
-    A reissue to an all-digit number is applied unless its mask or number belongs to another
-    card: in the vault before the feed, or through another card's earlier reissue (in
-    (changed_at, change_id) order). A reissue
-    naming the card's current masked number keeps the number; any other text is rejected.
+    ``claims`` has change_id, the card, ``_order``, ``_mask`` and ``_pan``, the salted hash of the new number. An
+    applied reissue frees the number its card had, and a refused one claims nothing, so a decision depends on earlier ones.
+    All claims are taken as granted at first and judged again until no decision changes: each pass settles at
+    least the earliest open ones, and most feeds need two passes. Masks and salted hashes are all that is written.
     """
-    ch = (
-        changes.dropDuplicates(["change_id"])
-        .where(F.col("action").isin("update", "reissue"))
-        .withColumn("_order", F.struct("changed_at", "change_id"))
-    )
-    known = cards.select(*CARD_KEY, F.col("card_number").alias("_current")).withColumn("_known", F.lit(True))
-    ch = ch.join(known, CARD_KEY, "left")
-    digits = F.coalesce(is_all_digits(F.col("card_number")), F.lit(False))
-    ch = ch.withColumn("_new_mask", F.when(digits, mask_card_number(F.col("card_number"))))
-    ch = ch.withColumn("_new_pan", parse_card_number(F.col("card_number")))
-    # The feed is read by several branches below; write it once so each branch reads files.
-    ch = materialize(ch, "card-changes")
+    loaded = cards.select(*CARD_KEY, F.col("card_number").alias("card_number_dpan")).join(vault, "card_number_dpan", "left")
+    loaded = loaded.select(*CARD_KEY, F.col("card_number_dpan").alias("_mask"), _salted("card_number_pan", salt).alias("_pan"))
+    first = loaded.select(*CARD_KEY, F.struct("_mask", "_pan").alias("_first"))
+    claims = materialize(claims.join(first, CARD_KEY).withColumn("_taken", F.lit(False)), "card-claims")
+
+    def values(number: Column, change: int, check: Column) -> list[Column]:
+        return [
+            F.struct(number[c].alias("value"), F.lit(change).alias("change"), check.alias("check")) for c in ("_mask", "_pan")
+        ]
 
-    owners = cards.select(*CARD_KEY, F.col("card_number").alias("card_number_dpan")).join(
-        vault, "card_number_dpan", "inner"
+    no_check = F.lit(None).cast("long")
+    wanted = claims.select(F.explode(F.array("_mask", "_pan")).alias("value")).where("value is not null").distinct()
+    held_at_first = (
+        loaded.select(*CARD_KEY, F.explode(F.array("_mask", "_pan")).alias("value"))
+        .join(wanted, "value", "left_semi")
+        .select(*CARD_KEY, F.lit(None).cast(claims.schema["_order"].dataType).alias("_order"), "value", F.lit(1).alias("change"))
     )
-    reissues = ch.where((F.col("action") == "reissue") & digits & F.col("_known").isNotNull())
-    def holders(value: str, owner_col: str) -> DataFrame:
-        # Who holds a mask or number: loaded cards from the start, reissued cards from their change on.
-        loaded = owners.select(
-            F.col("user_id").alias("_o_user"),
-            F.col("card_index").alias("_o_card"),
-            F.col(owner_col).alias(value),
-            F.lit(None).cast(ch.schema["_order"].dataType).alias("_o_order"),
+    held_at_first = materialize(held_at_first.withColumn("check", no_check), "card-claims")
+    earlier = Window.partitionBy(*CARD_KEY).orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    by_value = Window.partitionBy("value").orderBy("_order").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    by_card = Window.partitionBy("value", *CARD_KEY).orderBy("_order").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    while True:
+        number = F.struct("_mask", "_pan")
+        given_up = F.coalesce(F.last(F.when(~F.col("_taken"), number), ignorenulls=True).over(earlier), F.col("_first"))
+        moves = claims.withColumn("_old", given_up).select(
+            *CARD_KEY,
+            "_order",
+            F.explode(
+                F.when(F.col("_taken"), F.array(*values(number, 0, F.col("change_id")))).otherwise(
+                    F.array(*values(number, 1, F.col("change_id")), *values(F.col("_old"), -1, no_check))
+                )
+            ).alias("_move"),
         )
-        moved = reissues.select(
-            F.col("user_id").alias("_o_user"),
-            F.col("card_index").alias("_o_card"),
-            F.col("_new_mask" if value == "_m" else "_new_pan").alias(value),
-            F.col("_order").alias("_o_order"),
-        )
-        return loaded.unionByName(moved)
-
-    other = (F.col("_o_user") != F.col("user_id")) | (F.col("_o_card") != F.col("card_index"))
-    held = other & (F.col("_o_order").isNull() | (F.col("_o_order") < F.col("_order")))
-    taken_mask = (
-        reissues.withColumn("_m", F.col("_new_mask"))
-        .join(holders("_m", "card_number_dpan"), "_m", "inner")
-        .where(held)
-        .select("change_id")
-        .distinct()
-    )
-    taken_pan = (
-        reissues.withColumn("_p", F.col("_new_pan"))
-        .join(holders("_p", "card_number_pan"), "_p", "inner")
-        .where(held)
-        .select("change_id")
-        .distinct()
-    )
-    taken = taken_mask.unionByName(taken_pan).distinct().withColumn("_taken", F.lit(True))
-    ch = ch.join(taken, "change_id", "left")
+        events = moves.select(*CARD_KEY, "_order", "_move.*").where("value is not null").unionByName(held_at_first)
+        others = F.sum("change").over(by_value) - F.sum("change").over(by_card)
+        refused = events.withColumn("_others", others).where("check is not null and _others > 0")
+        refused = refused.select(F.col("check").alias("change_id"), F.lit(True).alias("_now_taken")).distinct()
+        judged = claims.withColumnRenamed("_taken", "_before").join(refused, "change_id", "left")
+        judged = judged.withColumn("_taken", F.coalesce("_now_taken", F.lit(False))).drop("_now_taken")
+        judged = materialize(judged, "card-claims")
+        claims = judged.drop("_before")
+        if judged.where("_taken != _before").isEmpty():
+            return claims.select("change_id", "_taken")
+
+
+def _salted(number: str, salt: str) -> Column:
+    return F.sha2(F.concat(F.lit(salt), F.col(number).cast("string")), 256)
 
+
+def classify_card_changes(cards: DataFrame, vault: DataFrame, changes: DataFrame) -> DataFrame:
+    """Distinct update and reissue changes, each with ``outcome`` (applied or rejected) and ``reason``.
+
+    Changes take effect in (changed_at, change_id) order over all cards. A reissue to an all-digit number is
+    applied unless another card holds its mask or number at that moment. A reissue naming the card's current masked
+    number keeps the number; any other text is rejected. If rows that share a change_id differ, the smallest counts.
+    """
+    rest = [c for c in changes.columns if c != "change_id"]
+    known = cards.select(*CARD_KEY, F.col("card_number").alias("_current"), F.lit(True).alias("_known"))
+    digits = F.coalesce(is_all_digits(F.col("card_number")), F.lit(False))
     is_reissue = F.col("action") == "reissue"
-    unknown = F.col("_known").isNull()
-    taken_number = is_reissue & digits & F.col("_taken").isNotNull()
-    no_number = is_reissue & F.col("card_number").isNull()
-    pending = is_reissue & ~digits & F.col("card_number").isNotNull()
-    outcome = (
-        F.when(unknown | taken_number | no_number, F.lit("rejected")).when(pending, F.lit("pending")).otherwise(F.lit("applied"))
-    )
-    reason = (
-        F.when(unknown, F.lit(CARD_NOT_LOADED))
-        .when(taken_number, F.lit(NUMBER_TAKEN))
-        .when(no_number, F.lit(BAD_REISSUE_NUMBER))
+    ch = (
+        changes.groupBy("change_id")
+        .agg(F.min(F.struct(*rest)).alias("_row"))
+        .select("change_id", "_row.*")
+        .where(F.col("action").isin("update", "reissue"))
+        .withColumn("_order", F.struct("changed_at", "change_id"))
+        .withColumn("_new_mask", F.when(digits, mask_card_number(F.col("card_number"))))
+        .withColumn("_new_pan", parse_card_number(F.col("card_number")))
+        .join(known, CARD_KEY, "left")
     )
-    ch = materialize(ch.withColumn("outcome", outcome).withColumn("reason", reason), "card-changes")
-
-    # A non-digit reissue keeps the number when it names the card's mask at that moment:
-    # the mask of its latest earlier applied digit reissue, else the loaded mask.
-    prior_masks = ch.where((F.col("outcome") == "applied") & is_reissue & digits).select(
-        *CARD_KEY, F.col("_order").alias("_p_order"), F.col("_new_mask").alias("_p_mask")
+    # The salt lives only as long as this call, so the written hashes cannot be tried out against card numbers.
+    salt = secrets.token_hex(16)
+    claims = ch.where(is_reissue & digits & F.col("_known")).select(
+        "change_id", *CARD_KEY, "_order", F.col("_new_mask").alias("_mask"), _salted("_new_pan", salt).alias("_pan")
     )
-    pending = ch.where(F.col("outcome") == "pending")
-    at_time = (
-        pending.join(prior_masks, CARD_KEY, "left")
-        .where(F.col("_p_order").isNull() | (F.col("_p_order") < F.col("_order")))
-        .groupBy("change_id")
-        .agg(F.max_by("_p_mask", "_p_order").alias("_mask_then"))
+    ch = ch.join(settle_claims(claims, cards, vault, salt), "change_id", "left")
+    earlier = Window.partitionBy(*CARD_KEY).orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    mask_then = F.coalesce(F.last(F.when(~F.col("_taken"), F.col("_new_mask")), ignorenulls=True).over(earlier), "_current")
+    ch = ch.withColumn("_mask_then", mask_then)
+    reason = (
+        F.when(F.col("_known").isNull(), F.lit(CARD_NOT_LOADED))
+        .when(is_reissue & ~digits & ~F.col("card_number").eqNullSafe(F.col("_mask_then")), F.lit(BAD_REISSUE_NUMBER))
+        .when(F.col("_taken"), F.lit(NUMBER_TAKEN))
     )
-    ch = ch.join(at_time, "change_id", "left")
-    current = F.coalesce(F.col("_mask_then"), F.col("_current"))
-    keep = F.col("outcome") == "pending"
-    return ch.withColumn(
-        "reason", F.when(keep & (F.col("card_number") != current), F.lit(BAD_REISSUE_NUMBER)).otherwise(F.col("reason"))
-    ).withColumn(
-        "outcome",
-        F.when(keep, F.when(F.col("card_number") == current, F.lit("applied")).otherwise(F.lit("rejected"))).otherwise(
-            F.col("outcome")
-        ),
+    return ch.withColumn("reason", reason).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("rejected"))
     )
 
 
