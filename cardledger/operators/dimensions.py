@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.cards import is_all_digits, mask_card_number, parse_card_number
 from cardledger.functions.dates import parse_month, parse_month_year, parse_year
 from cardledger.functions.values import missing_to_nan_text, missing_to_null, parse_int_lenient
-from cardledger.schemas import CARD_KEY, CARD_TEXT_LIMITS, CARDS, USER_TEXT_LIMITS, USERS
+from cardledger.schemas import CARD_KEY, CARD_TEXT_LIMITS, CARDS, KEY, USER_TEXT_LIMITS, USERS
 from cardledger.session import materialize
 from cardledger.sources.csv_files import number_in_order
 
@@ -337,6 +337,35 @@ def apply_user_changes(users: DataFrame, changes: DataFrame, now: dt.datetime) -
     return joined.select(*out)
 
 
+def user_profiles(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each user's changeable columns over time, valid from ``valid_from`` until before ``valid_to`` (null: open).
+
+    Follows ``apply_user_changes``: a column keeps the last value supplied. Changes without a time are left out.
+    """
+    applied = classify_user_changes(users, changes).where((F.col("outcome") == "applied") & F.col("changed_at").isNotNull())
+    applied = applied.withColumn("zipcode", parse_int_lenient(F.col("zipcode"), "int"))
+    loaded = users.select("user_id", *USER_CHANGE_FIELDS)
+    steps = loaded.unionByName(applied.select("user_id", *USER_CHANGE_FIELDS, "changed_at", "change_id"), allowMissingColumns=True)
+    in_order = Window.partitionBy("user_id").orderBy("changed_at", "change_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return steps.select(
+        "user_id",
+        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in USER_CHANGE_FIELDS],
+        F.col("changed_at").alias("valid_from"),
+        F.lead("changed_at").over(in_order).alias("valid_to"),
+    ).where("valid_from is null or valid_to is null or valid_from < valid_to")
+
+
+def profile_at_time(facts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each fact's KEY and amount with its user's profile at that moment (nulls for a user not loaded)."""
+    f, p = facts.select(*KEY, "amount").alias("f"), profiles.alias("p")
+    valid = (F.col("p.valid_from").isNull() | (F.col("p.valid_from") <= F.col("f.transaction_time"))) & (
+        F.col("p.valid_to").isNull() | (F.col("f.transaction_time") < F.col("p.valid_to"))
+    )
+    fields = [c for c in USER_CHANGE_FIELDS if c != "address"]
+    return f.join(p, (F.col("f.user_id") == F.col("p.user_id")) & valid, "left").select("f.*", *[f"p.{c}" for c in fields])
+
+
 def settle_claims(claims: DataFrame, cards: DataFrame, vault: DataFrame, salt: str) -> DataFrame:
     """(change_id, _taken): whether each reissue asks for a number that another card holds at that moment.
 

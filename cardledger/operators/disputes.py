@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.operators import fraud
-from cardledger.schemas import KEY
+from cardledger.schemas import CARD_KEY, KEY
 
 OUTCOMES = ["fraud", "legit"]
 
@@ -50,3 +50,25 @@ def rule_hit_rate(
         F.count(F.when(F.col("_matched") & F.col("in_city_change"), F.lit(1))).alias("hit_city"),
         F.count(F.when(F.col("_matched") & F.col("is_expired"), F.lit(1))).alias("hit_expired"),
     )
+
+
+def common_purchase_points(facts: DataFrame, disputes: DataFrame) -> DataFrame:
+    """Merchants that cards used before their first confirmed fraud: (merchant_name, cards, victims, share).
+
+    Card data may have been stolen there. A card counts as a victim if it used the merchant before the earliest of
+    its facts that a dispute with outcome fraud names. Uses are reduced to one row per merchant and card first.
+    """
+    confirmed = disputes.where(F.col("outcome") == "fraud").select(*KEY).distinct()
+    first_fraud = facts.join(confirmed, KEY, "left_semi").groupBy(*CARD_KEY).agg(F.min("transaction_time").alias("_fraud"))
+    first_use = (
+        facts.where(F.col("merchant_name").isNotNull())
+        .groupBy("merchant_name", *CARD_KEY)
+        .agg(F.min("transaction_time").alias("_use"))
+    )
+    return (
+        first_use.join(first_fraud, CARD_KEY, "left")
+        .groupBy("merchant_name")
+        .agg(F.count(F.lit(1)).alias("cards"), F.count(F.when(F.col("_use") < F.col("_fraud"), F.lit(1))).alias("victims"))
+        .where(F.col("victims") > 0)
+        .withColumn("share", F.col("victims") / F.col("cards"))
+    )

@@ -231,6 +231,37 @@ def expired_uses(t: DataFrame, card_register: DataFrame) -> DataFrame:
     )
 
 
+def expiry_month_review(t: DataFrame, card_register: DataFrame) -> DataFrame:
+    """Per client with expired-card findings: how many of the uses came after the printed month had ended.
+
+    The expired-card rule lets a card expire as its printed month begins; usually it is valid until that month ends.
+    A null ``overdue_dt`` marks a client whose finding rests on the printed month alone.
+    """
+    first_expiry = card_expiries(card_register).groupBy(*CARD_KEY).agg(F.min("expires").alias("_exp"))
+    month_over = F.add_months("_exp", 1).cast("timestamp_ntz")
+    overdue = F.when(F.col("transaction_time") >= month_over, F.col("transaction_time"))
+    return (
+        t.join(first_expiry, CARD_KEY)
+        .where(F.col("transaction_time") > F.col("_exp").cast("timestamp_ntz"))
+        .groupBy(F.col("user_id").alias("client_id"))
+        .agg(
+            F.max("transaction_time").alias("fraud_dt"),
+            F.count(F.lit(1)).alias("uses"),
+            F.max(overdue).alias("overdue_dt"),
+            F.count(overdue).alias("overdue_uses"),
+        )
+    )
+
+
+def restatements(issued: DataFrame, final: DataFrame) -> DataFrame:
+    """Findings in only one of two versions of the same reports: withdrawn from ``issued`` or added in ``final``."""
+    finding = ["period", "fraud_dt", "client_id", "fraud_type"]
+    sides = issued.select(*finding, F.lit(1).alias("_issued")).unionByName(final.select(*finding, F.lit(0).alias("_issued")))
+    seen = sides.groupBy(*finding).agg(F.min("_issued").alias("_least"), F.max("_issued").alias("_most"))
+    change = F.when(F.col("_least") == 1, F.lit("withdrawn")).otherwise(F.lit("added"))
+    return seen.where("_least = _most").select(*finding, change.alias("change"))
+
+
 def fraud_findings(t: DataFrame, card_register: DataFrame, now: dt.datetime, by: Sequence[str] = ()) -> DataFrame:
     """Both rules over T, labelled, stamped with the report time and de-duplicated."""
     report_dt = F.lit(now).cast("timestamp_ntz")

@@ -122,8 +122,9 @@ def batch_marks(
     seed: dt.datetime = SEED_MARK,
     clock_base: dt.datetime = CLOCK_BASE,
     clock_step: dt.timedelta = CLOCK_STEP,
+    moves_back: bool = True,
 ) -> BatchMarks:
-    """The mark before and after each batch, in batch order.
+    """The mark before and after each batch, in batch order; without ``moves_back`` it never falls.
 
     Only one row per batch reaches the Spark driver (the partial aggregate runs on the
     executors).
@@ -137,6 +138,8 @@ def batch_marks(
     for r in collected:
         before = mark
         after = r["latest"] if r["latest"] is not None else before
+        if not moves_back:
+            after = max(before, after)
         rows.append((int(r["batch_no"]), clock_base + clock_step * int(r["batch_no"]), before, after))
         mark = after
     return BatchMarks(rows)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators import dimensions, export_repair, fraud, history, incremental, requests
 from cardledger.sources.csv_files import read_repaired_csv, write_repaired_csv, write_report_csv, write_report_csvs
-from cardledger.schemas import FACT_REQUIRED, KEY, PAYLOAD, SEED_MARK
+from cardledger.schemas import FACT_REQUIRED, HISTORY_UPDATE, KEY, PAYLOAD, SEED_MARK
 from cardledger.sources.warehouse import MONTH, Warehouse, with_month
 
 STEPS = ["changes", "quarantine", "history", "publish", "mark", "staging"]
@@ -45,6 +45,7 @@ def run_increment(
     until: str | None = None,
     seed: dt.datetime = SEED_MARK,
     on_missing_required: str = "record",
+    mark_moves_back: bool = True,
 ) -> dict[str, int]:
     """Load the batch waiting in staging as run ``run_id`` at clock ``now``.
 
@@ -52,6 +53,8 @@ def run_increment(
     to pause a run); calling again resumes. New fact versions lacking a required column are
     published and also recorded in ``missing_required/run_id=N``; with ``on_missing_required="refuse"`` they
     make the run refuse to publish. A KEY conflict always refuses.
+    The mark after the run is the batch's latest time, even if that is earlier than before; with
+    ``mark_moves_back=False`` it never falls, so rows sent again later cannot count as new.
     Returns the run's action counts.
     """
     spark = wh.spark
@@ -111,6 +114,8 @@ def run_increment(
     if step("mark"):
         mark_before = summary["mark_before"]
         mark_after = summary["latest"] if summary["latest"] is not None else mark_before
+        if not mark_moves_back:
+            mark_after = max(mark_before, mark_after)
         row = [(mark_before, mark_after, now, summary["batch_no"])]
         spark.createDataFrame(row, MARK_ROW).write.mode("overwrite").parquet(wh.path(f"meta_increment/run_id={run_id}"))
         if finish("mark"):
@@ -194,6 +199,7 @@ def publish_backfill(
     clock_base: dt.datetime = incremental.CLOCK_BASE,
     clock_step: dt.timedelta = incremental.CLOCK_STEP,
     seed: dt.datetime = SEED_MARK,
+    mark_moves_back: bool = True,
 ) -> None:
     """Load every staged batch into an empty warehouse in one pass and publish the result.
 
@@ -202,7 +208,7 @@ def publish_backfill(
     staging is left empty, as after the last run of a batch-by-batch load.
     """
     spark = wh.spark
-    marks = incremental.batch_marks(staged, seed, clock_base, clock_step)
+    marks = incremental.batch_marks(staged, seed, clock_base, clock_step, mark_moves_back)
     ledger_path = wh.path("changes/backfill")
     keep = [*staged.columns, "_status", "_class", "_now", "_prev", "_prev_start", "ins_time", "upd_time", "_is_last"]
     incremental.replay_batches(staged, card_register, marks).select(*keep).write.mode("overwrite").parquet(ledger_path)
@@ -406,7 +412,9 @@ def build_warehouse(
 # ---------------------------------------------------------------------------
 
 
-def delete_requested(wh: Warehouse, requests: DataFrame, run_id: int, now: dt.datetime) -> None:
+def delete_requested(
+    wh: Warehouse, requests: DataFrame, run_id: int, now: dt.datetime, operation: str = HISTORY_UPDATE
+) -> None:
     """Remove requested transactions from the stored facts, archiving each removed fact.
 
     Requests are KEYs; those matching no fact do nothing. The removed facts are written once
@@ -425,7 +433,7 @@ def delete_requested(wh: Warehouse, requests: DataFrame, run_id: int, now: dt.da
         wh.record(run_id, "changes")
     removed = spark.read.parquet(removed_path)
     if "history" not in done:
-        _, archived = history.delete_transactions(removed.drop(MONTH), removed.select(*KEY), now)
+        _, archived = history.delete_transactions(removed.drop(MONTH), removed.select(*KEY), now, operation)
         wh.write_partition("transaction_hist", "run_id", run_id, archived)
         wh.record(run_id, "history")
     if "publish" not in done:

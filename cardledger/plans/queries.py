@@ -27,12 +27,12 @@ from cardledger.operators import (
 from cardledger.operators import disputes as disputes_mod
 from cardledger.plans import jobs
 from cardledger.plans.jobs import publish_backfill, published_facts, run_increment
-from cardledger.schemas import CARD_TEXT_LIMITS, EXPORT_FIELDS, FACT_REQUIRED, TXN_TEXT_LIMITS, USER_TEXT_LIMITS
+from cardledger.schemas import CARD_TEXT_LIMITS, EXPORT_FIELDS, FACT_REQUIRED, HISTORY_DELETE, KEY, TXN_TEXT_LIMITS, USER_TEXT_LIMITS
 from cardledger.sources.csv_files import read_report_csv, write_report_csv
 from cardledger.session import fresh_folder, materialize
 from cardledger.streaming import alerts
 from cardledger.sources.tables import read_feed
-from cardledger.sources.warehouse import Warehouse
+from cardledger.sources.warehouse import Warehouse, table_rows
 
 # Report clock and the yearly period.
 REPORT_NOW = dt.datetime(2019, 2, 1, 0, 0, 0)
@@ -243,6 +243,37 @@ def rule_hit_rate_on_disputes(spark: SparkSession, tables_dir: str) -> DataFrame
     return disputes_mod.rule_hit_rate(facts, wh.card_register, disputes, YEAR_START, YEAR_END)
 
 
+def common_purchase_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants where cards were used before their first confirmed fraud, with the share of such cards."""
+    facts = materialize(loaded_facts(spark, tables_dir).select(*KEY, "merchant_name"), "facts")
+    return disputes_mod.common_purchase_points(facts, read_feed(spark, tables_dir, "disputes"))
+
+
+def expiry_month_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly expired-card findings, reviewed for cards that are valid through their printed month."""
+    wh = LoadedWarehouse(spark, tables_dir)
+    return fraud.expiry_month_review(fraud.report_set(wh.facts(), YEAR_START, YEAR_END), wh.card_register)
+
+
+def fraud_report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late and corrected transactions changed each monthly report of 2018 after it was first issued.
+
+    The report of month m is issued once batch m is loaded, so it sees the versions valid at that run's clock.
+    """
+    wh = LoadedWarehouse(spark, tables_dir, shared=True)
+    periods = month_periods(spark, 2018)
+    clock = F.lit(incremental.CLOCK_BASE).cast("timestamp_ntz") + F.make_dt_interval(days=F.month("transaction_time"))
+    versions = history.transaction_versions(wh.facts(), wh.history())
+    then = versions.where((F.col("valid_from") <= clock) & (F.col("valid_to").isNull() | (clock < F.col("valid_to"))))
+    issued, final = (
+        fraud.fraud_findings(
+            materialize(fraud.report_sets(facts, periods, ["period"]), "report-sets"), wh.card_register, REPORT_NOW, ["period"]
+        )
+        for facts in (then, wh.facts())
+    )
+    return fraud.restatements(issued, final)
+
+
 # ---------------------------------------------------------------------------
 # Jobs that write warehouse storage
 # ---------------------------------------------------------------------------
@@ -431,6 +462,19 @@ def apply_card_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.cards()
 
 
+def card_change_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card updates and reissues that were refused, with the reason and without any card number."""
+    wh = _dimension_warehouse(spark, tables_dir)
+    jobs.apply_card_change_feed(wh, read_feed(spark, tables_dir, "card_changes"), "card-changes", DIMENSION_NOW)
+    return spark.read.parquet(wh.path("rejects/card_changes"))
+
+
+def profile_at_transaction_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current transaction with its cardholder's profile as it stood at that moment."""
+    profiles = dimensions.user_profiles(_users(spark, tables_dir), read_feed(spark, tables_dir, "cardholder_changes"))
+    return dimensions.profile_at_time(loaded_facts(spark, tables_dir), profiles)
+
+
 def close_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested card closes: closed, blocked by stored transactions, or unknown."""
     wh = _dimension_warehouse(spark, tables_dir)
@@ -539,7 +583,24 @@ def stream_hourly_card_activity(spark: SparkSession, tables_dir: str) -> DataFra
 
 def full_warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build users, cards, vault and facts from the exports and export the 2018 fraud report."""
+    return _build(_fresh_warehouse(spark, "warehouse"), tables_dir)
+
+
+def rebuild_after_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of every warehouse table after a build, after a reset and after a second build at the same place."""
     wh = _fresh_warehouse(spark, "warehouse")
+    _build(wh, tables_dir)
+    built = table_rows(wh)
+    wh.initialize()
+    emptied = table_rows(wh)
+    _build(wh, tables_dir)
+    rebuilt = table_rows(wh)
+    rows = [(name, built[name], emptied[name], rebuilt[name]) for name in built]
+    return spark.createDataFrame(rows, "table_name string, rows_built long, rows_reset long, rows_rebuilt long")
+
+
+def _build(wh: Warehouse, tables_dir: str) -> DataFrame:
+    spark = wh.spark
     return jobs.build_warehouse(
         wh,
         read_feed(spark, tables_dir, "cardholders"),
@@ -589,6 +650,29 @@ def apply_transaction_deletions(spark: SparkSession, tables_dir: str) -> DataFra
     return published_facts(wh)
 
 
+def history_with_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole history after the requested deletions; removed transactions carry a label of their own."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    publish_backfill(wh, read_feed(spark, tables_dir, "staged_txns"), read_feed(spark, tables_dir, "card_register"))
+    deletions = read_feed(spark, tables_dir, "txn_deletions")
+    jobs.delete_requested(wh, deletions, DELETION_RUN, DELETION_NOW, HISTORY_DELETE)
+    return wh.history().drop("run_id")
+
+
+# The batch that its source sends again, and the number it then carries.
+RESENT_BATCH, RESENT_AS = 12, 14
+
+
+def reload_resent_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts after all batches and a whole month sent again, under a mark that never moves back."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    staged = read_feed(spark, tables_dir, "staged_txns").where(F.col("batch_no") < RESENT_AS)
+    batch = F.when(F.col("batch_no") == RESENT_BATCH, F.array("batch_no", F.lit(RESENT_AS))).otherwise(F.array("batch_no"))
+    sent = staged.withColumn("batch_no", F.explode(batch))
+    publish_backfill(wh, sent, read_feed(spark, tables_dir, "card_register"), mark_moves_back=False)
+    return published_facts(wh)
+
+
 def version_interval_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction versions whose validity intervals do not meet end to start (none after a correct load)."""
     wh = LoadedWarehouse(spark, tables_dir, shared=True)

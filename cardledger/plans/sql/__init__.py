@@ -63,6 +63,10 @@ DEPENDS = {
     "first_batch_facts": [],
     "fraud_report_file": [*_LOAD, *_FINDINGS, "fraud_report"],
     "apply_transaction_deletions": _LOAD,
+    "common_purchase_points": _LOAD,
+    "expiry_month_review": [*_LOAD, "card_expiry_dates"],
+    "history_with_deletions": [*_LOAD, "load_history"],
+    "profile_at_transaction_time": [*_LOAD, "cardholder_lines", "load_cardholders"],
     "repair_transaction_export": [],
     "export_parsed": ["repair_transaction_export"],
     "stage_transaction_export": ["repair_transaction_export", "export_parsed"],

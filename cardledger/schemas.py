@@ -44,6 +44,7 @@ ONLINE_CITY = "ONLINE"
 
 # History operation label; deletions are archived with the same label as updates.
 HISTORY_UPDATE = "upd"
+HISTORY_DELETE = "del"
 
 # Columns a stored fact must carry.
 FACT_REQUIRED = [

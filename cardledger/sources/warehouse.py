@@ -9,6 +9,7 @@ Layout (every table is read with its explicit schema, so an empty table reads ba
 * ``meta_increment/run_id=N`` - the mark before and after run N, its batch and its clock.
 * ``stg_transaction`` - the landed batch waiting for the next run; emptied by each run.
 * ``changes/run_id=N`` - run N's change set, kept so a retried run reuses it.
+* ``reset=N`` - all of these again, after the warehouse was emptied for the Nth time.
 * ``journal/run_id=N/<step>`` - an empty marker per completed step of a run, so a retry
   resumes after the last one (markers are single file creations, not Spark jobs).
 
@@ -29,6 +30,7 @@ from cardledger import schemas
 from cardledger.functions.dates import month_bucket
 
 MONTH = "txn_month"
+RESET = "reset="
 
 MARKS = T.StructType(
     [
@@ -55,7 +57,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.home = root.rstrip("/")
+        resets = [int(n[len(RESET):]) for n in self._names(self.home) if n.startswith(RESET)]
+        self.root = f"{self.home}/{RESET}{max(resets)}" if resets else self.home
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -109,10 +113,11 @@ class Warehouse:
 
     def steps_done(self, run_id: int | str) -> set[str]:
         """Steps of run ``run_id`` (or a named job) already completed, from the journal's markers."""
-        fs, folder = self._fs(self.path(f"journal/run_id={run_id}"))
-        if not fs.exists(folder):
-            return set()
-        return {st.getPath().getName() for st in fs.listStatus(folder)}
+        return self._names(self.path(f"journal/run_id={run_id}"))
+
+    def _names(self, path: str) -> set[str]:
+        fs, folder = self._fs(path)
+        return {st.getPath().getName() for st in fs.listStatus(folder)} if fs.exists(folder) else set()
 
     def current_mark(self, before_run: int, seed: dt.datetime = schemas.SEED_MARK) -> tuple:
         """``(mark, highest mark ever)`` left by the runs before ``before_run``.
@@ -128,7 +133,15 @@ class Warehouse:
     # -- writing ---------------------------------------------------------------------------
 
     def initialize(self) -> None:
-        """Create every warehouse table empty, with its schema."""
+        """Create every warehouse table empty, with its schema.
+
+        A used warehouse starts anew in a folder of its own, ``reset=N``, with no facts, marks or journal. Its
+        earlier tables, the vault among them, stay on disk until someone deletes them. Other
+        ``Warehouse`` objects see the reset once they are made again.
+        """
+        names = self._names(self.home)
+        if names:
+            self.root = f"{self.home}/{RESET}{1 + max([int(n[len(RESET):]) for n in names if n.startswith(RESET)], default=0)}"
         empty = [
             ("users", schemas.USERS),
             ("cards", schemas.CARDS),
@@ -208,6 +221,21 @@ class Warehouse:
         self.spark.createDataFrame([], schemas.STAGED).write.mode("overwrite").parquet(self.path("stg_transaction"))
 
 
+def table_rows(wh: Warehouse) -> dict[str, int]:
+    """The number of rows in each warehouse table; the mark counts as one row once a load has run."""
+    tables = {
+        "users": wh.users(),
+        "cards": wh.cards(),
+        "pan": wh.vault(),
+        "stg_transaction": wh.staging(),
+        "transactions_bad": wh.quarantine(),
+        "transactions": wh.facts(),
+        "transaction_hist": wh.history(),
+        "meta_increment": wh.marks().limit(1),
+    }
+    return {name: df.count() for name, df in tables.items()}
+
+
 def with_month(df: DataFrame) -> DataFrame:
     """Add the ``txn_month`` storage column of each fact."""
     return df.withColumn(MONTH, month_bucket(F.col("transaction_time")))
