@@ -20,7 +20,7 @@ BASE = incremental.CLOCK_BASE
 DAY = incremental.CLOCK_STEP
 
 
-def load_by_hand(staged_rows, cards):
+def load_by_hand(staged_rows, cards, mark_moves_back=True):
     """The load rules applied row by row in plain Python."""
     facts, history, quarantine, marks = {}, [], [], []
     mark = SEED_MARK
@@ -47,6 +47,8 @@ def load_by_hand(staged_rows, cards):
         times = [r["transaction_time"] for r in rows if r["transaction_time"] is not None]
         before = mark
         mark = max(times) if times else mark
+        if not mark_moves_back:
+            mark = max(before, mark)
         marks.append((b, before, mark))
     fact_rows = [(*k, *p, ins, upd) for k, (p, ins, upd) in facts.items()]
     return fact_rows, history, quarantine, marks
