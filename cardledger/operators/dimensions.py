@@ -13,7 +13,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardledger.functions.cards import is_all_digits, mask_card_number, parse_card_number
+from cardledger.functions.cards import is_all_digits, mask_by_position, mask_card_number, parse_card_number
 from cardledger.functions.dates import parse_month, parse_month_year, parse_year
 from cardledger.functions.values import missing_to_nan_text, missing_to_null, parse_int_lenient
 from cardledger.schemas import CARD_KEY, CARD_TEXT_LIMITS, CARDS, KEY, USER_TEXT_LIMITS, USERS
@@ -526,6 +526,40 @@ def close_cards(cards: DataFrame, vault: DataFrame, outcomes: DataFrame) -> tupl
     return cards.join(closed, CARD_KEY, "left_anti"), vault.join(gone, "card_number_dpan", "left_anti")
 
 
+def positional_masks(cards: DataFrame, vault: DataFrame, card_register: DataFrame) -> DataFrame:
+    """Each card's mask by position beside its present one: (user_id, card_index, old_mask, new_mask, outcome).
+
+    Numbers are taken as written in the register, or from the vault for a card reissued since. Cards whose new masks
+    would be equal keep their old ones (``collision``); other cards are ``changed`` or the ``same``.
+    """
+    written = (
+        card_register.where(is_all_digits(F.col("card_number")))
+        .select(*CARD_KEY, "card_number", mask_card_number(F.col("card_number")).alias("old_mask"))
+        .distinct()
+    )
+    stored = cards.select(*CARD_KEY, F.col("card_number").alias("old_mask"))
+    stored = stored.join(vault.withColumnRenamed("card_number_dpan", "old_mask"), "old_mask")
+    numbers = stored.join(
+        written.withColumn("card_number_pan", parse_card_number(F.col("card_number"))),
+        [*CARD_KEY, "old_mask", "card_number_pan"],
+        "left",
+    )
+    number = F.coalesce(F.col("card_number"), F.col("card_number_pan").cast("string"))
+    masks = numbers.select(*CARD_KEY, "old_mask", mask_by_position(number).alias("_mask"))
+    shared = F.count(F.lit(1)).over(Window.partitionBy("_mask")) > 1
+    outcome = F.when(shared, F.lit("collision")).when(F.col("_mask") == F.col("old_mask"), F.lit("same")).otherwise(F.lit("changed"))
+    return masks.withColumn("outcome", outcome).select(
+        *CARD_KEY, "old_mask", F.when(F.col("outcome") == "changed", F.col("_mask")).otherwise(F.col("old_mask")).alias("new_mask"), "outcome"
+    )
+
+
+def replace_masks(table: DataFrame, column: str, masks: DataFrame) -> DataFrame:
+    """``table`` with each old mask in ``column`` replaced by the new one."""
+    new = masks.select(F.col("old_mask").alias(column), "new_mask")
+    replaced = table.join(new, column, "left").withColumn(column, F.coalesce("new_mask", column))
+    return replaced.select(table.columns)
+
+
 def unmask_cards(cards: DataFrame, vault: DataFrame, clients: DataFrame) -> DataFrame:
     """Real numbers of every loaded card of the given clients (for authorised investigators only)."""
     chosen = cards.join(clients.select(F.col("client_id").alias("user_id")).distinct(), "user_id", "left_semi")

@@ -350,6 +350,22 @@ def apply_card_change_feed(wh: Warehouse, changes: DataFrame, run_id: int | str,
     wh.replace_tables(run_id, ["cards", "restricted/pan"], changed)
 
 
+def mask_cards_by_position(wh: Warehouse, card_register: DataFrame, run_id: int | str) -> DataFrame:
+    """Replace stored masks by positional ones in the cards and the vault together; returns each card's outcome."""
+    masks_dir = wh.path(f"card_masks/run_id={run_id}")
+
+    def remasked() -> list[DataFrame]:
+        dimensions.positional_masks(wh.cards(), wh.vault(), card_register).write.mode("overwrite").parquet(masks_dir)
+        masks = wh.spark.read.parquet(masks_dir)
+        return [
+            dimensions.replace_masks(wh.cards(), "card_number", masks),
+            dimensions.replace_masks(wh.vault(), "card_number_dpan", masks),
+        ]
+
+    wh.replace_tables(run_id, ["cards", "restricted/pan"], remasked)
+    return wh.spark.read.parquet(masks_dir)
+
+
 def close_requested_cards(wh: Warehouse, facts: DataFrame, changes: DataFrame, run_id: int | str) -> DataFrame:
     """Decide each requested close, delete closed cards and their vault pairs, return the outcomes."""
     outcomes_dir = wh.path(f"card_closes/run_id={run_id}")

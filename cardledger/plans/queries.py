@@ -475,6 +475,12 @@ def profile_at_transaction_time(spark: SparkSession, tables_dir: str) -> DataFra
     return dimensions.profile_at_time(loaded_facts(spark, tables_dir), profiles)
 
 
+def remask_cards_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored card masks replaced by masks that hide exactly the middle digits, with each card's outcome."""
+    wh = _dimension_warehouse(spark, tables_dir)
+    return jobs.mask_cards_by_position(wh, read_feed(spark, tables_dir, "card_register"), "card-masks")
+
+
 def close_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested card closes: closed, blocked by stored transactions, or unknown."""
     wh = _dimension_warehouse(spark, tables_dir)

@@ -107,21 +107,14 @@ def _save(state: GroupState, rows: pd.DataFrame, version: int) -> None:
 def latest_partners(sec: np.ndarray, city: np.ndarray) -> np.ndarray:
     """For each row (sorted by time, distinct times): the latest time within the next 24 hours,
     itself included, in another city, or -1 when there is none."""
-    n = len(sec)
-    out = np.full(n, -1, dtype=np.int64)
-    if n == 0:
-        return out
-    prev_other = np.full(n, -1, dtype=np.int64)
-    for k in range(1, n):
-        prev_other[k] = sec[k - 1] if city[k - 1] != city[k] else prev_other[k - 1]
+    if len(sec) == 0:
+        return np.full(0, -1, dtype=np.int64)
+    # The latest earlier time in another city changes only where the city does, and times grow.
+    before_change = np.full(len(sec), -1, dtype=np.int64)
+    before_change[1:] = np.where(city[1:] != city[:-1], sec[:-1], -1)
+    prev_other = np.maximum.accumulate(before_change)
     last = np.searchsorted(sec, sec + DAY_SECONDS, side="right") - 1
-    for i in range(n):
-        j = last[i]
-        if city[j] != city[i]:
-            out[i] = sec[j]
-        elif prev_other[j] >= sec[i]:
-            out[i] = prev_other[j]
-    return out
+    return np.where(city[last] != city, sec[last], np.where(prev_other[last] >= sec, prev_other[last], -1))
 
 
 BUCKET_DAYS = 7

@@ -7,6 +7,9 @@ import datetime as dt
 import random
 
 from cardledger.operators import dimensions
+from cardledger.plans import jobs
+from cardledger.session import fresh_folder
+from cardledger.sources.warehouse import Warehouse
 
 NOW = dt.datetime(2019, 2, 1)
 CARD = (0, 0, "Visa", "Debit", "4000001234567899", "01/2030", 123, "YES", 1, "$100", "01/2010", "2015")
@@ -108,3 +111,36 @@ def test_card_changes_write_no_real_number_to_the_work_folder(spark, monkeypatch
     dimensions.apply_card_changes(cards, vault, spark.createDataFrame(changes, CHANGES), NOW)[0].collect()
     text = "".join(str(r) for df in written for r in df.collect())
     assert written and not any(n in text for n in ("5000009876541234", "4000001234567899", "5000 0098 7654 1235"))
+
+
+def test_masks_by_position_replace_those_by_value(spark):
+    written = {
+        0: "4111111111111111",
+        1: "4000001234567899",
+        2: "4000007654327899",
+        3: "0123456789012345",
+        4: "50000012345",
+        5: "123456781",
+    }
+    positional = {0: "411111XXXXXX1111", 3: "012345XXXXXX2345", 4: "500000XXXXX", 5: "123456XXX"}
+    register = spark.createDataFrame([(0, i, *CARD[2:4], n, *CARD[5:]) for i, n in written.items()], REGISTER)
+    wh = Warehouse(spark, fresh_folder(spark, "wh-test"))
+    jobs.load_card_dimension(wh, register, spark.createDataFrame([(0,)], "user_id long"), NOW)
+    before = {r["card_index"]: r["card_number"] for r in wh.cards().collect()}
+    outcomes = {r["card_index"]: r for r in jobs.mask_cards_by_position(wh, register, "masks").collect()}
+    after = {r["card_index"]: r["card_number"] for r in wh.cards().collect()}
+    pairs = {r["card_number_dpan"]: int(r["card_number_pan"]) for r in wh.vault().collect()}
+    assert set(before) == set(outcomes) == set(after) and set(before) >= {0, 3, 4, 5}
+    for card, mask in after.items():
+        assert mask == outcomes[card]["new_mask"] == positional.get(card, before[card])
+        assert outcomes[card]["old_mask"] == before[card] and pairs[mask] == int(written[card])
+        assert outcomes[card]["outcome"] == ("same" if mask == before[card] else "changed")
+
+
+def test_equal_positional_masks_keep_the_old_ones(spark):
+    register = spark.createDataFrame(
+        [(0, i, *CARD[2:4], n, *CARD[5:]) for i, n in enumerate(["4111111111111111", "4111112222221111"])], REGISTER
+    )
+    cards, vault, _ = dimensions.load_cards(register, spark.createDataFrame([(0,)], "user_id long"), NOW)
+    masks = dimensions.positional_masks(cards, vault, register).collect()
+    assert len(masks) == 2 and all(r["outcome"] == "collision" and r["new_mask"] == r["old_mask"] for r in masks)
