@@ -37,7 +37,9 @@ MIN_SPELLED_DIGITS = 6
 SPELLED = re.compile(rf"(?:\bplus[ -]+)?\b{DIGIT_WORD}(?:[ ,.-]+{DIGIT_WORD}){{{MIN_SPELLED_DIGITS - 1},}}\b")
 SPELLED_PART = re.compile(rf"(plus[ -]+)|({DIGIT_WORD})[ ,.-]*")
 AT, DOT = r"(?: at | ?[(\[{<] ?(?:at|@) ?[)\]}>] ?)", r"(?: dot | ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?)"
-DISGUISED_EMAIL = re.compile(rf"({AT}|@)(?=[a-z0-9-]+((?:{DOT}|\.)[a-z0-9-]+)+)")
+DISGUISED_DOMAIN = re.compile(rf"[a-z0-9-]++(?:(?:{DOT}|\.)([a-z0-9-]++))+")
+DISGUISED_EMAIL = re.compile(rf"({AT}|@)(?={DISGUISED_DOMAIN.pattern})")
+ANOTHER_EMAIL = re.compile(rf"[a-z0-9._%+-]*+{DISGUISED_EMAIL.pattern}")
 DISGUISED_DOT = re.compile(DOT)
 
 
@@ -107,11 +109,13 @@ class PlainView:
     @staticmethod
     def _edits(lowered: str) -> Iterator[tuple[int, int, str]]:
         """Source ranges that stand for one character each."""
-        if "dot" in lowered or "at)" in lowered or "at]" in lowered or "[.]" in lowered or "(.)" in lowered:
-            for m in DISGUISED_EMAIL.finditer(lowered):
-                yield *m.span(1), "@"
-                domain = re.compile(rf"[a-z0-9-]+(?:(?:{DOT}|\.)[a-z0-9-]+)+").match(lowered, m.end())
-                yield from ((*d.span(), ".") for d in DISGUISED_DOT.finditer(lowered, m.end(), domain.end()))
+        for m in DISGUISED_EMAIL.finditer(lowered):
+            domain = DISGUISED_DOMAIN.match(lowered, m.end())
+            # Prose has "at 3.50" and "me at jane.doe@example.com"; no top-level domain starts with a digit.
+            if m[1] == " at " and (domain[1][0].isdigit() or ANOTHER_EMAIL.match(lowered, domain.end())):
+                continue
+            yield *m.span(1), "@"
+            yield from ((*d.span(), ".") for d in DISGUISED_DOT.finditer(lowered, m.end(), domain.end()))
         for run in SPELLED.finditer(lowered):
             for m in SPELLED_PART.finditer(lowered, *run.span()):
                 yield (*m.span(), "+") if m[1] else (*m.span(2), DIGIT_OF_WORD[m[2]])

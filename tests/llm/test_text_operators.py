@@ -126,6 +126,17 @@ def test_disguised_identifiers_map_back_to_the_source(text, kind, source):
     assert [(k, text[a:b], plain) for k, a, b, plain in find_all(text)] == [(kind, source, False)]
 
 
+@pytest.mark.parametrize("at", ["{at}", "<at>", "(@)", " [ at ] ", " at ", "[at]", " (at) ", "{ @ }"])
+def test_every_form_of_at_is_undone_whatever_else_the_text_says(at):
+    text = f"jane{at}example.com"  # invented address
+    assert find_all(f"ask {text} now") == [("email", 4, 4 + len(text), False)]
+
+
+def test_at_in_prose_is_no_address():
+    text = "sold at 3.50, seen at 10.30am; reach me at jane.doe@example.com"  # invented address
+    assert [(k, text[a:b], plain) for k, a, b, plain in find_all(text)] == [("email", "jane.doe@example.com", True)]
+
+
 def test_personal_data_of_odd_texts(spark):
     found = {r.doc_id: r.spans for r in find_personal_data(table(spark, [None, "", "a@b.cc 1.2.3.4 1.2.3.999"])).collect()}
     assert found[0] == found[1] == [] and [(s.kind, s.start, s.end) for s in found[2]] == [("email", 0, 6), ("ip", 7, 14)]
