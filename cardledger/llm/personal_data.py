@@ -33,14 +33,22 @@ DIGIT_WORDS = [
 ]
 DIGIT_OF_WORD = {word: str(i) for words in DIGIT_WORDS for i, word in enumerate(words.split())}
 DIGIT_WORD = "(?:" + "|".join(sorted(DIGIT_OF_WORD, key=len, reverse=True)) + ")"
-MIN_SPELLED_DIGITS = 6
-SPELLED = re.compile(rf"(?:\bplus[ -]+)?\b{DIGIT_WORD}(?:[ ,.-]+{DIGIT_WORD}){{{MIN_SPELLED_DIGITS - 1},}}\b")
-SPELLED_PART = re.compile(rf"(plus[ -]+)|({DIGIT_WORD})[ ,.-]*")
 AT, DOT = r"(?: at | ?[(\[{<] ?(?:at|@) ?[)\]}>] ?)", r"(?: dot | ?[(\[{<] ?(?:dot|\.) ?[)\]}>] ?)"
 DISGUISED_DOMAIN = re.compile(rf"[a-z0-9-]++(?:(?:{DOT}|\.)([a-z0-9-]++))+")
 DISGUISED_EMAIL = re.compile(rf"({AT}|@)(?={DISGUISED_DOMAIN.pattern})")
 ANOTHER_EMAIL = re.compile(rf"[a-z0-9._%+-]*+{DISGUISED_EMAIL.pattern}")
 DISGUISED_DOT = re.compile(DOT)
+DOT_BEFORE = re.compile(rf"(?:{DOT})\Z")
+LONGEST_DOT = len(" ( dot ) ")
+DOT_IN_NUMBER = re.compile(rf"(?<=[0-9])(?:{DOT})(?=[0-9])")
+# Digits in words, also with dots in between, and the parts of such a run.
+SPELLED = re.compile(rf"\b{DIGIT_WORD}(?:(?:{DOT}|[ ,.-]+){DIGIT_WORD})*\b")
+SPELLED_PART = re.compile(rf"({DIGIT_WORD})(?:({DOT}|\.(?![ ,.-]))|[ ,.-]+)?")
+PLUS_BEFORE = re.compile(r"\bplus[ -]+\Z")
+NUMBER_BEFORE = re.compile(rf"[0-9+](?:({DOT})|[ ().-]*)\Z")
+NUMBER_AFTER = re.compile(rf"(?:({DOT})|[ ().-]+)[0-9]")
+SPELLED_NUMBER = re.compile(rf"(?:[0-9]+|{DIGIT_WORD})(?:(?:{DOT}|\.)(?:[0-9]+|{DIGIT_WORD}))+")
+OCTETS = re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){0,3}")
 
 
 class _ToAscii(dict):
@@ -86,17 +94,64 @@ def find_identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def lower_plain(text: str) -> str:
+    """The text in lower-case ASCII where it has such variants, character by character."""
+    plain = text if text.isascii() else text.translate(TO_ASCII)
+    lowered = plain.lower()
+    return lowered if len(lowered) == len(plain) else "".join(c.lower() if len(c.lower()) == 1 else c for c in plain)
+
+
+def disguised_signs(lowered: str) -> Iterator[tuple[int, int, str]]:
+    """Source ranges that stand for an "@" or a dot, in addresses and between digits."""
+    for m in DISGUISED_EMAIL.finditer(lowered):
+        domain = DISGUISED_DOMAIN.match(lowered, m.end())
+        # Prose has "at 3.50" and "me at jane.doe@example.com"; no top-level domain starts with a digit.
+        number = domain[1][0].isdigit() or SPELLED_NUMBER.fullmatch(domain[0])
+        if m[1] == " at " and (number or ANOTHER_EMAIL.match(lowered, domain.end())):
+            continue
+        yield *m.span(1), "@"
+        yield from ((*d.span(), ".") for d in DISGUISED_DOT.finditer(lowered, m.end(), domain.end()))
+        start = m.start(1)
+        while start:
+            end = start
+            while start and lowered[start - 1] in LOCAL_PART:
+                start -= 1
+            dot = DOT_BEFORE.search(lowered, max(0, start - LONGEST_DOT), start) if start < end else None
+            if not dot or not dot.start() or lowered[dot.start() - 1] not in LOCAL_PART:
+                break
+            yield *dot.span(), "."
+            start = dot.start()
+    yield from ((*m.span(), ".") for m in DOT_IN_NUMBER.finditer(lowered))
+
+
+def spelled_digits(lowered: str) -> Iterator[tuple[int, int, str]]:
+    """Source ranges that stand for a digit, a plus or a dot, where digits in words follow each other or other digits."""
+    for run in SPELLED.finditer(lowered):
+        start, end = run.span()
+        plus = PLUS_BEFORE.search(lowered, max(0, start - 8), start)
+        before = NUMBER_BEFORE.search(lowered, max(0, start - LONGEST_DOT - 1), start)
+        after = NUMBER_AFTER.match(lowered, end)
+        parts = list(SPELLED_PART.finditer(lowered, start, end))
+        if len(parts) == 1 and not (plus or before or after):
+            continue
+        if plus:
+            yield *plus.span(), "+"
+        yield from ((*m.span(1), ".") for m in (before, after) if m and m[1])
+        dotted = OCTETS.fullmatch("".join(DIGIT_OF_WORD[m[1]] + "." * bool(m[2]) for m in parts))
+        for m in parts:
+            dot = m[2] and (dotted or m[2] != ".")
+            yield m.start(), m.end(1) if dot else m.end(), DIGIT_OF_WORD[m[1]]
+            if dot:
+                yield *m.span(2), "."
+
+
 class PlainView:
-    """A text with its disguises undone, and for each of its characters the source characters it came from."""
+    """A text with some source ranges replaced by one character each, and where each of its characters came from."""
 
-    def __init__(self, text: str):
-        self.source = text
+    def __init__(self, text: str, edits: list[tuple[int, int, str]]):
         plain = text if text.isascii() else text.translate(TO_ASCII)
-        lowered = plain.lower()
-        if len(lowered) != len(plain):
-            lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in plain)
         parts, self.starts, self.sources, done, length = [], [0], [0], 0, 0
-        for start, end, character in sorted(self._edits(lowered)):
+        for start, end, character in sorted(edits):
             if start < done:
                 continue
             parts += [plain[done:start], character]
@@ -106,22 +161,6 @@ class PlainView:
             length, done = length + 1, end
         self.text = "".join([*parts, plain[done:]]) if parts else plain
 
-    @staticmethod
-    def _edits(lowered: str) -> Iterator[tuple[int, int, str]]:
-        """Source ranges that stand for one character each."""
-        for m in DISGUISED_EMAIL.finditer(lowered):
-            domain = DISGUISED_DOMAIN.match(lowered, m.end())
-            # Prose has "at 3.50" and "me at jane.doe@example.com"; no top-level domain starts with a digit.
-            if m[1] == " at " and (domain[1][0].isdigit() or ANOTHER_EMAIL.match(lowered, domain.end())):
-                continue
-            yield *m.span(1), "@"
-            yield from ((*d.span(), ".") for d in DISGUISED_DOT.finditer(lowered, m.end(), domain.end()))
-        for run in SPELLED.finditer(lowered):
-            for m in SPELLED_PART.finditer(lowered, *run.span()):
-                yield (*m.span(), "+") if m[1] else (*m.span(2), DIGIT_OF_WORD[m[2]])
-                if m[2] and m.end() > m.end(2) and m.end() < run.end():
-                    yield m.end(2), m.end(), " "
-
     def source_range(self, start: int, end: int) -> tuple[int, int]:
         """The source characters behind ``text[start:end]``."""
         first, last = bisect_right(self.starts, start) - 1, bisect_right(self.starts, end - 1) - 1
@@ -133,28 +172,33 @@ class PlainView:
 def find_all(text: str) -> list[tuple[str, int, int, bool]]:
     """Plain identifiers, and those that show once disguises are undone: (kind, start, end, whether plain), in order.
 
-    A disguised one is left out where it overlaps a plain one of its kind.
+    Signs are undone first, then digits in words too, as a word after a number need not belong to it. A disguised
+    identifier is left out where another of its kind covers it. One that covers a plain one is listed beside it.
     """
-    plain = find_identifiers(text)
-    found = [(*span, True) for span in plain]
-    view = PlainView(text)
-    if view.text != text:
-        taken = {kind: sorted((s, e) for k, s, e in plain if k == kind) for kind in KINDS}
-        for kind, start, end in find_identifiers(view.text):
-            start, end = view.source_range(start, end)
-            before = bisect_right(taken[kind], (end - 1, len(text)))
-            if not before or taken[kind][before - 1][1] <= start:
-                found.append((kind, start, end, False))
-    return sorted(found, key=lambda x: (KINDS.index(x[0]), x[1]))
+    found = [(*span, True) for span in find_identifiers(text)]
+    lowered = lower_plain(text)
+    signs, digits = list(disguised_signs(lowered)), list(spelled_digits(lowered))
+    for edits in [signs, signs + digits] if digits else [signs]:
+        view = PlainView(text, edits)
+        if view.text != text:
+            found += [(kind, *view.source_range(start, end), False) for kind, start, end in find_identifiers(view.text)]
+    kept, kind_before, covered = [], None, 0
+    for kind, start, end, plain in sorted(found, key=lambda x: (KINDS.index(x[0]), x[1], -x[2], not x[3])):
+        if kind != kind_before:
+            kind_before, covered = kind, 0
+        if plain or end > covered:
+            kept.append((kind, start, end, plain))
+        covered = max(covered, end)
+    return kept
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Every identifier in every whole text: doc_id and ``spans`` (kind, start, end, plain), by kind, then start.
 
     Positions count characters of the original text; ends are exclusive. ``plain`` marks identifiers
-    written without disguise. Undone disguises are look-alike letters and digits of other scripts, six or
-    more digits in words ("plus four nine ..."), and "(at)", " at ", "(dot)", " dot " within an address. A null
-    or empty text has no spans.
+    written without disguise. Undone disguises are look-alike letters and digits of other scripts, digits in words
+    next to other digits ("plus four nine ..."), "(at)" and " at " within an address, and "(dot)" and " dot " there and
+    between digits. A null or empty text has no spans.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("plain", pa.bool_())])
 

@@ -120,6 +120,19 @@ def test_plain_identifiers_equal_simple_patterns():
         ("mail аnn@exаmple.com", "email", "аnn@exаmple.com"),
         ("ring plus four nine one two three four five six seven!", "phone", "plus four nine one two three four five six seven"),
         ("card ４１１１ 1111 1111 1111", "card", "４１１１ 1111 1111 1111"),
+        ("card ４１１１ 1111 1111 1111 one each", "card", "４１１１ 1111 1111 1111"),
+        ("host 192[.]168[.]1[.]1 is up", "ip", "192[.]168[.]1[.]1"),
+        ("host 10 dot 0 dot 0 dot 1 is up", "ip", "10 dot 0 dot 0 dot 1"),
+        ("host at 10.0.0 dot one is up", "ip", "10.0.0 dot one"),
+        ("host one nine two dot one six eight dot one dot 15.", "ip", "one nine two dot one six eight dot one dot 15"),
+        ("host one.one.one.one is up", "ip", "one.one.one.one"),
+        ("card 4111 1111 1111 one one one one", "card", "4111 1111 1111 one one one one"),
+        ("card four 111 1111 1111 111 one.", "card", "four 111 1111 1111 111 one"),
+        ("card " + "four" + ".one" * 15, "card", "four" + ".one" * 15),
+        ("ring +49 30 12 three four five now", "phone", "+49 30 12 three four five"),
+        ("ring plus four nine 30 123456 now", "phone", "plus four nine 30 123456"),
+        ("to jane dot doe at example dot com", "email", "jane dot doe at example dot com"),
+        ("me at j(dot)m[.]doe(@)example.com", "email", "j(dot)m[.]doe(@)example.com"),
     ],
 )
 def test_disguised_identifiers_map_back_to_the_source(text, kind, source):
@@ -132,6 +145,10 @@ def test_every_form_of_at_is_undone_whatever_else_the_text_says(at):
     assert find_all(f"ask {text} now") == [("email", 4, 4 + len(text), False)]
 
 
+def test_a_longer_disguised_address_is_listed_beside_the_plain_part():
+    assert find_all("jane[.]doe@example.com") == [("email", 0, 22, False), ("email", 7, 22, True)]  # invented address
+
+
 def test_at_in_prose_is_no_address():
     text = "sold at 3.50, seen at 10.30am; reach me at jane.doe@example.com"  # invented address
     assert [(k, text[a:b], plain) for k, a, b, plain in find_all(text)] == [("email", "jane.doe@example.com", True)]
