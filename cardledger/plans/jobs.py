@@ -483,7 +483,7 @@ def answer_requests(
 
     The report sets of all requests are built in one pass (a fact joins every request whose
     period holds it) and written once; all report files are numbered and written in one more
-    pass, and only requests without findings get a separate header-only file.
+    pass, and the header-only files of requests without findings in another.
     """
     spark = facts.sparkSession
     checked_path = f"{out_dir}/request_checks"
@@ -497,10 +497,5 @@ def answer_requests(
         "overwrite"
     ).parquet(findings_path)
     findings = spark.read.parquet(findings_path)
-    valid = {r["request_id"] for r in periods.select("request_id").collect()}
-    write_report_csvs(findings, "request_id", f"{out_dir}/reports")
-    answered = {r["request_id"] for r in findings.select("request_id").distinct().collect()}
-    empty = findings.limit(0).drop("request_id")
-    for request_id in sorted(valid - answered):
-        write_report_csv(empty, f"{out_dir}/reports/request_id={request_id}")
+    write_report_csvs(findings, periods, "request_id", f"{out_dir}/reports")
     return findings.select("request_id", "fraud_dt", "client_id", "fraud_type", "report_dt")

@@ -51,28 +51,19 @@ def number_in_order(df: DataFrame, order: list[str], name: str = "index", by: li
     moving them all into one task.
 
     A range-partitioned sort spreads the rows; each row's number is its position within its
-    partition plus the sizes of the same group in all earlier partitions (one count per group
-    and partition reaches the Spark driver). The sorted rows are written once first, so that
+    partition plus the sizes of the same group in all earlier partitions, summed by a window over
+    one count per group and partition. The sorted rows are written once first, so that
     both passes, and any retried task, see the same partitions.
     """
-    spark = df.sparkSession
     keys = [*by, *order]
     sorted_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_part", F.spark_partition_id())
     sorted_df = materialize(sorted_df, "numbered")
-    sizes = sorted_df.groupBy(*by, "_part").count().collect()
-    running: dict[tuple, int] = {}
-    offsets = []
-    for r in sorted(sizes, key=lambda r: r["_part"]):
-        group = tuple(r[c] for c in by)
-        offsets.append((*group, r["_part"], running.get(group, 0)))
-        running[group] = running.get(group, 0) + r["count"]
-    schema = T.StructType(
-        [df.schema[c] for c in by] + [T.StructField("_part", T.IntegerType()), T.StructField("_offset", T.LongType())]
-    )
-    offset_df = spark.createDataFrame(offsets, schema)
+    sizes = sorted_df.groupBy(*by, "_part").agg(F.count("*").alias("_size"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     w = Window.partitionBy(*by, "_part").orderBy(*order)
     return (
-        sorted_df.join(F.broadcast(offset_df), [*by, "_part"])
+        sorted_df.join(offsets, [*by, "_part"])
         .withColumn(name, F.col("_offset") + F.row_number().over(w) - 1)
         .drop("_part", "_offset")
     )
@@ -108,10 +99,10 @@ def write_report_csv(report: DataFrame, path: str) -> None:
     )
 
 
-def write_report_csvs(reports: DataFrame, by: str, path: str) -> None:
-    """Write one report CSV folder per value of ``by`` (``path/<by>=<value>``) in one pass.
+def write_report_csvs(reports: DataFrame, wanted: DataFrame, by: str, path: str) -> None:
+    """Write one report CSV folder per value of ``by`` in ``wanted`` (``path/<by>=<value>``).
 
-    Values with no findings get no folder here; the caller writes their header-only files.
+    One write makes all reports with findings, and one more the header-only files of all others.
     """
     lines = report_lines(reports, [by])
     (
@@ -125,6 +116,18 @@ def write_report_csvs(reports: DataFrame, by: str, path: str) -> None:
         .option("sep", "\u0001")
         .csv(path)
     )
+    (
+        wanted.select(by)
+        .distinct()
+        .join(reports.select(by).distinct(), by, "left_anti")
+        .select(by, F.lit(REPORT_HEADER).alias(REPORT_HEADER))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(by)
+        .option("quote", "\u0000")
+        .option("sep", "\u0001")
+        .csv(path)
+    )
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -66,3 +66,24 @@ def test_report_file_header_and_empty_report(spark):
     lines = _lines(folder)
     assert lines[0] == ",FRAUD_DT,Client_ID,FRAUD_TYPE,REPORT_DT"
     assert "0,2018-01-02 03:04:05,7,expired card,2019-02-01 00:00:00" in lines
+
+
+def test_requests_without_findings_share_one_write(spark):
+    import datetime as dt
+
+    from cardledger.schemas import REPORT
+    from cardledger.sources.csv_files import write_report_csvs
+
+    rows = [(dt.datetime(2018, 1, d, 3), d, "expired card", dt.datetime(2019, 2, 1)) for d in (2, 1)]
+    findings = spark.createDataFrame(rows, REPORT).withColumn("request_id", F.lit(3).cast("long"))
+    jobs_run = []
+    for n in (5, 25):
+        folder, group = fresh_folder(spark, "many-reports"), f"reports-{n}"
+        spark.sparkContext.setJobGroup(group, group)
+        write_report_csvs(findings, spark.range(n).withColumnRenamed("id", "request_id"), "request_id", folder)
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        headers = [_lines(f"{folder}/request_id={i}") for i in range(n) if i != 3]
+        assert headers == [[",FRAUD_DT,Client_ID,FRAUD_TYPE,REPORT_DT"]] * (n - 1)
+        assert [r["Client_ID"] for r in read_report_csv(spark, f"{folder}/request_id=3").orderBy("index").collect()] == [1, 2]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs_run[0] == jobs_run[1] > 0
