@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from cardledger.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from cardledger.llm.cover_tree_search import largest_integer_products
+from cardledger.llm.filter_audit import audit_filter_orders, count_failures, quality_filters
 from cardledger.llm.int8_neighbours import nearest_by_cosine
 from cardledger.llm.language_id import identify_language, language_profiles
 from cardledger.llm.line_dedup import drop_shared_lines
 from cardledger.llm.mixing import domain_labels, mix_documents
 from cardledger.llm.near_dedup import near_duplicate_classes
 from cardledger.llm.personal_data import KINDS, find_personal_data
+from cardledger.llm.sharding import rendezvous_shard, shard_rows, write_shards
 from cardledger.llm.suffix_levels import remove_repeated_strings
-from cardledger.session import ship_package
+from cardledger.session import fresh_folder, ship_package
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TARGET_SHARES = {"good": 0.86, "poor": 0.14, "toxic": 0.0}
+SHARDS = dict.fromkeys(range(16), 1.0)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -110,3 +113,28 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identify_language(docs, profiles).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"
     )
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents written to 16 equal shards and read back: where each is, and where a 17th shard would put it."""
+    folder = fresh_folder(spark, "shards")
+    write_shards(shard_rows(read_table(spark, sf_dir, "documents"), ["doc_id"], SHARDS), folder)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return spark.read.parquet(folder).select(
+        "doc_id",
+        (F.length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        rendezvous_shard(["doc_id"], SHARDS | {len(SHARDS): 1.0}).alias("grown_shard"),
+    )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove from each language's documents, at every step of every order."""
+    filters = quality_filters(F.coalesce("text", F.lit("")))
+    outcomes = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    path = f"{sf_dir.rstrip('/')}/documents.parquet"
+    counted = count_failures(spark, path, filters, read_table(spark, sf_dir, "labels"), outcomes)
+    return audit_filter_orders(counted, "".join(filters) + "E", list(outcomes))
