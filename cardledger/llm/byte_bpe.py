@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHED_PIECES = 150_000
 NO_PAIR = np.iinfo(np.int32).max
 PAIR_SLOTS = 1 << 20
+LONG_PIECE = 256
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -26,14 +28,35 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+class TokenBytes:
+    """The bytes of every token, end to end, so that many ids are decoded at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.size = np.array([len(t) for t in tokens], np.int64)
+        self.start = np.cumsum(self.size) - self.size
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The bytes behind ``ids``, cut at ``offsets``: one binary value for each text."""
+        sizes = self.size[ids]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.start[ids] - (ends - sizes), sizes) + np.arange(sizes.sum())
+        edges = np.append(0, ends)[offsets].astype(np.int64)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data[places])]
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 class PieceEncoder:
     """Encodes pieces of text (what the split pattern matches) by merging neighbours, lowest rank first.
 
     Each piece's byte positions are the leaves of a segment tree; leaf i holds the rank of merging the token
     that starts at i with the next one. Every inner node holds the smaller rank of its two children, so the
     leftmost smallest pair is found by walking down from the root. A merge changes the pairs of the merged token and
-    of the one before it: two leaves, each updated up to the root. Pieces of similar length are
-    encoded side by side as the rows of one array of trees.
+    of the one before it: single leaves, each updated towards the root. Short pieces of similar length are
+    encoded side by side as the rows of one array of trees, long ones each in a tree of their own.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -42,7 +65,7 @@ class PieceEncoder:
         for token, rank in ranks.items():
             if len(token) == 1:
                 self.single[token[0]] = rank
-        pairs = {
+        self.pairs = pairs = {
             ranks[token[:i]] << 32 | ranks[token[i:]]: rank
             for token, rank in ranks.items()
             for i in range(1, len(token))
@@ -78,6 +101,8 @@ class PieceEncoder:
         for i, piece in enumerate(pieces):
             if piece in self.ranks:
                 found[i] = np.array([self.ranks[piece]], np.int32)
+            elif len(piece) > LONG_PIECE:
+                found[i] = self._merge_long(piece)
             else:
                 by_width.setdefault(max(2, 1 << (len(piece) - 1).bit_length()), []).append(i)
         for width, chosen in by_width.items():
@@ -88,6 +113,44 @@ class PieceEncoder:
                     found[i] = ids
         return found
 
+    def _merge_long(self, piece: bytes) -> np.ndarray:
+        tokens, size = self.single[np.frombuffer(piece, np.uint8)], len(piece)
+        width = 1 << (size - 1).bit_length()
+        level = np.full(width, NO_PAIR, np.int32)
+        level[: size - 1] = self.pair_rank(tokens[:-1], tokens[1:])
+        levels = [level]
+        while len(level) > 1:
+            level = np.minimum(level[::2], level[1::2])
+            levels.append(level)
+        tree, tokens, pair = [NO_PAIR, *np.concatenate(levels[::-1]).tolist()], tokens.tolist(), self.pairs.get
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+
+        def update(node: int, rank: int) -> None:
+            tree[node] = rank
+            while node > 1:
+                rank = min(rank, tree[node ^ 1])
+                node >>= 1
+                if tree[node] == rank:
+                    break
+                tree[node] = rank
+
+        while (rank := tree[1]) != NO_PAIR:
+            node = 1
+            while node < width:
+                node = 2 * node + (tree[2 * node] != rank)
+            left = node - width
+            gone = after[left]
+            right, previous = after[gone], before[left]
+            tokens[left], tokens[gone], after[left] = rank, -1, right
+            update(gone + width, NO_PAIR)
+            if right < size:
+                before[right] = left
+            update(node, pair(rank << 32 | tokens[right], NO_PAIR) if right < size else NO_PAIR)
+            if previous >= 0:
+                update(previous + width, pair(tokens[previous] << 32 | rank, NO_PAIR))
+        ids = np.array(tokens)
+        return ids[ids >= 0].astype(np.int32)
+
     def _merge(self, pieces: list[bytes], width: int) -> list[np.ndarray]:
         lengths = np.array([len(p) for p in pieces])
         raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
@@ -134,35 +197,57 @@ class PieceEncoder:
         return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+class TextEncoder:
+    """Encodes whole texts, and remembers the ids of recent pieces, because most words of a text have come before."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
+        self.pieces, self.tokens, self.split = PieceEncoder(ranks), TokenBytes(ranks), regex.compile(pattern).findall
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and the offsets between texts."""
+        split = [self.split(text) for text in texts]
+        new = set().union(*split).difference(self.known)
+        self.known.update((p, self.older[p]) for p in new & self.older.keys())
+        new = [p for p in new if p not in self.older]
+        self.known.update(zip(new, (ids.tobytes() for ids in self.pieces.encode([p.encode() for p in new]))))
+        packed = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        if len(self.known) > CACHED_PIECES:
+            self.known, self.older = {}, self.known
+        offsets = np.cumsum([0, *(len(x) // 4 for x in packed)]).astype(np.int32)
+        return np.frombuffer(b"".join(packed), np.int32), offsets
+
+
+_encoders: dict[str, TextEncoder] = {}
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """Token ids of every whole text: doc_id and ``ids`` (array of int), empty for a null or empty text.
 
     ``ranks`` must hold every single byte. The split pattern cuts a text into pieces, each encoded by itself without
-    special tokens. Each task keeps the ids of recent pieces, up to ``CACHED_PIECES`` of them at least and twice
-    as many at most, because most words of a text have come before.
+    special tokens. With ``decoded``, the ids are turned back into bytes in a column of that name. Each Python worker keeps
+    one encoder for all its tasks, with the ids of ``CACHED_PIECES`` recent pieces at least and twice as many at most.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    spark = docs.sparkSession
+    vocabulary, name = spark.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, split = PieceEncoder(vocabulary.value), regex.compile(pattern).findall
-        known: dict[str, bytes] = {}
-        older: dict[str, bytes] = {}
+        if name not in _encoders:
+            _encoders.clear()
+            _encoders[name] = TextEncoder(vocabulary.value, pattern)
+        encoder = _encoders[name]
         for batch in batches:
-            for start, _, offsets in utf8_blocks(batch.column("text")):
-                some = batch.slice(start, len(offsets) - 1)
-                texts = [split(text or "") for text in some.column("text").to_pylist()]
-                new = set().union(*texts).difference(known)
-                known.update((p, older[p]) for p in new & older.keys())
-                new = [p for p in new if p not in older]
-                known.update(zip(new, (ids.tobytes() for ids in encoder.encode([p.encode() for p in new]))))
-                packed = [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
-                offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in packed]))).astype(np.int32)
-                ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), ids], ["doc_id", "ids"])
-                if len(known) > CACHED_PIECES:
-                    known, older = {}, known
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
+            for start, _, rows in utf8_blocks(batch.column("text")):
+                some = batch.slice(start, len(rows) - 1)
+                ids, offsets = encoder.encode([text or "" for text in some.column("text").to_pylist()])
+                columns = {"doc_id": some.column("doc_id"), "ids": pa.ListArray.from_arrays(offsets, pa.array(ids))}
+                if decoded:
+                    columns["decoded"] = encoder.tokens.decode(ids, offsets)
+                yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "doc_id long, ids array<int>" + ", decoded binary" * decoded
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -171,11 +256,13 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     schema = StructType([*encoded.schema, StructField("decoded", BinaryType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: piece for piece, rank in vocabulary.value.items()}.__getitem__
+        tokens = TokenBytes(vocabulary.value)
         for batch in batches:
             for start in range(0, len(batch), 64):
                 some = batch.slice(start, 64)
-                decoded = [b"".join(map(token, ids.values.tolist())) for ids in some.column("ids")]
-                yield some.append_column("decoded", pa.array(decoded, pa.binary()))
+                ids = some.column("ids")
+                sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                decoded = tokens.decode(ids.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(sizes)))
+                yield some.append_column("decoded", decoded)
 
     return encoded.mapInArrow(decode, schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from cardledger.llm.byte_bpe import encode_texts, read_ranks
 from cardledger.llm.cover_tree_search import largest_integer_products
 from cardledger.llm.filter_audit import audit_filter_orders, count_failures, quality_filters
 from cardledger.llm.int8_neighbours import nearest_by_cosine
@@ -97,8 +97,8 @@ def repeated_string_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_id_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document as token ids and decoded again: the number of ids and a digest of either."""
     ranks = read_ranks(spark, vocabulary_path())
-    decoded = decode_ids(encode_texts(read_table(spark, sf_dir, "documents"), ranks), ranks)
-    return decoded.select(
+    encoded = encode_texts(read_table(spark, sf_dir, "documents"), ranks, decoded=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

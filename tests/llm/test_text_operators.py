@@ -5,12 +5,13 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 import tiktoken
 
 from cardledger.llm import queries
-from cardledger.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
+from cardledger.llm.byte_bpe import SPLIT_PATTERN, PieceEncoder, decode_ids, encode_texts, read_ranks
 from cardledger.llm.language_id import identify_language, language_profiles
 from cardledger.llm.line_dedup import drop_shared_lines
 from cardledger.llm.mixing import mix_documents
@@ -81,11 +82,25 @@ def test_token_ids_equal_those_of_the_common_tokenizer(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY), "rb") as lines:
         same = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     expected = tiktoken.Encoding("expected", pat_str=SPLIT_PATTERN, mergeable_ranks=same, special_tokens={})
-    for r in decode_ids(encode_texts(table(spark, texts), ranks), ranks).collect():
+    encoded = encode_texts(table(spark, texts), ranks)
+    both = [*decode_ids(encoded, ranks).collect(), *encode_texts(table(spark, texts), ranks, decoded=True).collect()]
+    assert len(both) == 2 * len(texts) and encode_texts(table(spark, texts).limit(0), ranks).count() == 0
+    for r in both:
         assert r.ids == expected.encode_ordinary(texts[r.doc_id] or "")
         assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
 
 
+def test_long_pieces_are_encoded_in_time(spark):
+    ranks = read_ranks(spark, queries.vocabulary_path())
+    source = random.Random(9)
+    pieces = ["".join(source.choice("etaoinshrdlu") for _ in range(1_000_000)), "".join(map(chr, range(0x4E00, 0x6000))), "a" * 300]
+    expected = tiktoken.Encoding("expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    start = time.monotonic()
+    found = PieceEncoder(ranks).encode([p.encode() for p in pieces])
+    assert time.monotonic() - start < 30
+    assert [ids.tolist() for ids in found] == [expected.encode_ordinary(p) for p in pieces]
+
+
 def test_language_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
     found = queries.document_languages(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01").where("held_out")
