@@ -7,6 +7,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -17,7 +18,7 @@ from cardledger.llm.line_dedup import drop_shared_lines
 from cardledger.llm.mixing import mix_documents
 from cardledger.llm.near_dedup import near_duplicate_classes
 from cardledger.llm.personal_data import find_all, find_identifiers, find_personal_data
-from cardledger.llm.suffix_levels import remove_repeated_strings
+from cardledger.llm.suffix_levels import GRAM, gram_hashes, remove_repeated_strings
 from cardledger.session import ship_package
 
 SCHEMA = "doc_id long, text string, ids string, spans int, copy_key string"
@@ -193,3 +194,16 @@ def test_reports_carry_digests_of_what_stays(spark):
     assert {r.doc_id: r.decoded_sha256 for r in tokens} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in texts.items()}
     lines = queries.shared_line_report(spark, folder).where("n_dropped = 0").collect()
     assert all(r.kept_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in lines)
+
+
+def test_passages_around_one_phrase_are_told_apart(spark):
+    source = np.random.default_rng(8)
+    phrases = source.integers(97, 123, (2_000, GRAM), dtype=np.uint8)
+    phrase = phrases[np.argmin(gram_hashes(phrases.reshape(-1))[::GRAM])]  # passages are compared where this hash is least
+    rows = []
+    for i in range(200):  # 200,000 different passages, each with the phrase in its middle
+        passages = source.integers(97, 123, (1_000, 120), dtype=np.uint8)
+        passages[:, 44 : 44 + GRAM] = phrase
+        rows.append((i, passages.tobytes().decode()))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    assert {r.n_removed for r in remove_repeated_strings(docs).collect()} == {0}
