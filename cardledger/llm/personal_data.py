@@ -37,6 +37,13 @@ AT, DOT = r"(?: at | ?[(\[{<] ?(?:at|@) ?[)\]}>] ?)", r"(?: dot | ?[(\[{<] ?(?:d
 DISGUISED_DOMAIN = re.compile(rf"[a-z0-9-]++(?:(?:{DOT}|\.)([a-z0-9-]++))+")
 DISGUISED_EMAIL = re.compile(rf"({AT}|@)(?={DISGUISED_DOMAIN.pattern})")
 ANOTHER_EMAIL = re.compile(rf"[a-z0-9._%+-]*+{DISGUISED_EMAIL.pattern}")
+# What prose has around the word "at": top-level domains that are no English words make an address likelier, these words
+# before it make a place on the web likelier.
+DOMAIN_ENDINGS = frozenset("com org net edu gov info biz io de fr es uk eu ch nl pl se ru jp cn br ca au".split())
+PLACE_BEFORE = re.compile(
+    r"\b(?:and|or|but|now|look|looks|looked|looking|visit|found|find|see|read|more|available|hosted|online|us|it|them|is|are|was|were|page|site"
+    r"|live|listed|posted|details|info|here|download|work|works|worked|working|arrive|arrived|start|starts|stay|shop)\Z"
+)
 DISGUISED_DOT = re.compile(DOT)
 DOT_BEFORE = re.compile(rf"(?:{DOT})\Z")
 LONGEST_DOT = len(" ( dot ) ")
@@ -101,13 +108,30 @@ def lower_plain(text: str) -> str:
     return lowered if len(lowered) == len(plain) else "".join(c.lower() if len(c.lower()) == 1 else c for c in plain)
 
 
-def disguised_signs(lowered: str) -> Iterator[tuple[int, int, str]]:
+def is_prose(text: str, lowered: str, at: re.Match, domain: re.Match) -> bool:
+    """Whether a plain " at " before something like a domain is more likely a word of its own.
+
+    Prose has "at 3.50", "me at jane.doe@example.com", "look at www.example.com", and sentences without a blank between
+    them: "at him.He". Where the dots are disguised too, only numbers and other addresses speak against an address.
+    """
+    if domain[1][0].isdigit() or SPELLED_NUMBER.fullmatch(domain[0]) or ANOTHER_EMAIL.match(lowered, domain.end()):
+        return True
+    if DISGUISED_DOT.search(domain[0]):
+        return False
+    labels = text[domain.start() : domain.end()].split(".")
+    return (
+        domain[0].startswith("www.")
+        or labels[-1].lower() not in DOMAIN_ENDINGS
+        or labels[-1].istitle()
+        or bool(PLACE_BEFORE.search(lowered, max(0, at.start() - 12), at.start()))
+    )
+
+
+def disguised_signs(text: str, lowered: str) -> Iterator[tuple[int, int, str]]:
     """Source ranges that stand for an "@" or a dot, in addresses and between digits."""
     for m in DISGUISED_EMAIL.finditer(lowered):
         domain = DISGUISED_DOMAIN.match(lowered, m.end())
-        # Prose has "at 3.50" and "me at jane.doe@example.com"; no top-level domain starts with a digit.
-        number = domain[1][0].isdigit() or SPELLED_NUMBER.fullmatch(domain[0])
-        if m[1] == " at " and (number or ANOTHER_EMAIL.match(lowered, domain.end())):
+        if m[1] == " at " and is_prose(text, lowered, m, domain):
             continue
         yield *m.span(1), "@"
         yield from ((*d.span(), ".") for d in DISGUISED_DOT.finditer(lowered, m.end(), domain.end()))
@@ -177,7 +201,7 @@ def find_all(text: str) -> list[tuple[str, int, int, bool]]:
     """
     found = [(*span, True) for span in find_identifiers(text)]
     lowered = lower_plain(text)
-    signs, digits = list(disguised_signs(lowered)), list(spelled_digits(lowered))
+    signs, digits = list(disguised_signs(text, lowered)), list(spelled_digits(lowered))
     for edits in [signs, signs + digits] if digits else [signs]:
         view = PlainView(text, edits)
         if view.text != text:
@@ -198,7 +222,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Positions count characters of the original text; ends are exclusive. ``plain`` marks identifiers
     written without disguise. Undone disguises are look-alike letters and digits of other scripts, digits in words
     next to other digits ("plus four nine ..."), "(at)" and " at " within an address, and "(dot)" and " dot " there and
-    between digits. A null or empty text has no spans.
+    between digits. A plain " at " counts only where the rest looks like an address and not like prose: see ``is_prose``.
+    A null or empty text has no spans.
     """
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("plain", pa.bool_())])
 

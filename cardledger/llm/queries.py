@@ -61,7 +61,7 @@ def top_integer_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Identifiers in every document: counts and a digest of the plainly written ones, and all spans.
 
-    ``n_<kind>`` counts plain spans; ``spans`` also lists disguised ones.
+    ``n_<kind>`` counts plain spans; ``spans`` also lists disguised ones, and ``n_all`` counts every span.
     """
     found = find_personal_data(read_table(spark, sf_dir, "documents"))
 
@@ -73,7 +73,8 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     plain = F.filter("spans", lambda s: s["plain"])
     digest = F.sha2(listed(plain), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"))
+    n_all = F.size("spans").cast("long").alias("n_all")
+    return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"), n_all)
 
 
 def shared_line_report(spark: SparkSession, sf_dir: str) -> DataFrame:

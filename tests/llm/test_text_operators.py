@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -170,6 +171,41 @@ def test_at_in_prose_is_no_address():
     assert [(k, text[a:b], plain) for k, a, b, plain in find_all(text)] == [("email", "jane.doe@example.com", True)]
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "She looked at him.He smiled",
+        "Look at www.example.com",
+        "We met at St.Pancras",
+        "more at example.com and at example.org",
+        "They stayed at home.it rained",
+        "He arrived at Paris.Com is a suffix",
+        "see it at news.example.co.uk today",
+    ],
+)
+def test_prose_with_at_before_a_dot_is_no_address(text):
+    assert find_all(text) == []
+
+
+def test_cards_and_phones_equal_simple_patterns():
+    source = random.Random(6)  # random digits, made up for the test
+    card, phone = re.compile(r"[0-9]([\x20-]?[0-9])+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+    seen = Counter()
+    for _ in range(20_000):
+        text = "".join(source.choice("00123456789 -+.(x") for _ in range(45))
+        found = find_identifiers(text)
+        for kind, pattern, least, most in (("card", card, 16, 19), ("phone", phone, 8, 15)):
+            expected = []
+            for m in pattern.finditer(text):
+                digits = [int(c) for c in m[0] if c.isdigit()]
+                check = sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits)))
+                if least <= len(digits) <= most and (kind == "phone" or check % 10 == 0):
+                    expected.append((kind, *m.span()))
+            assert [x for x in found if x[0] == kind] == expected
+            seen[kind] += len(expected)
+    assert min(seen["card"], seen["phone"]) > 100
+
+
 def test_personal_data_of_odd_texts(spark):
     found = {r.doc_id: r.spans for r in find_personal_data(table(spark, [None, "", "a@b.cc 1.2.3.4 1.2.3.999"])).collect()}
     assert found[0] == found[1] == [] and [(s.kind, s.start, s.end) for s in found[2]] == [("email", 0, 6), ("ip", 7, 14)]
