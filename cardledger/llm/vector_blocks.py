@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DATA_BLOCK_ROWS = 16_384
+DATA_BLOCK_ROWS = 8_192
 QUERY_BLOCK_ROWS = 4_096
 
 # (query ids, query matrix, vector ids, vector matrix, k) -> rows of the query matrix, vector ids and their scores
@@ -33,9 +33,7 @@ def search_blocks(queries: DataFrame, vectors: DataFrame, k: int, search: BlockS
     by score, then smaller vec_id. Only vectors of a query's own length are compared with it. A query is
     never its own neighbour; one without any candidate returns no row.
     """
-    spark = vectors.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_data = max(tasks, -(-vectors.count() // DATA_BLOCK_ROWS))
+    n_data = max(1, -(-vectors.count() // DATA_BLOCK_ROWS))
     n_query = max(1, -(-queries.count() // QUERY_BLOCK_ROWS))
 
     def blocks(table: DataFrame, is_query: bool, own: str, n_own: int, other: str, n_other: int) -> DataFrame:

@@ -6,15 +6,18 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECORDS_PER_FILE = 2_000
+FILE_BYTES = 32 << 20
 MIN_REVISIT_BYTES = 1_000
-RECORD_END = "\r\n\r\n"
+RECORD_END = b"\r\n\r\n"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+EMPTY_GZIP = gzip.compress(b"", mtime=0)
 
 CAPTURES = """url string, ip string, archived_at string, content_type string, http_header binary, payload binary,
     payload_bytes long, payload_digest string, problem string"""
@@ -110,17 +113,19 @@ def mark_revisits(captures: DataFrame, order: str, min_bytes: int = MIN_REVISIT_
     )
 
 
-def write_warc(records: DataFrame, folder: str) -> None:
-    """Write ``records`` (from ``mark_revisits``) as gzip-compressed WARC 1.1 files of up to 2,000 records each.
+def write_warc(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write ``records`` (from ``mark_revisits``) as WARC 1.1 files, each record a gzip stream of its own.
 
-    The target URI, timestamp, type and digest of each WARC record come from the ARC capture. A revisit keeps the HTTP
-    header but not the payload.
+    Readers can therefore start at any record. A file ends once it holds ``file_bytes`` compressed bytes; only a longer
+    record makes a longer file. The target URI, timestamp, type and digest of each WARC record come from the ARC
+    capture. A revisit keeps the HTTP header but not the payload. Without records there is no file.
     """
     digits = F.rpad(F.regexp_replace(F.coalesce("archived_at", F.lit("")), "[^0-9]", ""), 14, "0")
     timestamp = F.regexp_replace(digits, "^(....)(..)(..)(..)(..)(..)$", "$1-$2-$3T$4:$5:$6Z")
-    stored = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
+    is_response = F.col("record_type") == "response"
+    stored = F.when(is_response, F.col("payload")).otherwise(F.lit(b""))
     has_http = F.length("http_header") > 0
-    block = F.when(has_http, F.concat("http_header", F.lit(RECORD_END.encode()), stored)).otherwise(stored)
+    block = F.when(has_http, F.concat("http_header", F.lit(RECORD_END), stored)).otherwise(stored)
 
     def line(label: str, value: Column) -> Column:
         return F.when(value.isNull(), "").otherwise(F.concat(F.lit(f"{label}: "), value, F.lit("\r\n")))
@@ -132,6 +137,7 @@ def write_warc(records: DataFrame, folder: str) -> None:
         line("WARC-Date", timestamp),
         line("WARC-Target-URI", F.col("url")),
         line("WARC-IP-Address", F.col("ip")),
+        line("WARC-Profile", F.when(~is_response, REVISIT_PROFILE)),
         line("WARC-Refers-To", F.col("refers_to_record")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32("payload_digest"))),
         line("Payload-Length", F.col("payload_bytes").cast("string")),
@@ -139,9 +145,24 @@ def write_warc(records: DataFrame, folder: str) -> None:
         line("Content-Length", F.length(block).cast("string")),
         F.lit("\r\n"),
     )
-    record = F.concat(header.cast("binary"), block).cast("string")
-    options = {"lineSep": RECORD_END, "compression": "gzip", "maxRecordsPerFile": RECORDS_PER_FILE}
-    records.select(record.alias("value")).write.options(**options).text(folder)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        streams, size = [], 0
+        for batch in batches:
+            for record in batch.column("record"):
+                packer = zlib.compressobj(wbits=31)
+                streams.append(packer.compress(record.as_buffer()) + packer.flush())
+                size += len(streams[-1])
+                if size >= file_bytes:
+                    yield pa.RecordBatch.from_pydict({"value": [b"".join(streams)]})
+                    streams, size = [], 0
+        if streams:
+            yield pa.RecordBatch.from_pydict({"value": [b"".join(streams)]})
+
+    files = records.select(F.concat(header.cast("binary"), block, F.lit(RECORD_END)).alias("record")).mapInArrow(pack, "value binary")
+    # The text sink ends each value with a separator: an empty gzip stream, which readers pass over at the end of a file.
+    options = {"maxRecordsPerFile": 1, "encoding": "ISO-8859-1", "lineSep": EMPTY_GZIP.decode("ISO-8859-1")}
+    files.select(F.col("value").cast("string")).write.options(**options).text(folder)
 
 
 def base32(hex_digest: str) -> Column:
@@ -203,3 +224,11 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("content")
     return files.mapInArrow(read, ENTRIES if with_payload else ENTRIES.rpartition(",")[0])
+
+
+def resolve_revisits(records: DataFrame, name: str) -> DataFrame:
+    """Adds ``refers_to``: the value that column ``name`` has in the response that a revisit refers to, null for responses."""
+    responses = records.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to_record"), F.col(name).alias("refers_to")
+    )
+    return records.join(responses, "refers_to_record", "left")

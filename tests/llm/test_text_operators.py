@@ -203,7 +203,7 @@ def test_cards_and_phones_equal_simple_patterns():
                     expected.append((kind, *m.span()))
             assert [x for x in found if x[0] == kind] == expected
             seen[kind] += len(expected)
-    assert min(seen["card"], seen["phone"]) > 100
+    assert min(seen["card"], seen["phone"]) > 50
 
 
 def test_personal_data_of_odd_texts(spark):

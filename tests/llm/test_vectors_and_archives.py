@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+import zlib
 
 import numpy as np
 import pytest
@@ -93,6 +95,25 @@ def test_warc_round_trip_stores_repeated_payloads_once(spark):
     assert rows[1].archived_at == "2001-02-03T04:05:06Z"
 
 
+def test_each_warc_record_can_be_read_alone(spark):
+    source = random.Random(5)
+    page = bytes(source.randrange(256) for _ in range(1_200))
+    content = arc(2, [(f"http://example/{i}", b"HTTP/1.1 200 OK\r\n\r\n" + (page if i % 2 else b"%d" % i)) for i in range(12)])
+    captures = read_arc(spark.createDataFrame([(content,)], "content binary"))
+    folder = fresh_folder(spark, "warc-test")
+    write_warc(mark_revisits(captures, "url").coalesce(1), folder, file_bytes=1_500)
+    files = [bytes(r.content) for r in spark.read.format("binaryFile").load(f"{folder}/part-*").collect()]
+    kinds = []
+    for rest in files:
+        while rest:
+            stream = zlib.decompressobj(wbits=31)
+            record, rest = stream.decompress(rest), stream.unused_data
+            assert stream.eof and (record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") or not record and not rest)
+            kinds += re.findall(rb"^WARC-Type: (\w+)", record, re.M)
+            assert (b"WARC-Profile: " in record) == (b"WARC-Type: revisit" in record)
+    assert len(files) > 1 and sorted(kinds) == [b"response"] * 7 + [b"revisit"] * 5
+
+
 def test_long_chains_and_stars_are_one_component(spark):
     chain = [(i, i + 1) for i in range(500)]
     star = [(1_000, i) for i in range(1_001, 1_300)]
