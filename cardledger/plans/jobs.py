@@ -7,10 +7,9 @@ steps run in a fixed order and each is recorded in the journal once done:
    they touch, and save that change set. A retry reuses it: recomputing after the facts moved
    would find no changes and lose the history.
 2. ``quarantine``, ``history`` - write the run's own partitions from the change set.
-3. ``publish``  - refuse KEY conflicts and missing required values, rebuild the touched months
-   (stored rows minus replaced KEYs, plus new versions) into the run's folder, journal that as
-   ``rebuilt``, then swap them into the facts by dynamic partition overwrite. A retry after a half-finished
-   swap publishes the saved months again and never reads the stored ones, which may lack rows by then.
+3. ``publish``  - refuse KEY conflicts and missing required values, then add the new versions to their months.
+   Only months in which a KEY is replaced are rebuilt (stored rows minus replaced KEYs, plus new versions). All new parts
+   become current at one moment; until then readers see the facts as they were.
 4. ``mark``     - store the mark after the run.
 5. ``staging``  - empty staging. The mark and the staging clear come last.
 
@@ -22,14 +21,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardledger.operators import dimensions, export_repair, fraud, history, incremental, requests
 from cardledger.sources.csv_files import read_repaired_csv, write_repaired_csv, write_report_csv, write_report_csvs
 from cardledger.schemas import FACT_REQUIRED, HISTORY_UPDATE, KEY, PAYLOAD, SEED_MARK
-from cardledger.sources.warehouse import MONTH, Warehouse, with_month
+from cardledger.sources.warehouse import MONTH, MOST_PARTS, Warehouse, with_month
 
+BACKFILL = "backfill"
 STEPS = ["changes", "quarantine", "history", "publish", "mark", "staging"]
 
 
@@ -101,13 +101,17 @@ def run_increment(
         if summary["missing_required"]:
             missing = versions.where(_missing_required())
             missing.write.mode("overwrite").parquet(wh.path(f"missing_required/run_id={run_id}"))
-        months = summary["months"]
-        versions.drop(MONTH).write.mode("overwrite").parquet(wh.path(f"fact_changes/run_id={run_id}"))
-        if months:
-            if step("rebuilt"):
-                kept = wh.facts().where(F.col(MONTH).isin(months)).join(versions.select(*KEY), KEY, "left_anti")
-                wh.save_months(run_id, kept.unionByName(versions))
-            wh.write_months(wh.saved_months(run_id))
+        if not wh.is_published(run_id):
+            versions.drop(MONTH).write.mode("overwrite").parquet(wh.path(f"fact_changes/run_id={run_id}"))
+            stored = wh.snapshot()["transactions"]
+            crowded = {m for m in summary["months"] if len(stored.get(m, [])) >= MOST_PARTS}
+            rebuilt = set(summary["updated_months"]) | crowded
+            if rebuilt:
+                old = wh.facts().where(F.col(MONTH).isin(sorted(rebuilt)))
+                replaced = changes.where(F.col("_action") == incremental.UPDATE).select(*KEY)
+                versions = old.join(replaced, KEY, "left_anti").unionByName(versions)
+            written = wh.write_facts(versions, run_id) if summary["months"] else set()
+            wh.publish(run_id, {m: ([] if m in rebuilt else stored.get(m, [])) + [str(run_id)] for m in written})
         if finish("publish"):
             return summary["actions"]
 
@@ -163,6 +167,7 @@ def _summarize(changes: DataFrame) -> dict:
         F.max("batch_no").alias("batch_no"),
         F.first("_mark_before", ignorenulls=True).alias("mark_before"),
         F.collect_set(F.when(writes, F.col(MONTH))).alias("months"),
+        F.collect_set(F.when(F.col("_action") == incremental.UPDATE, F.col(MONTH))).alias("updated_months"),
     ).collect()[0]
     return {
         "actions": {a: row[f"n_{a}"] for a in ACTIONS if row[f"n_{a}"]},
@@ -172,6 +177,7 @@ def _summarize(changes: DataFrame) -> dict:
         "batch_no": row["batch_no"],
         "mark_before": row["mark_before"],
         "months": sorted(row["months"]),
+        "updated_months": sorted(row["updated_months"]),
     }
 
 
@@ -208,6 +214,8 @@ def publish_backfill(
     staging is left empty, as after the last run of a batch-by-batch load.
     """
     spark = wh.spark
+    if wh.is_published(BACKFILL):
+        return
     marks = incremental.batch_marks(staged, seed, clock_base, clock_step, mark_moves_back)
     ledger_path = wh.path("changes/backfill")
     keep = [*staged.columns, "_status", "_class", "_now", "_prev", "_prev_start", "ins_time", "upd_time", "_is_last"]
@@ -224,7 +232,7 @@ def publish_backfill(
     if check["missing_required"]:
         facts.where(_missing_required()).write.mode("overwrite").parquet(wh.path("missing_required/backfill"))
 
-    wh.write_months(with_month(facts))
+    months = wh.write_facts(with_month(facts), BACKFILL)
     versions = ledger.where(F.col("_class").isin(incremental.APPENDED, incremental.INSERTED_LATE, incremental.UPDATED))
     (
         versions.select(
@@ -258,6 +266,7 @@ def publish_backfill(
         mark_rows, "mark_before timestamp_ntz, mark_after timestamp_ntz, run_time timestamp_ntz, batch_no int, run_id int"
     ).write.mode("overwrite").partitionBy("run_id").parquet(wh.path("meta_increment"))
     wh.clear_staging()
+    wh.publish(BACKFILL, {month: [BACKFILL] for month in months})
 
 
 def published_facts(wh: Warehouse) -> DataFrame:
@@ -288,8 +297,9 @@ def stage_export(repaired: DataFrame, wh: Warehouse, batch_no: int = 1) -> int:
     parsed = wh.spark.read.parquet(parsed_dir)
     export_repair.parse_rejects(parsed).write.mode("overwrite").parquet(wh.path(f"stg_rejects/batch_no={batch_no}"))
     accepted = export_repair.staged_rows(parsed).withColumn("batch_no", F.lit(batch_no).cast("int"))
-    wh.land(accepted)
-    return wh.staging().count()
+    counted = Observation()
+    wh.land(accepted.observe(counted, F.count(F.lit(1)).alias("rows")))
+    return counted.get["rows"]
 
 
 # ---------------------------------------------------------------------------
@@ -305,7 +315,7 @@ def load_user_dimension(wh: Warehouse, cardholders: DataFrame, now: dt.datetime)
     tagged_path = wh.path("work/users_tagged")
     dimensions.cardholder_rejects_and_users(cardholders, now).write.mode("overwrite").parquet(tagged_path)
     users, rejects = dimensions.split_cardholders(wh.spark.read.parquet(tagged_path), now)
-    users.write.mode("overwrite").parquet(wh.path("users"))
+    wh.replace_tables(None, ["users"], lambda: [users])
     rejects.write.mode("overwrite").parquet(wh.path("rejects/users"))
 
 
@@ -317,8 +327,7 @@ def load_card_dimension(wh: Warehouse, card_register: DataFrame, users: DataFram
     tagged_path = wh.path("restricted/work/cards_tagged")
     dimensions.card_rejects_and_cards(card_register, users).write.mode("overwrite").parquet(tagged_path)
     cards, vault, rejects = dimensions.split_cards(wh.spark.read.parquet(tagged_path), now)
-    cards.write.mode("overwrite").parquet(wh.path("cards"))
-    vault.write.mode("overwrite").parquet(wh.path("restricted/pan"))
+    wh.replace_tables(None, ["cards", "restricted/pan"], lambda: [cards, vault])
     rejects.write.mode("overwrite").parquet(wh.path("restricted/card_rejects"))
 
 
@@ -435,7 +444,7 @@ def delete_requested(
 
     Requests are KEYs; those matching no fact do nothing. The removed facts are written once
     (the run's change set), archived into history under ``run_id``, and the months they lived
-    in are rebuilt without them; a month left with no facts is emptied. Steps are journalled
+    in are rebuilt without them; a month left with no facts is dropped. Steps are journalled
     like a load run, so a failed run is started again with the same arguments.
     """
     spark = wh.spark
@@ -454,14 +463,10 @@ def delete_requested(
         wh.record(run_id, "history")
     if "publish" not in done:
         months = sorted(r[MONTH] for r in removed.select(MONTH).distinct().collect())
-        if months:
-            if "rebuilt" not in done:
-                kept = wh.facts().where(F.col(MONTH).isin(months)).join(removed.select(*KEY), KEY, "left_anti")
-                wh.save_months(run_id, kept)
-            rebuilt = wh.saved_months(run_id)
-            still = {r[MONTH] for r in rebuilt.select(MONTH).distinct().collect()}
-            wh.write_months(rebuilt)
-            wh.empty_months([m for m in months if m not in still])
+        if months and not wh.is_published(run_id):
+            kept = wh.facts().where(F.col(MONTH).isin(months)).join(removed.select(*KEY), KEY, "left_anti")
+            left = wh.write_facts(kept, run_id)
+            wh.publish(run_id, {m: [str(run_id)] if m in left else [] for m in months})
         wh.record(run_id, "publish")
 
 

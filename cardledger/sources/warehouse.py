@@ -2,8 +2,11 @@
 
 Layout (every table is read with its explicit schema, so an empty table reads back typed):
 
-* ``transactions/txn_month=YYYY-MM`` - current facts, one folder per month of transaction time,
-  one shared ``0000-00`` folder before 2018. Runs rewrite only the months they touch.
+* ``transactions/txn_month=YYYY-MM/part=RUN`` - current facts, one folder per month of transaction time (one shared
+  ``0000-00`` before 2018). A month is made of the part that rebuilt it last and of parts added since.
+* ``users``, ``cards``, ``restricted/pan`` - each in ``part=RUN``, the run that wrote it.
+* ``snapshots/N.json`` - which parts are current. Parts are never changed once written: a run writes new ones
+  beside the old and then adds a snapshot, so readers see all of its tables change at one moment.
 * ``transaction_hist/run_id=N`` - superseded versions written by run N.
 * ``transactions_bad/run_id=N`` - rows quarantined by run N, with their batch number.
 * ``meta_increment/run_id=N`` - the mark before and after run N, its batch and its clock.
@@ -13,13 +16,15 @@ Layout (every table is read with its explicit schema, so an empty table reads ba
 * ``journal/run_id=N/<step>`` - an empty marker per completed step of a run, so a retry
   resumes after the last one (markers are single file creations, not Spark jobs).
 
-Writes go to a run's own partition with overwrite, so repeating a write after a failure
-replaces what the failed attempt left instead of adding to it.
+Parts that no snapshot needs stay on disk; ``superseded_parts`` lists them for whoever may delete them.
+One run at a time may write.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +35,10 @@ from cardledger import schemas
 from cardledger.functions.dates import month_bucket
 
 MONTH = "txn_month"
+PART = "part"
 RESET = "reset="
+# A month of more parts than this is rebuilt into one by the next run that adds to it.
+MOST_PARTS = 8
 
 MARKS = T.StructType(
     [
@@ -74,9 +82,61 @@ class Warehouse:
                 return self.spark.createDataFrame([], schema)
             raise
 
+    def snapshot(self) -> dict:
+        """The current parts: ``transactions`` as {month: [parts]}, every other table as its part, and all ``runs`` published."""
+        names = sorted(n for n in self._names(self.path("snapshots")) if n.endswith(".json"))
+        if not names:
+            return {"number": 0, "transactions": {}, "tables": {}, "runs": []}
+        fs, path = self._fs(self.path(f"snapshots/{names[-1]}"))
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def publish(self, run_id: int | str | None, months: dict[str, list[str]] | None = None, tables: dict[str, str] | None = None) -> None:
+        """Make new parts current, all at once: ``months`` of facts (without parts: no facts) and whole ``tables``."""
+        old = self.snapshot()
+        facts = {m: parts for m, parts in {**old["transactions"], **(months or {})}.items() if parts}
+        new = {
+            "number": old["number"] + 1,
+            "transactions": facts,
+            "tables": {**old["tables"], **(tables or {})},
+            "runs": old["runs"] + ([] if run_id is None else [str(run_id)]),
+        }
+        fs, draft = self._fs(self.path(f"snapshots/{new['number']:08d}.draft"))
+        out = fs.create(draft, True)
+        out.write(bytearray(json.dumps(new).encode()))
+        out.close()
+        if not fs.rename(draft, self._fs(self.path(f"snapshots/{new['number']:08d}.json"))[1]):
+            raise RuntimeError("another run published at the same time")
+
+    def is_published(self, run_id: int | str) -> bool:
+        return str(run_id) in self.snapshot()["runs"]
+
+    def superseded_parts(self) -> list[str]:
+        """Folders of parts that are no longer current; deleting them frees disk and ends the life of old card numbers."""
+        now = self.snapshot()
+        kept = {f"transactions/{MONTH}={m}/{PART}={p}" for m, parts in now["transactions"].items() for p in parts}
+        kept |= {f"{table}/{PART}={p}" for table, p in now["tables"].items()}
+        folders = [f"transactions/{m}" for m in self._names(self.path("transactions")) if m.startswith(MONTH)]
+        found = {f"{f}/{p}" for f in [*folders, *now["tables"]] for p in self._names(self.path(f)) if p.startswith(PART)}
+        return sorted(self.path(f) for f in found - kept)
+
+    def _read_parts(self, table: str, schema: T.StructType, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(_with_partition(schema, PART, T.StringType())).option("basePath", self.path(table))
+        return stored.parquet(*[self.path(f"{table}/{f}") for f in folders]).drop(PART)
+
+    def table(self, name: str, schema: T.StructType) -> DataFrame:
+        part = self.snapshot()["tables"].get(name)
+        return self._read_parts(name, schema, [f"{PART}={part}"] if part else [])
+
     def facts(self) -> DataFrame:
         """Current facts with their ``txn_month`` storage column (prunes months when filtered)."""
-        return self._read("transactions", FACTS_STORED)
+        months = self.snapshot()["transactions"]
+        return self._read_parts("transactions", FACTS_STORED, [f"{MONTH}={m}/{PART}={p}" for m in sorted(months) for p in months[m]])
 
     def history(self) -> DataFrame:
         return self._read("transaction_hist", HISTORY_STORED)
@@ -91,14 +151,14 @@ class Warehouse:
         return self._read("stg_transaction", schemas.STAGED)
 
     def users(self) -> DataFrame:
-        return self._read("users", schemas.USERS)
+        return self.table("users", schemas.USERS)
 
     def cards(self) -> DataFrame:
-        return self._read("cards", schemas.CARDS)
+        return self.table("cards", schemas.CARDS)
 
     def vault(self) -> DataFrame:
         """The masked-to-real card number pairs; stored apart so access can be granted separately."""
-        return self._read("restricted/pan", schemas.VAULT)
+        return self.table("restricted/pan", schemas.VAULT)
 
     def card_rejects(self) -> DataFrame:
         return self.spark.read.parquet(self.path("restricted/card_rejects"))
@@ -133,7 +193,7 @@ class Warehouse:
     # -- writing ---------------------------------------------------------------------------
 
     def initialize(self) -> None:
-        """Create every warehouse table empty, with its schema.
+        """Make every warehouse table empty.
 
         A used warehouse starts anew in a folder of its own, ``reset=N``, with no facts, marks or journal. Its
         earlier tables, the vault among them, stay on disk until someone deletes them. Other
@@ -142,16 +202,8 @@ class Warehouse:
         names = self._names(self.home)
         if names:
             self.root = f"{self.home}/{RESET}{1 + max([int(n[len(RESET):]) for n in names if n.startswith(RESET)], default=0)}"
-        empty = [
-            ("users", schemas.USERS),
-            ("cards", schemas.CARDS),
-            ("restricted/pan", schemas.VAULT),
-            ("stg_transaction", schemas.STAGED),
-        ]
-        for table, schema in empty:
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(table))
-        for table, schema in [("transactions", FACTS_STORED)]:
-            self.spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(MONTH).parquet(self.path(table))
+        self.clear_staging()
+        self.publish(None)
 
     def record(self, run_id: int | str, step: str) -> None:
         """Mark a step of run ``run_id`` as completed."""
@@ -162,54 +214,37 @@ class Warehouse:
         """Replace one ``key=value`` partition of ``table`` with ``df`` (without the key column)."""
         df.write.mode("overwrite").parquet(self.path(f"{table}/{key}={value}"))
 
-    def replace_tables(self, run_id: int | str, tables: list[str], build: Callable[[], list[DataFrame]]) -> None:
-        """Replace dimension tables, as run ``run_id``, with what ``build`` derives from them.
+    def replace_tables(self, run_id: int | str | None, tables: list[str], build: Callable[[], list[DataFrame]]) -> None:
+        """Replace whole tables, as run ``run_id``, with what ``build`` derives from the current ones.
 
-        The new tables are saved beside the old ones and journalled before any old one is touched. A
-        retry of a run that stopped while replacing publishes the saved tables and builds nothing, because the old
-        ones may be gone. Resume a stopped run before starting another.
+        The old tables stay current until all new ones are written. Calling again for a run that published does nothing;
+        without a ``run_id`` every call counts.
         """
-        done = self.steps_done(run_id)
-        if "replaced" in done:
+        if run_id is not None and self.is_published(run_id):
             return
-        saved = {t: self.path(f"{t}.next") for t in tables}
-        if "saved" not in done:
-            for path, df in zip(saved.values(), build()):
-                df.write.mode("overwrite").parquet(path)
-            self.record(run_id, "saved")
-        for table, path in saved.items():
-            self.spark.read.parquet(path).write.mode("overwrite").parquet(self.path(table))
-        self.record(run_id, "replaced")
-
-    def save_months(self, run_id: int | str, rebuilt: DataFrame) -> None:
-        """Keep the rebuilt months of run ``run_id`` apart from the facts, and journal that they are whole."""
-        rebuilt.write.mode("overwrite").partitionBy(MONTH).parquet(self.path(f"publish/run_id={run_id}"))
-        self.record(run_id, "rebuilt")
-
-    def saved_months(self, run_id: int | str) -> DataFrame:
-        return self.spark.read.schema(FACTS_STORED).parquet(self.path(f"publish/run_id={run_id}"))
-
-    def write_months(self, df: DataFrame) -> None:
-        """Replace the facts of every month present in ``df`` (dynamic partition overwrite).
+        part = uuid.uuid4().hex[:12] if run_id is None else str(run_id)
+        for table, df in zip(tables, build()):
+            df.write.mode("overwrite").parquet(self.path(f"{table}/{PART}={part}"))
+        self.publish(run_id, tables=dict.fromkeys(tables, part))
+
+    def write_facts(self, df: DataFrame, part: int | str) -> set[str]:
+        """Write facts as a new, not yet current part of each of their months, and return these months.
 
         Rows are range-partitioned by (month, time): each task writes a contiguous stretch of
         time, so a busy month is spread over many tasks and its files carry tight min/max
         statistics on ``transaction_time`` for skipping.
         """
         (
-            df.repartitionByRange(MONTH, "transaction_time")
+            df.withColumn(PART, F.lit(str(part)))
+            .repartitionByRange(MONTH, "transaction_time")
             .sortWithinPartitions(MONTH, "transaction_time")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
+            .partitionBy(MONTH, PART)
             .parquet(self.path("transactions"))
         )
-
-    def empty_months(self, months: list[str]) -> None:
-        """Leave the given months with no facts (their folders hold an empty file set)."""
-        empty = self.spark.createDataFrame([], schemas.FACTS)
-        for m in months:
-            empty.write.mode("overwrite").parquet(self.path(f"transactions/{MONTH}={m}"))
+        months = [m for m in self._names(self.path("transactions")) if m.startswith(MONTH)]
+        return {m[len(MONTH) + 1 :] for m in months if f"{PART}={part}" in self._names(self.path(f"transactions/{m}"))}
 
     def land(self, staged: DataFrame) -> None:
         """Land a batch into staging, replacing whatever waits there."""

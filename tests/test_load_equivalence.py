@@ -2,6 +2,7 @@
 and the per-batch warehouse job (including runs that stop and resume at every step)."""
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -191,63 +192,80 @@ def test_deletion_archives_and_empties_months(spark):
     assert wh.facts().where("txn_month = '0000-00'").count() == 0
 
 
-def _lose_months_instead_of_writing(self, df):
-    """Stops a month swap where the stored months are gone and the new ones not yet in place."""
-    self.empty_months([r["txn_month"] for r in df.select("txn_month").distinct().collect()])
-    raise RuntimeError("stopped halfway")
+def _files(wh, table):
+    """Every stored file below a table, with its time of change."""
+    root = wh.path(table).removeprefix("file:")
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+
+def test_an_append_leaves_stored_files_untouched(spark):
+    wh = _uninterrupted(spark, staged_batches(spark), known_cards(spark))
+    before, facts = _files(wh, "transactions"), wh.facts().count()
+    late_and_new = [(4, 0, "2018-02-02 13:00:00", 0, 0, 1.0, "Alder", 1), (4, 1, "2018-03-01 10:00:00", 0, 0, 2.0, "Alder", 1)]
+    wh.land(staged_batches(spark, late_and_new))
+    jobs.run_increment(wh, known_cards(spark), 4, BASE + DAY * 4)
+    after = _files(wh, "transactions")
+    assert before.items() < after.items() and wh.facts().count() == facts + 2
+    assert len(wh.snapshot()["transactions"]["2018-02"]) == 2
+
+
+def test_many_small_parts_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "MOST_PARTS", 2)
+    wh = Warehouse(spark, fresh_folder(spark, "wh-test"))
+    for b in range(1, 5):
+        wh.land(staged_batches(spark, [(b, 0, f"2018-05-0{b} 10:00:00", 0, 0, 1.0, "Alder", 1)]))
+        jobs.run_increment(wh, known_cards(spark), b, BASE + DAY * b)
+        assert wh.facts().count() == b and len(wh.snapshot()["transactions"]["2018-05"]) == (b, 2)[b > 1] - (b == 3)
+    assert {p.rsplit("=")[-1] for p in wh.superseded_parts()} == {"1", "2"}
 
 
-def test_month_swap_stopped_halfway_loses_no_fact(spark, uninterrupted, monkeypatch):
+def test_readers_see_the_old_facts_until_a_run_publishes(spark, uninterrupted, monkeypatch):
     staged, cards = staged_batches(spark), known_cards(spark)
     wh = Warehouse(spark, fresh_folder(spark, "wh-test"))
+    reader = Warehouse(spark, wh.home)
     for b in (1, 2, 3):
+        before = jobs.published_facts(reader).toPandas()
         wh.land(staged.where(F.col("batch_no") == b))
         with monkeypatch.context() as patched, pytest.raises(RuntimeError):
-            patched.setattr(Warehouse, "write_months", _lose_months_instead_of_writing)
+            patched.setattr(Warehouse, "publish", _stop)
             jobs.run_increment(wh, cards, b, BASE + DAY * b)
+        assert_same_rows(jobs.published_facts(reader).toPandas(), before)
         jobs.run_increment(wh, cards, b, BASE + DAY * b)
     _assert_same_state(_state(wh), uninterrupted)
 
     request = jobs.published_facts(wh).orderBy("transaction_time").limit(1).select(*KEY)
     request = spark.createDataFrame(request.collect(), request.schema)
-    expected = jobs.published_facts(wh).join(request, KEY, "left_anti").toPandas()
+    before = jobs.published_facts(wh)
+    expected = before.join(request, KEY, "left_anti").toPandas()
     with monkeypatch.context() as patched, pytest.raises(RuntimeError):
-        patched.setattr(Warehouse, "write_months", _stop)
+        patched.setattr(Warehouse, "publish", _stop)
         jobs.delete_requested(wh, request, 9, BASE)
-    months = [r["txn_month"] for r in wh.saved_months(9).select("txn_month").distinct().collect()]
-    wh.empty_months(months)
+    assert jobs.published_facts(reader).count() == len(expected) + 1
     jobs.delete_requested(wh, request, 9, BASE)
     assert_same_rows(jobs.published_facts(wh).select(expected.columns.tolist()).toPandas(), expected)
+    assert before.count() == len(expected) + 1  # a reader that began earlier still finds its files
 
 
-def _stop(*args):
+def _stop(*args, **kwargs):
     raise RuntimeError("stopped halfway")
 
 
-def test_dimension_replacement_stopped_halfway_loses_no_row(spark, monkeypatch):
+def test_tables_are_replaced_together_or_not_at_all(spark, monkeypatch):
     wh = Warehouse(spark, fresh_folder(spark, "wh-test"))
-    numbers = spark.range(5)
-    for table in ("cards", "restricted/pan"):
-        numbers.write.parquet(wh.path(table))
+    tables, schema = ["cards", "restricted/pan"], spark.range(0).schema
 
-    def stored(table):
-        return sorted(r["id"] for r in spark.read.schema("id long").parquet(wh.path(table)).collect())
+    def stored():
+        return [sorted(r["id"] for r in wh.table(t, schema).collect()) for t in tables]
 
     def without_first():
-        return [spark.read.parquet(wh.path(t)).where("id > 0") for t in ("cards", "restricted/pan")]
-
-    real_record = Warehouse.record
-
-    def stop_before_replaced(self, run_id, step):
-        if step == "replaced":
-            numbers.limit(0).write.mode("overwrite").parquet(self.path("cards"))
-            raise RuntimeError("stopped halfway")
-        real_record(self, run_id, step)
+        return [wh.table(t, schema).where("id > 0") for t in tables]
 
+    assert stored() == [[], []]
+    wh.replace_tables(None, tables, lambda: [spark.range(5)] * 2)
     with monkeypatch.context() as patched, pytest.raises(RuntimeError):
-        patched.setattr(Warehouse, "record", stop_before_replaced)
-        wh.replace_tables("closes", ["cards", "restricted/pan"], without_first)
-    assert stored("cards") == []
+        patched.setattr(Warehouse, "publish", _stop)
+        wh.replace_tables("closes", tables, without_first)
+    assert stored() == [[0, 1, 2, 3, 4]] * 2
     for _ in range(2):
-        wh.replace_tables("closes", ["cards", "restricted/pan"], without_first)
-        assert stored("cards") == stored("restricted/pan") == [1, 2, 3, 4]
+        wh.replace_tables("closes", tables, without_first)
+        assert stored() == [[1, 2, 3, 4]] * 2
