@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardledger.functions.dates import epoch_seconds, month_bucket, parse_month_year
 from cardledger.schemas import CARD_KEY, DIFFERENT_CITIES, EXPIRED_CARD, ONLINE_CITY
@@ -196,9 +197,11 @@ def city_change_pairs(t: DataFrame, bucket_hours: int = 24) -> DataFrame:
 
 
 def card_expiries(card_register: DataFrame) -> DataFrame:
-    """Distinct parsed expiry dates per card; unparseable values are ignored."""
+    """Distinct expiry dates per card, of the export (``M/YYYY`` text) or of the loaded cards; bad values are ignored."""
+    is_text = isinstance(card_register.schema["expires"].dataType, T.StringType)
+    expires = parse_month_year(F.col("expires")) if is_text else F.col("expires")
     return (
-        card_register.select(*CARD_KEY, parse_month_year(F.col("expires")).alias("expires"))
+        card_register.select(*CARD_KEY, expires.alias("expires"))
         .where(F.col("expires").isNotNull())
         .distinct()
     )

@@ -23,10 +23,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardledger.operators import dimensions, export_repair, fraud, history, incremental, requests
-from cardledger.sources.csv_files import read_repaired_csv, write_repaired_csv, write_report_csv, write_report_csvs
-from cardledger.schemas import FACT_REQUIRED, HISTORY_UPDATE, KEY, PAYLOAD, SEED_MARK
+from cardledger.sources.csv_files import (
+    read_repaired_csv,
+    read_transaction_csv,
+    write_repaired_csv,
+    write_report_csv,
+    write_report_csvs,
+)
+from cardledger.schemas import FACT_REQUIRED, HISTORY_UPDATE, KEY, PAYLOAD, REPORT, SEED_MARK
 from cardledger.sources.warehouse import MONTH, MOST_PARTS, Warehouse, with_month
 
 BACKFILL = "backfill"
@@ -292,8 +299,30 @@ def stage_export(repaired: DataFrame, wh: Warehouse, batch_no: int = 1) -> int:
     as batch ``batch_no``) and rejected rows with their failing column. Returns the number of
     accepted rows.
     """
+    return _stage_parsed(wh, export_repair.parse_repaired(repaired), batch_no)
+
+
+def stage_csv(wh: Warehouse, path: str, batch_no: int = 1) -> dict[str, int]:
+    """Load transaction CSV files into staging by position; returns the lines ``loaded``, ``skipped`` and ``rejected``.
+
+    Lines with too many values are skipped, short ones padded with NULLs, and lines with a value that does not parse go to
+    the reject table. The same counts are written to ``stg_counts/batch_no=N``.
+    """
+    spark, lines = wh.spark, read_transaction_csv(wh.spark, path)
+    seen = Observation()
+    is_long = F.col("overlong")
+    lines = lines.observe(seen, F.count(F.lit(1)).alias("lines"), F.count(F.when(is_long, 1)).alias("skipped"))
+    loaded = _stage_parsed(wh, export_repair.parse_repaired(lines.where(~is_long)), batch_no)
+    skipped = seen.get["skipped"]
+    counts = {"loaded": loaded, "skipped": skipped, "rejected": seen.get["lines"] - skipped - loaded}
+    row = spark.createDataFrame([tuple(counts.values())], "loaded long, skipped long, rejected long")
+    row.write.mode("overwrite").parquet(wh.path(f"stg_counts/batch_no={batch_no}"))
+    return counts
+
+
+def _stage_parsed(wh: Warehouse, typed: DataFrame, batch_no: int) -> int:
     parsed_dir = wh.path(f"parsed/batch_no={batch_no}")
-    export_repair.parse_repaired(repaired).write.mode("overwrite").parquet(parsed_dir)
+    typed.write.mode("overwrite").parquet(parsed_dir)
     parsed = wh.spark.read.parquet(parsed_dir)
     export_repair.parse_rejects(parsed).write.mode("overwrite").parquet(wh.path(f"stg_rejects/batch_no={batch_no}"))
     accepted = export_repair.staged_rows(parsed).withColumn("batch_no", F.lit(batch_no).cast("int"))
@@ -470,6 +499,58 @@ def delete_requested(
         wh.record(run_id, "publish")
 
 
+# ---------------------------------------------------------------------------
+# A month of operations
+# ---------------------------------------------------------------------------
+
+# Deletions of month N are archived in history as run DELETION_RUNS + N.
+DELETION_RUNS = 1_000
+
+
+def run_month(
+    wh: Warehouse,
+    month: dt.date,
+    run_id: int,
+    now: dt.datetime,
+    staged: DataFrame,
+    card_register: DataFrame,
+    card_changes: DataFrame,
+    deletions: DataFrame,
+) -> None:
+    """One month's work, in order: load its batch, maintain cards, delete requested facts, issue the fraud report.
+
+    ``month`` is the month's first day. Of both feeds, what was changed or requested in the month is applied. The report covers the
+    month, sees the facts and cards as they then stand, and is never revised: findings go to ``reports/period=YYYY-MM``
+    and a CSV to ``report_csv/period=YYYY-MM``. A month that stopped anywhere is resumed by calling again with the
+    same arguments; steps already done are passed over.
+    """
+    until = (month + dt.timedelta(days=31)).replace(day=1)
+    period = f"period={month:%Y-%m}"
+
+    def in_month(feed: DataFrame, moment: str) -> DataFrame:
+        start, end = (F.lit(dt.datetime(d.year, d.month, 1)).cast("timestamp_ntz") for d in (month, until))
+        return feed.where((F.col(moment) >= start) & (F.col(moment) < end))
+
+    loaded = wh.steps_done(run_id)
+    if "staging" not in loaded:
+        if "changes" not in loaded:
+            wh.land(staged)
+        run_increment(wh, card_register, run_id, now)
+    apply_card_change_feed(wh, in_month(card_changes, "changed_at"), f"cards-{run_id}", now)
+    delete_requested(wh, in_month(deletions, "requested_at"), DELETION_RUNS + run_id, now)
+    if "report" not in wh.steps_done(f"month-{run_id}"):
+        report = fraud.fraud_report(wh.facts(), wh.cards(), month, until, now)
+        report.write.mode("overwrite").parquet(wh.path(f"reports/{period}"))
+        write_report_csv(wh.spark.read.parquet(wh.path(f"reports/{period}")), wh.path(f"report_csv/{period}"))
+        wh.record(f"month-{run_id}", "report")
+
+
+def issued_reports(wh: Warehouse) -> DataFrame:
+    """All findings of the monthly reports, as issued."""
+    schema = T.StructType([*REPORT.fields, T.StructField("period", T.StringType())])
+    return wh.spark.read.schema(schema).parquet(wh.path("reports")).select("period", *REPORT.names)
+
+
 # ---------------------------------------------------------------------------
 # Analysts' report requests
 # ---------------------------------------------------------------------------

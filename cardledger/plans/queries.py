@@ -665,6 +665,18 @@ def history_with_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.history().drop("run_id")
 
 
+def run_year_of_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """2018 month by month as operations ran it: load, maintain cards, delete, report; returns the issued findings."""
+    wh = _dimension_warehouse(spark, tables_dir)
+    staged, cards, changes, deletions = (
+        read_feed(spark, tables_dir, name) for name in ("staged_txns", "card_register", "card_changes", "txn_deletions")
+    )
+    for b in range(1, 13):
+        now = incremental.CLOCK_BASE + incremental.CLOCK_STEP * b
+        jobs.run_month(wh, dt.date(2018, b, 1), b, now, staged.where(F.col("batch_no") == b), cards, changes, deletions)
+    return jobs.issued_reports(wh)
+
+
 # The batch that its source sends again, and the number it then carries.
 RESENT_BATCH, RESENT_AS = 12, 14
 

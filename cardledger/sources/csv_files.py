@@ -46,6 +46,29 @@ def read_repaired_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).options(header=True, **KEEP_BLANKS).csv(path)
 
 
+# A quoted value with the comma before it; a quote within it is written twice.
+QUOTED_VALUE = r'(^|,)"(?:[^"]|"")*"'
+
+
+def read_transaction_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Transaction CSV files of any maker, read by position: an id, then the export fields as text.
+
+    Header names do not matter. Missing fields at the end of a line are NULL. ``overlong`` marks lines with more
+    values than fields, even if the extra ones are empty. ``path`` holds one folder ``source_file=NAME`` per file.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in ["id", *EXPORT_FIELDS, "_line", "source_file"]])
+    options = {"header": True, "quote": '"', "escape": '"', "columnNameOfCorruptRecord": "_line", "columnPruning": False}
+    rows = spark.read.schema(text).options(**options, **KEEP_BLANKS).csv(path)
+    # Spark keeps the whole line where its number of values is not that of the fields.
+    values = F.regexp_count(F.regexp_replace("_line", QUOTED_VALUE, "$1"), F.lit(",")) + 1
+    return rows.select(
+        "source_file",
+        F.col("id").try_cast("bigint").alias("id"),
+        *EXPORT_FIELDS,
+        F.coalesce(values > 1 + len(EXPORT_FIELDS), F.lit(False)).alias("overlong"),
+    )
+
+
 def number_in_order(df: DataFrame, order: list[str], name: str = "index", by: list[str] = ()) -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order`` (restarting for each value of ``by``) without
     moving them all into one task.

@@ -8,8 +8,10 @@ import os
 import pytest
 
 from cardledger.operators import export_repair
+from cardledger.plans import jobs
 from cardledger.session import fresh_folder
-from cardledger.sources import exports
+from cardledger.sources import csv_files, exports
+from cardledger.sources.warehouse import Warehouse
 
 
 def write_files(spark, files: dict[str, list[str]]) -> str:
@@ -60,3 +62,33 @@ def test_users_and_cards_exports_bind_by_position(spark, tiny_splits):
     c = exports.read_cards_csv(spark, cfolder).collect()
     assert len(c) == 30 and {r["user_id"] for r in c} == set(range(30))
     assert all(r["card_number"].startswith("40000012345") for r in c)
+
+
+def test_transaction_files_are_read_by_position(spark):
+    folder = write_files(spark, {})
+    os.makedirs(f"{folder}/source_file=a b.csv")
+    start, end = "2018-01-01 10:00:00,0,0,1.5,chip,7", "CA,10001,5411"
+    lines = [
+        "names,do,not,matter,a,b,c,d,e,f,g,h",
+        f"0,{start},Alder,{end},Bad PIN",
+        f'1,{start},"Alder ""East"", north",{end},',
+        f"2,{start}, Birch ,{end},Bad PIN,No Funds",
+        f"3,{start},Birch,{end},,",
+        f'4,{start},"a,b,c",{end}',
+        "5,2018-01-01 10:00:00,0",
+        "6,",
+        f"7,{start},Alder,{end},nan".replace("1.5", "much"),
+    ]
+    with open(f"{folder}/source_file=a b.csv/part.csv", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    rows = {r["id"]: r for r in csv_files.read_transaction_csv(spark, folder).collect()}
+    assert sorted(rows) == list(range(8)) and {i for i, r in rows.items() if r["overlong"]} == {2, 3}
+    assert rows[1]["merchant_city"] == 'Alder "East", north' and rows[2]["merchant_city"] == " Birch "
+    assert rows[4]["merchant_city"] == "a,b,c" and rows[4]["mcc"] == "5411" and rows[4]["err"] is None
+    assert rows[5]["card_index"] is None and rows[6]["transaction_time"] is None
+
+    wh = Warehouse(spark, fresh_folder(spark, "wh-test"))
+    assert jobs.stage_csv(wh, folder, batch_no=3) == {"loaded": 5, "skipped": 2, "rejected": 1}
+    staged = {r["id"]: r for r in wh.staging().collect()}
+    assert sorted(staged) == [0, 1, 4, 5, 6] and {r["batch_no"] for r in staged.values()} == {3}
+    assert staged[0]["err"] == "Bad PIN" and staged[0]["source_file"] == "a b.csv" and staged[5]["amount"] is None
