@@ -85,18 +85,20 @@ def key_window() -> Window:
 def classify_rows(tagged: DataFrame) -> DataFrame:
     """Add ``_status``: lost, quarantined (KEY repeated within its batch) or singleton.
 
-    Copies are counted per (batch, KEY) with a partially aggregated group-by, so a group of
-    copies holding a large share of a batch is reduced to one counter per task before the
-    shuffle; the counts are joined back, where AQE splits a skewed group over several tasks.
-    Lost rows (no usable KEY) never enter the count or its join.
+    One aggregation per (batch, KEY) counts the rows and carries one of them along, so the singletons, nearly all
+    rows, come out of a single pass without a join. It is partially aggregated: a group of copies holding a large share of a batch
+    is reduced to one row per task before the shuffle. Only the quarantined rows are looked up again, by
+    their few KEYs. Lost rows (no usable KEY) never enter either.
     """
     kept = tagged.where(F.col("_lost").isNull())
-    counts = kept.groupBy("batch_no", *KEY).agg(F.count(F.lit(1)).alias("_copies"))
-    counted = kept.join(counts, ["batch_no", *KEY], "inner").withColumn(
-        "_status", F.when(F.col("_copies") > 1, F.lit(QUARANTINED)).otherwise(F.lit(SINGLETON))
-    )
+    group = ["batch_no", *KEY]
+    rest = [c for c in tagged.columns if c not in group]
+    counted = kept.groupBy(*group).agg(F.count(F.lit(1)).alias("_copies"), F.first(F.struct(*rest)).alias("_row"))
+    single = counted.where("_copies = 1").select(*group, "_row.*").withColumn("_status", F.lit(SINGLETON))
+    repeated = kept.groupBy(*group).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").drop("_copies")
+    quarantined = kept.join(repeated, group, "left_semi").withColumn("_status", F.lit(QUARANTINED))
     lost = tagged.where(F.col("_lost").isNotNull()).withColumn("_status", F.col("_lost"))
-    return counted.drop("_copies").unionByName(lost)
+    return single.unionByName(quarantined).unionByName(lost)
 
 
 @dataclass

@@ -65,3 +65,10 @@ def test_batch_run_reads_only_touched_months(spark, warehouse):
     changes = incremental.batch_change_set(staged, cards, stored, jobs.dt.datetime(2018, 12, 31), jobs.dt.datetime(2019, 1, 14))
     text = plan(changes)
     assert re.search(r"PartitionFilters: \[txn_month#\d+ IN \(2018-03,2018-04\)\]", text)
+
+
+def test_facts_are_replayed_from_one_scan(spark):
+    d = feeds_dir("sf0.001")
+    ledger = incremental.replay_batches(read_feed(spark, d, "staged_txns"), read_feed(spark, d, "card_register"))
+    text = incremental.ledger_facts(ledger)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[id#", text)) == 1
