@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_PART = 50_000
+ROWS_PER_PART = 4_000
 
 
 def rendezvous_shard(key: list[str], weights: dict[int, float]) -> Column:
