@@ -72,3 +72,31 @@ def common_purchase_points(facts: DataFrame, disputes: DataFrame) -> DataFrame:
         .where(F.col("victims") > 0)
         .withColumn("share", F.col("victims") / F.col("cards"))
     )
+
+
+def match_disputes(facts: DataFrame, history: DataFrame, quarantine: DataFrame, disputes: DataFrame) -> DataFrame:
+    """What the warehouse holds for each dispute: (dispute_id, status, claimed, stored).
+
+    ``stored`` is the amount of the fact the dispute names. Status is the first that applies: the amounts ``agrees``; the
+    claimed amount was ``corrected`` since (an earlier version has it); it ``differs``; the transaction is ``quarantined``; or it is
+    ``unknown``. Missing amounts equal nothing. History and quarantine are reduced to distinct rows of disputed KEYs first, so
+    copies of one KEY, however many, meet a dispute once.
+    """
+    claims = disputes.select("dispute_id", *KEY, F.col("amount").alias("claimed")).dropDuplicates(["dispute_id"])
+    named = claims.select(*KEY).distinct()
+    stored = facts.select(*KEY, F.col("amount").alias("stored"), F.lit(True).alias("_fact"))
+    earlier = history.join(named, KEY, "left_semi").select(*KEY, F.col("amount").alias("claimed")).distinct()
+    aside = quarantine.join(named, KEY, "left_semi").select(*KEY).distinct()
+    status = (
+        F.when(F.col("_fact") & (F.col("stored") == F.col("claimed")), "agrees")
+        .when(F.col("_fact") & F.col("_earlier"), "corrected")
+        .when(F.col("_fact"), "differs")
+        .when(F.col("_aside"), "quarantined")
+        .otherwise("unknown")
+    )
+    return (
+        claims.join(stored, KEY, "left")
+        .join(earlier.withColumn("_earlier", F.lit(True)), [*KEY, "claimed"], "left")
+        .join(aside.withColumn("_aside", F.lit(True)), KEY, "left")
+        .select("dispute_id", status.alias("status"), "claimed", "stored")
+    )

@@ -16,6 +16,7 @@ from cardledger.operators import (
     anomalies,
     dimensions,
     export_repair,
+    features,
     fraud,
     history,
     incremental,
@@ -25,9 +26,18 @@ from cardledger.operators import (
     scoring,
 )
 from cardledger.operators import disputes as disputes_mod
-from cardledger.plans import jobs
+from cardledger.plans import corrections, jobs
 from cardledger.plans.jobs import publish_backfill, published_facts, run_increment
-from cardledger.schemas import CARD_TEXT_LIMITS, EXPORT_FIELDS, FACT_REQUIRED, HISTORY_DELETE, KEY, TXN_TEXT_LIMITS, USER_TEXT_LIMITS
+from cardledger.schemas import (
+    CARD_TEXT_LIMITS,
+    EXPORT_FIELDS,
+    FACT_REQUIRED,
+    HISTORY_DELETE,
+    KEY,
+    PAYLOAD,
+    TXN_TEXT_LIMITS,
+    USER_TEXT_LIMITS,
+)
 from cardledger.sources.csv_files import read_report_csv, write_report_csv
 from cardledger.session import fresh_folder, materialize
 from cardledger.streaming import alerts
@@ -704,3 +714,49 @@ def vault_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.apply_card_change_feed(wh, changes, "card-changes", DIMENSION_NOW)
     jobs.close_requested_cards(wh, loaded_facts(spark, tables_dir), changes, "card-closes")
     return dimensions.vault_mismatches(wh.cards(), wh.vault())
+
+
+# ---------------------------------------------------------------------------
+# Corrections of the loaded year, and what builds on them
+# ---------------------------------------------------------------------------
+
+# Run ids of corrections made after the yearly load.
+ERASURE_RUN, UNDO_RUN, RESOLVE_RUN = 200, 201, 202
+ERASURE_REASON = "GDPR erasure request"
+FAULTY_BATCH = 6
+
+
+def _loaded_year(spark: SparkSession, tables_dir: str) -> Warehouse:
+    wh = _fresh_warehouse(spark, "warehouse")
+    publish_backfill(wh, read_feed(spark, tables_dir, "staged_txns"), read_feed(spark, tables_dir, "card_register"))
+    return wh
+
+
+def erase_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erasure requests carried out in facts, history and quarantine: rows removed per requested transaction."""
+    requested = read_feed(spark, tables_dir, "txn_deletions").where(F.col("reason") == ERASURE_REASON)
+    return corrections.erase_transactions(_loaded_year(spark, tables_dir), requested, ERASURE_RUN)
+
+
+def undo_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The facts after the June batch proved faulty and every version it wrote was taken back."""
+    wh = _loaded_year(spark, tables_dir)
+    corrections.undo_batch(wh, FAULTY_BATCH, UNDO_RUN)
+    return wh.facts().select(*KEY, *PAYLOAD, F.coalesce("upd_time", "ins_time").alias("valid_from"))
+
+
+def resolve_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome per quarantined transaction: loaded if its copies agree, left for review if they contradict each other."""
+    return corrections.resolve_quarantine(_loaded_year(spark, tables_dir), RESOLVE_RUN, REPORT_NOW)
+
+
+def fraud_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training table of fraud models: each transaction's dispute label and its card's earlier use."""
+    facts = materialize(loaded_facts(spark, tables_dir), "facts")
+    return materialize(features.fraud_features(facts, read_feed(spark, tables_dir, "disputes")), "fraud-features")
+
+
+def match_disputes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dispute matched to the transaction it names, telling wrong claims from corrected and quarantined ones."""
+    wh = LoadedWarehouse(spark, tables_dir, shared=True)
+    return disputes_mod.match_disputes(wh.facts(), wh.history(), wh.quarantine(), read_feed(spark, tables_dir, "disputes"))

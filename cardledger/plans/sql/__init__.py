@@ -67,6 +67,11 @@ DEPENDS = {
     "expiry_month_review": [*_LOAD, "card_expiry_dates"],
     "history_with_deletions": [*_LOAD, "load_history"],
     "profile_at_transaction_time": [*_LOAD, "cardholder_lines", "load_cardholders"],
+    "erase_transactions": [*_LOAD, "load_history", "load_quarantine"],
+    "undo_batch": [*_LOAD, "load_history"],
+    "resolve_quarantine": [*_LOAD, "load_quarantine"],
+    "fraud_feature_table": _LOAD,
+    "match_disputes": [*_LOAD, "load_history", "load_quarantine"],
     "repair_transaction_export": [],
     "export_parsed": ["repair_transaction_export"],
     "stage_transaction_export": ["repair_transaction_export", "export_parsed"],

@@ -12,6 +12,7 @@ Layout (every table is read with its explicit schema, so an empty table reads ba
 * ``meta_increment/run_id=N`` - the mark before and after run N, its batch and its clock.
 * ``stg_transaction`` - the landed batch waiting for the next run; emptied by each run.
 * ``changes/run_id=N`` - run N's change set, kept so a retried run reuses it.
+* ``rewritten/<table>/part=RUN/run_id=N`` - what run N left in the history or the quarantine, as corrected by run RUN.
 * ``reset=N`` - all of these again, after the warehouse was emptied for the Nth time.
 * ``journal/run_id=N/<step>`` - an empty marker per completed step of a run, so a retry
   resumes after the last one (markers are single file creations, not Spark jobs).
@@ -83,10 +84,13 @@ class Warehouse:
             raise
 
     def snapshot(self) -> dict:
-        """The current parts: ``transactions`` as {month: [parts]}, every other table as its part, and all ``runs`` published."""
+        """The current parts: ``transactions`` as {month: [parts]}, every other table as its part, and all ``runs`` published.
+
+        ``rewritten`` names, per table kept by run, the part that now holds a run's rows ("" if none are left).
+        """
         names = sorted(n for n in self._names(self.path("snapshots")) if n.endswith(".json"))
         if not names:
-            return {"number": 0, "transactions": {}, "tables": {}, "runs": []}
+            return {"number": 0, "transactions": {}, "tables": {}, "rewritten": {}, "runs": []}
         fs, path = self._fs(self.path(f"snapshots/{names[-1]}"))
         stream = fs.open(path)
         try:
@@ -94,14 +98,24 @@ class Warehouse:
         finally:
             stream.close()
 
-    def publish(self, run_id: int | str | None, months: dict[str, list[str]] | None = None, tables: dict[str, str] | None = None) -> None:
-        """Make new parts current, all at once: ``months`` of facts (without parts: no facts) and whole ``tables``."""
+    def publish(
+        self,
+        run_id: int | str | None,
+        months: dict[str, list[str]] | None = None,
+        tables: dict[str, str] | None = None,
+        rewritten: dict[str, dict[str, str]] | None = None,
+    ) -> None:
+        """Make new parts current, all at once: ``months`` of facts (without parts: no facts), whole ``tables`` and ``rewritten`` runs."""
         old = self.snapshot()
+        runs = dict(old.get("rewritten", {}))
+        for table, parts in (rewritten or {}).items():
+            runs[table] = {**runs.get(table, {}), **parts}
         facts = {m: parts for m, parts in {**old["transactions"], **(months or {})}.items() if parts}
         new = {
             "number": old["number"] + 1,
             "transactions": facts,
             "tables": {**old["tables"], **(tables or {})},
+            "rewritten": runs,
             "runs": old["runs"] + ([] if run_id is None else [str(run_id)]),
         }
         fs, draft = self._fs(self.path(f"snapshots/{new['number']:08d}.draft"))
@@ -121,6 +135,12 @@ class Warehouse:
         kept |= {f"{table}/{PART}={p}" for table, p in now["tables"].items()}
         folders = [f"transactions/{m}" for m in self._names(self.path("transactions")) if m.startswith(MONTH)]
         found = {f"{f}/{p}" for f in [*folders, *now["tables"]] for p in self._names(self.path(f)) if p.startswith(PART)}
+        for table, runs in now.get("rewritten", {}).items():
+            found |= {f"{table}/{n}" for n in self._names(self.path(table)) if n.removeprefix("run_id=") in runs}
+            for part in self._names(self.path(f"rewritten/{table}")):
+                names = self._names(self.path(f"rewritten/{table}/{part}"))
+                found |= {f"rewritten/{table}/{part}/{n}" for n in names if n.startswith("run_id=")}
+            kept |= {f"rewritten/{table}/{PART}={p}/run_id={r}" for r, p in runs.items()}
         return sorted(self.path(f) for f in found - kept)
 
     def _read_parts(self, table: str, schema: T.StructType, folders: list[str]) -> DataFrame:
@@ -138,11 +158,20 @@ class Warehouse:
         months = self.snapshot()["transactions"]
         return self._read_parts("transactions", FACTS_STORED, [f"{MONTH}={m}/{PART}={p}" for m in sorted(months) for p in months[m]])
 
+    def _read_runs(self, table: str, schema: T.StructType) -> DataFrame:
+        # A table kept by run: rewritten runs come from their new parts, all others from where they were written.
+        rows, moved = self._read(table, schema), self.snapshot().get("rewritten", {}).get(table, {})
+        if not moved:
+            return rows
+        untouched = rows.where(F.col("run_id").isNull() | ~F.col("run_id").isin([int(r) for r in moved]))
+        parts = [f"{PART}={p}/run_id={r}" for r, p in moved.items() if p]
+        return untouched.unionByName(self._read_parts(f"rewritten/{table}", schema, parts))
+
     def history(self) -> DataFrame:
-        return self._read("transaction_hist", HISTORY_STORED)
+        return self._read_runs("transaction_hist", HISTORY_STORED)
 
     def quarantine(self) -> DataFrame:
-        return self._read("transactions_bad", QUARANTINE_STORED)
+        return self._read_runs("transactions_bad", QUARANTINE_STORED)
 
     def marks(self) -> DataFrame:
         return self._read("meta_increment", MARKS)
@@ -246,6 +275,13 @@ class Warehouse:
         months = [m for m in self._names(self.path("transactions")) if m.startswith(MONTH)]
         return {m[len(MONTH) + 1 :] for m in months if f"{PART}={part}" in self._names(self.path(f"transactions/{m}"))}
 
+    def write_runs(self, table: str, runs: list[int], rows: DataFrame, part: int | str) -> dict[str, str]:
+        """Write all that ``runs`` are to hold in ``table`` from now on as a new, not yet current part; returns it for ``publish``."""
+        folder = f"rewritten/{table}/{PART}={part}"
+        rows.repartitionByRange("run_id", "transaction_time").write.mode("overwrite").partitionBy("run_id").parquet(self.path(folder))
+        written = self._names(self.path(folder))
+        return {str(r): str(part) if f"run_id={r}" in written else "" for r in runs}
+
     def land(self, staged: DataFrame) -> None:
         """Land a batch into staging, replacing whatever waits there."""
         staged.select(*[f.name for f in schemas.STAGED.fields]).write.mode("overwrite").parquet(
