@@ -11,8 +11,8 @@ Both rules see only the report set T: transactions strictly inside the period wh
 not exactly ``ONLINE`` (rows with no city are left out too). Findings are de-duplicated on
 (fraud_dt, client_id, fraud_type), so two anchors with the same latest partner collapse.
 
-Reports may cover several periods at once (monthly backfills, analysts' requests): every rule
-takes ``by``, the columns naming a period, and evaluates each period independently.
+Reports may cover several periods at once (monthly backfills, analysts' requests): ``findings_per_period`` finds fraud
+once for all of them, however much they overlap.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardledger.functions.dates import epoch_seconds, month_bucket, parse_month_year
-from cardledger.schemas import CARD_KEY, DIFFERENT_CITIES, EXPIRED_CARD, ONLINE_CITY
+from cardledger.schemas import CARD_KEY, DIFFERENT_CITIES, EXPIRED_CARD, KEY, ONLINE_CITY
 
 DAY_SECONDS = 24 * 3600
 
@@ -69,25 +69,26 @@ def report_set(facts: DataFrame, start: dt.date | str, end: dt.date | str) -> Da
     return facts.where(cond).select("transaction_time", "user_id", "card_index", "merchant_city")
 
 
-def report_sets(facts: DataFrame, periods: DataFrame, by: Sequence[str]) -> DataFrame:
-    """T for many periods at once: each fact joined to every period holding it.
-
-    ``periods`` has the ``by`` columns plus ``start_date`` and ``end_date`` (exclusive midnights).
-    Periods are expanded to one row per covered day and joined on the day, so no fact is compared
-    with a period of other days.
-    """
-    t = facts.where(F.col("merchant_city") != F.lit(ONLINE_CITY)).select(
-        "transaction_time", "user_id", "card_index", "merchant_city"
+def _period_days(periods: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per period and day it covers: ``_day``, the period's first midnight, and whether the day is its ``_last``."""
+    day = F.sequence("start_date", F.date_sub("end_date", 1), F.expr("INTERVAL 1 DAY"))
+    return (
+        periods.where(F.col("start_date") < F.col("end_date"))
+        .select(*by, "start_date", "end_date", F.explode(day).alias("_day"))
+        .select(
+            *by,
+            "_day",
+            F.col("start_date").cast("timestamp_ntz").alias("_start"),
+            (F.col("_day") == F.date_sub("end_date", 1)).alias("_last"),
+        )
     )
-    p = periods.select(
-        *by,
-        F.col("start_date").cast("timestamp_ntz").alias("_start"),
-        F.col("end_date").cast("timestamp_ntz").alias("_end"),
-    ).where(F.col("_start") < F.col("_end"))
-    inside = (F.col("transaction_time") > F.col("_start")) & (F.col("transaction_time") < F.col("_end"))
-    days = p.withColumn("_d", F.explode(F.sequence(F.to_date("_start"), F.to_date("_end"), F.expr("INTERVAL 1 DAY"))))
-    joined = t.withColumn("_d", F.to_date("transaction_time")).join(days, "_d").where(inside)
-    return joined.drop("_d", "_start", "_end")
+
+
+def uses_in_periods(facts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Non-online uses on any day that ``periods`` cover, each once however many periods overlap there."""
+    t = facts.where(F.col("merchant_city") != F.lit(ONLINE_CITY)).select(*KEY, "merchant_city")
+    covered = _period_days(periods, []).select("_day").distinct()
+    return t.withColumn("_day", F.to_date("transaction_time")).join(covered, "_day", "left_semi").drop("_day")
 
 
 def _with_buckets(t: DataFrame, bucket_hours: int = 24, looks_back: bool = False) -> DataFrame:
@@ -265,18 +266,16 @@ def restatements(issued: DataFrame, final: DataFrame) -> DataFrame:
     return seen.where("_least = _most").select(*finding, change.alias("change"))
 
 
-def fraud_findings(t: DataFrame, card_register: DataFrame, now: dt.datetime, by: Sequence[str] = ()) -> DataFrame:
+def fraud_findings(t: DataFrame, card_register: DataFrame, now: dt.datetime) -> DataFrame:
     """Both rules over T, labelled, stamped with the report time and de-duplicated."""
     report_dt = F.lit(now).cast("timestamp_ntz")
-    cities = city_change_findings(t, by).select(
-        *by,
+    cities = city_change_findings(t).select(
         "fraud_dt",
         F.col("user_id").alias("client_id"),
         F.lit(DIFFERENT_CITIES).alias("fraud_type"),
         report_dt.alias("report_dt"),
     )
-    expired = expired_findings(t, card_register, by).select(
-        *by,
+    expired = expired_findings(t, card_register).select(
         "fraud_dt",
         F.col("user_id").alias("client_id"),
         F.lit(EXPIRED_CARD).alias("fraud_type"),
@@ -296,12 +295,39 @@ def fraud_report(
     return fraud_findings(report_set(facts, start, end), card_register, now)
 
 
-def fraud_report_for_periods(
-    facts: DataFrame,
-    card_register: DataFrame,
-    periods: DataFrame,
-    now: dt.datetime,
-    by: Sequence[str],
+def findings_per_period(
+    uses: DataFrame, card_register: DataFrame, periods: DataFrame, now: dt.datetime, by: Sequence[str]
 ) -> DataFrame:
-    """The fraud report of each period in ``periods`` (keyed by ``by``), in one distributed pass."""
-    return fraud_findings(report_sets(facts, periods, by), card_register, now, by)
+    """The fraud report of each period in ``periods``, keyed by ``by``, from the ``uses_in_periods``.
+
+    ``periods`` has the ``by`` columns plus ``start_date`` and ``end_date`` (exclusive midnights). Both rules run once over all
+    uses; only their findings meet the periods. A period's end changes a different-cities finding only on its last day, where
+    partners after the end must not count. These days are judged a second time, each on its own. ``uses`` is read three times,
+    so callers write it first.
+    """
+    days = _period_days(periods, by)
+    uses = uses.withColumn("_day", F.to_date("transaction_time"))
+    last_days = days.where("_last").select("_day").distinct()
+    cut = city_change_findings(uses.join(last_days, "_day", "left_semi"), ["_day"]).drop("_day").withColumn("_last", F.lit(True))
+    cities = (
+        city_change_findings(uses)
+        .withColumn("_last", F.lit(False))
+        .unionByName(cut)
+        .groupBy("user_id", "fraud_dt", "_last", F.to_date("anchor_time").alias("_day"))
+        .agg(F.max("anchor_time").alias("_anchor"))
+        .join(days, ["_day", "_last"])
+        .where(F.col("_anchor") > F.col("_start"))
+        .select(*by, "fraud_dt", "user_id", F.lit(DIFFERENT_CITIES).alias("fraud_type"))
+        .distinct()
+    )
+    expired = (
+        expired_findings(uses, card_register, ["_day"])
+        .join(days, "_day")
+        .where(F.col("fraud_dt") > F.col("_start"))
+        .groupBy(*by, "user_id")
+        .agg(F.max("fraud_dt").alias("fraud_dt"))
+        .select(*by, "fraud_dt", "user_id", F.lit(EXPIRED_CARD).alias("fraud_type"))
+    )
+    return cities.unionByName(expired).select(
+        *by, "fraud_dt", F.col("user_id").alias("client_id"), "fraud_type", F.lit(now).cast("timestamp_ntz").alias("report_dt")
+    )

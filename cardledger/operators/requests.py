@@ -1,14 +1,11 @@
-"""Analysts' fraud-report requests: validation and one report per valid request."""
+"""Analysts' fraud-report requests: each is checked before it is answered."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.dates import parse_iso_date
-from cardledger.operators import fraud
 
 VALID = "valid"
 REJECTED = "rejected"
@@ -32,13 +29,3 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         start.alias("start_date"),
         end.alias("end_date"),
     )
-
-
-def reports_for_requests(
-    facts: DataFrame, card_register: DataFrame, checked: DataFrame, now: dt.datetime
-) -> DataFrame:
-    """Findings of every valid request, tagged with ``request_id``; overlapping requests each get theirs."""
-    periods = checked.where(F.col("status") == VALID).select("request_id", "start_date", "end_date")
-    return fraud.fraud_report_for_periods(facts, card_register, periods, now, ["request_id"]).select(
-        "request_id", "fraud_dt", "client_id", "fraud_type", "report_dt"
-    )

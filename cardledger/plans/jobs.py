@@ -567,21 +567,20 @@ def answer_requests(
     folder per valid request under ``out_dir/reports/request_id=N``. Returns all findings tagged
     with their request.
 
-    The report sets of all requests are built in one pass (a fact joins every request whose
-    period holds it) and written once; all report files are numbered and written in one more
-    pass, and the header-only files of requests without findings in another.
+    The uses that any request covers are written once, and fraud is found once for all requests, however much they
+    overlap. All report files are numbered and written in one more pass, and the header-only files of requests
+    without findings in another.
     """
     spark = facts.sparkSession
     checked_path = f"{out_dir}/request_checks"
     requests.validate_requests(report_requests).write.mode("overwrite").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
     periods = checked.where(F.col("status") == requests.VALID).select("request_id", "start_date", "end_date")
-    sets_path = f"{out_dir}/report_sets"
-    fraud.report_sets(facts, periods, ["request_id"]).write.mode("overwrite").parquet(sets_path)
+    uses_path = f"{out_dir}/report_uses"
+    fraud.uses_in_periods(facts, periods).write.mode("overwrite").parquet(uses_path)
     findings_path = f"{out_dir}/findings"
-    fraud.fraud_findings(spark.read.parquet(sets_path), card_register, now, ["request_id"]).write.mode(
-        "overwrite"
-    ).parquet(findings_path)
+    found = fraud.findings_per_period(spark.read.parquet(uses_path), card_register, periods, now, ["request_id"])
+    found.write.mode("overwrite").parquet(findings_path)
     findings = spark.read.parquet(findings_path)
     write_report_csvs(findings, periods, "request_id", f"{out_dir}/reports")
     return findings.select("request_id", "fraud_dt", "client_id", "fraud_type", "report_dt")

@@ -220,8 +220,8 @@ def fraud_report_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fraud report backfilled month by month for 2018, each month its own period."""
     wh = LoadedWarehouse(spark, tables_dir)
     periods = month_periods(spark, 2018)
-    t = materialize(fraud.report_sets(wh.facts(), periods, ["period"]), "report-sets")
-    return fraud.fraud_findings(t, wh.card_register, REPORT_NOW, ["period"])
+    uses = materialize(fraud.uses_in_periods(wh.facts(), periods), "report-uses")
+    return fraud.findings_per_period(uses, wh.card_register, periods, REPORT_NOW, ["period"])
 
 
 def fraud_findings_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,8 +276,8 @@ def fraud_report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame
     versions = history.transaction_versions(wh.facts(), wh.history())
     then = versions.where((F.col("valid_from") <= clock) & (F.col("valid_to").isNull() | (clock < F.col("valid_to"))))
     issued, final = (
-        fraud.fraud_findings(
-            materialize(fraud.report_sets(facts, periods, ["period"]), "report-sets"), wh.card_register, REPORT_NOW, ["period"]
+        fraud.findings_per_period(
+            materialize(fraud.uses_in_periods(facts, periods), "report-uses"), wh.card_register, periods, REPORT_NOW, ["period"]
         )
         for facts in (then, wh.facts())
     )

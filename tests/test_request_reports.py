@@ -87,3 +87,28 @@ def test_requests_without_findings_share_one_write(spark):
         assert [r["Client_ID"] for r in read_report_csv(spark, f"{folder}/request_id=3").orderBy("index").collect()] == [1, 2]
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert jobs_run[0] == jobs_run[1] > 0
+
+
+def test_overlapping_periods_each_get_the_report_of_their_own(spark):
+    """Uses at midnight, at the edges of periods and in the last day before an end, on random cards."""
+    import datetime as dt
+    import random
+
+    from cardledger.operators import fraud
+
+    rng = random.Random(5)
+    first = dt.datetime(2018, 5, 1)
+    moments = [(first + dt.timedelta(hours=6 * h), u, c) for h in range(40) for u in (1, 2) for c in (0, 1)]
+    rows = [(*m, rng.choice(["Rome", "Oslo", "ONLINE", None])) for m in rng.sample(moments, 90)]
+    facts = spark.createDataFrame(rows, "transaction_time timestamp_ntz, user_id long, card_index int, merchant_city string")
+    cards = spark.createDataFrame([(1, 0, "5/2018"), (2, 1, "04/2018")], "user_id long, card_index int, expires string")
+    days = [dt.date(2018, 5, 1) + dt.timedelta(days=d) for d in range(11)]
+    bounds = [(1, days[0], days[10]), (2, days[2], days[5]), (3, days[4], days[5]), (4, days[3], days[8]), (5, days[6], days[6]), (6, days[7], days[2])]
+    periods = spark.createDataFrame(bounds, "n int, start_date date, end_date date")
+    uses = fraud.uses_in_periods(facts, periods)
+    got = fraud.findings_per_period(uses, cards, periods, queries.REPORT_NOW, ["n"]).collect()
+    expected = [
+        (n, *r) for n, start, end in bounds for r in fraud.fraud_report(facts, cards, start, end, queries.REPORT_NOW).collect()
+    ]
+    assert sorted(tuple(r) for r in got) == sorted(expected)
+    assert {r["n"] for r in got} >= {1, 2, 4}
