@@ -121,7 +121,8 @@ def city_change_findings(t: DataFrame, by: Sequence[str] = (), bucket_hours: int
     time (unique, as time is part of the key), ``_p`` carries the latest earlier time in a city
     other than the row's own. For an anchor, the last row L of its 24-hour frame decides: if L's
     city differs, L is the latest partner; otherwise ``L._p`` is, provided it is not before the
-    anchor. Returns ``by`` columns, user_id, card_index, anchor time and city, and ``fraud_dt``.
+    anchor. L is found by a running maximum that reaches 24 hours ahead, so a busy day costs no more per row than a
+    quiet one. Returns ``by`` columns, user_id, card_index, anchor time and city, and ``fraud_dt``.
     """
     part = [*by, *CARD_KEY, "_bucket"]
     rows = _with_buckets(t, bucket_hours).withColumn("_sec", epoch_seconds(F.col("transaction_time")))
@@ -133,7 +134,7 @@ def city_change_findings(t: DataFrame, by: Sequence[str] = (), bucket_hours: int
         "_p", F.last("_turn", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     last_in_frame = F.max(F.struct("_sec", "merchant_city", "transaction_time", "_p")).over(
-        Window.partitionBy(*part).orderBy("_sec").rangeBetween(0, DAY_SECONDS)
+        Window.partitionBy(*part).orderBy("_sec").rangeBetween(Window.unboundedPreceding, DAY_SECONDS)
     )
     rows = rows.withColumn("_l", last_in_frame)
     partner = F.when(
@@ -158,13 +159,17 @@ def city_change_members(t: DataFrame, by: Sequence[str] = (), bucket_hours: int
     """T with ``in_city_change``: the row is the anchor or the partner of some different-cities pair.
 
     A row takes part exactly when its card was used in another city within 24 hours before or
-    after it, i.e. when the cities in that two-sided frame are not all the same.
+    after it, i.e. when the cities in that two-sided frame are not all the same. Then the last change of city up to the
+    frame's end starts (``_left``: the last use in the old city) within the frame. That is a running maximum, so a busy
+    day costs no more per row than a quiet one.
     """
     part = [*by, *CARD_KEY, "_bucket"]
     rows = _with_buckets(t, bucket_hours, looks_back=True).withColumn("_sec", epoch_seconds(F.col("transaction_time")))
-    frame = Window.partitionBy(*part).orderBy("_sec").rangeBetween(-DAY_SECONDS, DAY_SECONDS)
-    involved = F.min("merchant_city").over(frame) != F.max("merchant_city").over(frame)
-    return rows.withColumn("in_city_change", involved).where(F.col("_own")).drop("_bucket", "_own", "_sec")
+    w = Window.partitionBy(*part).orderBy("_sec", "merchant_city")
+    rows = rows.withColumn("_left", F.when(F.lag("merchant_city").over(w) != F.col("merchant_city"), F.lag("_sec").over(w)))
+    up_to_end = Window.partitionBy(*part).orderBy("_sec").rangeBetween(Window.unboundedPreceding, DAY_SECONDS)
+    involved = F.coalesce(F.max("_left").over(up_to_end) >= F.col("_sec") - DAY_SECONDS, F.lit(False))
+    return rows.withColumn("in_city_change", involved).where(F.col("_own")).drop("_bucket", "_own", "_sec", "_left")
 
 
 def city_change_pairs(t: DataFrame, bucket_hours: int = 24) -> DataFrame:

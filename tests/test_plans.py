@@ -72,3 +72,11 @@ def test_facts_are_replayed_from_one_scan(spark):
     ledger = incremental.replay_batches(read_feed(spark, d, "staged_txns"), read_feed(spark, d, "card_register"))
     text = incremental.ledger_facts(ledger)._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"Relation \[id#", text)) == 1
+
+
+@pytest.mark.parametrize("rule", [fraud.city_change_findings, fraud.city_change_members])
+def test_city_rules_read_each_use_once_per_window(spark, rule):
+    """A frame that slides along with its row would be read anew for every use of a busy card's day."""
+    t = fraud.report_set(read_feed(spark, feeds_dir("sf0.001"), "staged_txns"), "2018-01-01", "2019-01-01")
+    starts = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", plan(rule(t)))
+    assert starts and set(starts) == {"unboundedpreceding$()"}
