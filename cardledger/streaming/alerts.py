@@ -5,17 +5,17 @@ with the run that wrote it. Versions can arrive late and out of order, so every
 per group, the latest version of each KEY (highest run id wins) and recomputes the group's
 result when it changes, emitting a new revision.
 
-Groups are bounded by time, never by card or client alone, so a card carrying a large share
-of all rows is spread over many groups and no state grows with the whole history. Each group
-is one card over a bucket of ``bucket_days`` (a week by default; fewer, larger groups mean
-fewer Python calls, smaller ones less state each):
+A group is a bucket of ``bucket_days`` (a week by default) of one of ``CARD_GROUPS`` sets of cards. Thousands of cards
+share a group, because every group costs a Python call per micro-batch that touches it, and numpy works on all of
+its cards at once. Groups are bounded by time, so no state grows with the whole history, and a card carrying a large share
+of all rows is spread over many groups:
 
 * different cities - the bucket's uses, plus the next bucket's first 24 hours as partners;
-* expired card     - the bucket's expired uses;
+* expired card     - the bucket's uses after the card's expiry;
 * hourly activity  - the bucket's uses, reported per hour.
 
-State lives in the stream's checkpoint (``applyInPandasWithState``); pandas works on one
-group's rows at a time while Spark shuffles and checkpoints the groups.
+Results are revised card by card: only cards with new versions emit theirs again. State lives in the stream's checkpoint
+(``applyInPandasWithState``) while Spark shuffles and checkpoints the groups.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardledger.functions.dates import epoch_seconds, from_epoch_seconds
 from cardledger.operators.fraud import DAY_SECONDS, card_expiries
-from cardledger.schemas import ONLINE_CITY
+from cardledger.schemas import CARD_KEY, ONLINE_CITY
 from cardledger.session import ship_package
 from cardledger.sources.warehouse import Warehouse
 from cardledger.streaming.revisions import latest_revisions, revision_sink
@@ -55,17 +56,10 @@ FEED = T.StructType(
     ]
 )
 
-# State of a group: the latest version of each KEY in it, as parallel arrays.
-ROWS_STATE = T.StructType(
-    [
-        T.StructField("sec", T.ArrayType(T.LongType())),
-        T.StructField("run", T.ArrayType(T.IntegerType())),
-        T.StructField("text", T.ArrayType(T.StringType())),
-        T.StructField("num", T.ArrayType(T.DoubleType())),
-        T.StructField("flag", T.ArrayType(T.BooleanType())),
-        T.StructField("version", T.LongType()),
-    ]
-)
+# State of a group: the latest version of each KEY in it, as an Arrow stream (numbers one by one would cost far more).
+ROWS_STATE = T.StructType([T.StructField("rows", T.BinaryType()), T.StructField("version", T.LongType())])
+
+CARD_GROUPS = 32
 
 
 def change_stream(spark: SparkSession, wh: Warehouse, files_per_trigger: int = 1) -> DataFrame:
@@ -79,28 +73,44 @@ def change_stream(spark: SparkSession, wh: Warehouse, files_per_trigger: int = 1
 
 
 def _merge_rows(state: GroupState, batches: Iterator[pd.DataFrame]) -> tuple[pd.DataFrame, int]:
-    """The group's rows after this micro-batch (latest run per second) and its next version."""
-    parts = [pdf[["sec", "run", "text", "num", "flag"]] for pdf in batches]
+    """Save the group's rows after this micro-batch (latest run per KEY); returns those of cards it touched and their version.
+
+    Rows come sorted by card and time, with the card's number within the group as ``card``.
+    """
+    parts, version = [pdf.drop(columns=["cards", "bucket"]).assign(new=True) for pdf in batches], 1
     if state.exists:
-        sec, run, text, num, flag, version = state.get
-        parts.insert(0, pd.DataFrame({"sec": sec, "run": run, "text": text, "num": num, "flag": flag}))
-    else:
-        version = 0
+        stored, before = state.get
+        version = before + 1
+        parts.insert(0, pa.ipc.open_stream(stored).read_pandas().assign(new=False))
     rows = pd.concat(parts, ignore_index=True)
-    rows = rows.sort_values(["sec", "run"]).drop_duplicates("sec", keep="last").reset_index(drop=True)
-    return rows, int(version) + 1
-
-
-def _save(state: GroupState, rows: pd.DataFrame, version: int) -> None:
-    state.update(
-        (
-            rows["sec"].astype("int64").tolist(),
-            rows["run"].astype("int32").tolist(),
-            rows["text"].tolist(),
-            rows["num"].astype("float64").tolist(),
-            rows["flag"].astype(bool).tolist(),
-            version,
-        )
+    user, card, sec = (rows[c].to_numpy(dtype=np.int64) for c in (*CARD_KEY, "sec"))
+    order = np.lexsort((rows["run"].to_numpy(), sec, card, user))
+    user, card, sec = user[order], card[order], sec[order]
+    next_card = np.append((user[1:] != user[:-1]) | (card[1:] != card[:-1]), True)
+    latest = next_card | np.append(sec[1:] != sec[:-1], True)
+    number = np.cumsum(next_card) - next_card
+    touched = np.bincount(number, weights=rows["new"].to_numpy(dtype=bool)[order]) > 0
+    rows = rows.drop(columns="new").iloc[order[latest]]
+    saved = pa.RecordBatch.from_pandas(rows, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, saved.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as out:
+        out.write_batch(saved)
+    state.update((sink.getvalue().to_pybytes(), version))
+    return rows.assign(card=number[latest])[touched[number[latest]]], version
+
+
+def _revision(key: tuple, version: int, cards: pd.DataFrame, **columns) -> pd.DataFrame:
+    """Result rows of the group ``key``, one for each row of ``cards``."""
+    ids = {c: cards[c].to_numpy() for c in CARD_KEY}
+    return pd.DataFrame({**ids, "bucket": key[1], "version": version, **columns})
+
+
+def _grouped(rows: DataFrame, function, result: T.StructType) -> DataFrame:
+    cards = F.pmod(F.xxhash64(*CARD_KEY), F.lit(CARD_GROUPS)).cast("int")
+    return (
+        rows.withColumn("cards", cards)
+        .groupBy("cards", "bucket")
+        .applyInPandasWithState(function, result, ROWS_STATE, "update", GroupStateTimeout.NoTimeout)
     )
 
 
@@ -136,18 +146,18 @@ CITY_OUT = T.StructType(
 
 
 def _city_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    user, card, bucket = key
     rows, version = _merge_rows(state, batches)
-    _save(state, rows, version)
-    t = rows[rows["text"].notna() & (rows["text"] != ONLINE_CITY)]
-    sec = t["sec"].to_numpy(dtype=np.int64)
-    partners = latest_partners(sec, t["text"].to_numpy(dtype=object))
-    own = t["flag"].to_numpy(dtype=bool)
-    found = np.unique(partners[(partners >= 0) & own])
-    fraud = [None] + [int(x) for x in found]
-    yield pd.DataFrame(
-        {"user_id": user, "card_index": card, "bucket": bucket, "version": version, "fraud_sec": pd.array(fraud, dtype="Int64")}
-    )
+    cards = rows.drop_duplicates("card")
+    yield _revision(key, version, cards, fraud_sec=pd.array([None] * len(cards), dtype="Int64"))
+    t = rows[rows["city"].notna() & (rows["city"] != ONLINE_CITY)]
+    if len(t):
+        # All cards on one line of time, too far apart to be each other's partners.
+        sec = t["sec"].to_numpy(dtype=np.int64)
+        shift = t["card"].to_numpy() * (sec.max() - sec.min() + 2 * DAY_SECONDS) - sec.min()
+        partners = latest_partners(sec + shift, t["city"].to_numpy(dtype=object))
+        found = t.assign(fraud_sec=partners - shift)[(partners >= 0) & t["own"].to_numpy(dtype=bool)]
+        found = found.drop_duplicates(["card", "fraud_sec"])
+        yield _revision(key, version, found, fraud_sec=pd.array(found["fraud_sec"], dtype="Int64"))
 
 
 def city_change_alerts(changes: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
@@ -165,8 +175,7 @@ def city_change_alerts(changes: DataFrame, bucket_days: int = BUCKET_DAYS) -> Da
         "card_index",
         sec.alias("sec"),
         F.col("run_id").alias("run"),
-        F.col("merchant_city").alias("text"),
-        F.lit(None).cast("double").alias("num"),
+        F.col("merchant_city").alias("city"),
         own.alias("_own_bucket"),
         F.explode(F.when(near_start, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("_shift"),
     )
@@ -176,13 +185,10 @@ def city_change_alerts(changes: DataFrame, bucket_days: int = BUCKET_DAYS) -> Da
         (F.col("_own_bucket") - F.col("_shift")).alias("bucket"),
         "sec",
         "run",
-        "text",
-        "num",
-        (F.col("_shift") == 0).alias("flag"),
-    )
-    return rows.groupBy("user_id", "card_index", "bucket").applyInPandasWithState(
-        _city_group, CITY_OUT, ROWS_STATE, "update", GroupStateTimeout.NoTimeout
+        "city",
+        (F.col("_shift") == 0).alias("own"),
     )
+    return _grouped(rows, _city_group, CITY_OUT)
 
 
 EXPIRED_OUT = T.StructType(
@@ -197,38 +203,30 @@ EXPIRED_OUT = T.StructType(
 
 
 def _expired_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    user, card, bucket = key
     rows, version = _merge_rows(state, batches)
-    _save(state, rows, version)
-    expired = rows[rows["flag"].astype(bool)]
-    latest = int(expired["sec"].max()) if len(expired) else None
-    yield pd.DataFrame(
-        {"user_id": [user], "card_index": [card], "bucket": [bucket], "version": [version], "fraud_sec": pd.array([latest], dtype="Int64")}
-    )
+    latest = rows["sec"].where(rows["in_person"].astype(bool)).groupby(rows["card"]).max()
+    yield _revision(key, version, rows.drop_duplicates("card"), fraud_sec=pd.array(latest.to_numpy(), dtype="Int64"))
 
 
 def expired_card_alerts(changes: DataFrame, card_register: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
-    """Stream of revisions of each (card, bucket)'s latest use after the card's expiry (non-online)."""
-    expiry = card_expiries(card_register).groupBy("user_id", "card_index").agg(F.min("expires").alias("_exp"))
-    joined = changes.join(expiry, ["user_id", "card_index"], "left")
-    expired = (
-        F.col("merchant_city").isNotNull()
-        & (F.col("merchant_city") != F.lit(ONLINE_CITY))
-        & F.coalesce(F.col("transaction_time") > F.col("_exp").cast("timestamp_ntz"), F.lit(False))
-    )
-    rows = joined.select(
-        "user_id",
-        "card_index",
-        _bucket(epoch_seconds(F.col("transaction_time")), bucket_days).alias("bucket"),
-        epoch_seconds(F.col("transaction_time")).alias("sec"),
-        F.col("run_id").alias("run"),
-        F.lit(None).cast("string").alias("text"),
-        F.lit(None).cast("double").alias("num"),
-        expired.alias("flag"),
-    )
-    return rows.groupBy("user_id", "card_index", "bucket").applyInPandasWithState(
-        _expired_group, EXPIRED_OUT, ROWS_STATE, "update", GroupStateTimeout.NoTimeout
+    """Stream of revisions of each (card, bucket)'s latest use after the card's expiry (non-online).
+
+    A use's time never changes, so only uses after the expiry are kept; whether they are online may be corrected later.
+    """
+    expiry = card_expiries(card_register).groupBy(*CARD_KEY).agg(F.min("expires").alias("_exp"))
+    sec = epoch_seconds(F.col("transaction_time"))
+    rows = (
+        changes.join(expiry, CARD_KEY)
+        .where(F.col("transaction_time") > F.col("_exp").cast("timestamp_ntz"))
+        .select(
+            *CARD_KEY,
+            _bucket(sec, bucket_days).alias("bucket"),
+            sec.alias("sec"),
+            F.col("run_id").alias("run"),
+            F.coalesce(F.col("merchant_city") != F.lit(ONLINE_CITY), F.lit(False)).alias("in_person"),
+        )
     )
+    return _grouped(rows, _expired_group, EXPIRED_OUT)
 
 
 HOURLY_OUT = T.StructType(
@@ -245,20 +243,18 @@ HOURLY_OUT = T.StructType(
 
 
 def _hourly_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    user, card, bucket = key
     rows, version = _merge_rows(state, batches)
-    _save(state, rows, version)
-    hours = rows.assign(hour_sec=rows["sec"] - rows["sec"] % 3600).groupby("hour_sec")
-    summary = hours.agg(txn_count=("sec", "size"), amount_total=("num", lambda v: v.sum(min_count=1))).reset_index()
-    marker = pd.DataFrame({"hour_sec": [None], "txn_count": [0], "amount_total": [None]})
-    out = pd.concat([marker, summary], ignore_index=True)
-    out.insert(0, "user_id", user)
-    out.insert(1, "card_index", card)
-    out.insert(2, "bucket", bucket)
-    out.insert(4, "version", version)
-    out["hour_sec"] = pd.array(out["hour_sec"], dtype="Int64")
-    out["amount_total"] = out["amount_total"].astype("float64")
-    yield out[["user_id", "card_index", "bucket", "hour_sec", "version", "txn_count", "amount_total"]]
+    rows = rows.assign(hour_sec=rows["sec"] - rows["sec"] % 3600)
+    hours = rows.groupby(["card", "hour_sec"], sort=False)["amount"]
+    first = rows.drop_duplicates(["card", "hour_sec"])
+    yield _revision(
+        key,
+        version,
+        first,
+        hour_sec=first["hour_sec"].to_numpy(),
+        txn_count=hours.size().to_numpy(),
+        amount_total=hours.sum(min_count=1).to_numpy(dtype=np.float64),
+    )[HOURLY_OUT.names]
 
 
 def hourly_card_activity(changes: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
@@ -270,13 +266,9 @@ def hourly_card_activity(changes: DataFrame, bucket_days: int = BUCKET_DAYS) ->
         _bucket(sec, bucket_days).alias("bucket"),
         sec.alias("sec"),
         F.col("run_id").alias("run"),
-        F.lit(None).cast("string").alias("text"),
-        F.col("amount").alias("num"),
-        F.lit(True).alias("flag"),
-    )
-    return rows.groupBy("user_id", "card_index", "bucket").applyInPandasWithState(
-        _hourly_group, HOURLY_OUT, ROWS_STATE, "update", GroupStateTimeout.NoTimeout
+        "amount",
     )
+    return _grouped(rows, _hourly_group, HOURLY_OUT)
 
 
 def run_to_end(revisions: DataFrame, sink_path: str, checkpoint: str, state_partitions: int | None = None) -> None:

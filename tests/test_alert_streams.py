@@ -1,10 +1,13 @@
 """Alerts computed continuously from the load's change feed end equal to the batch rules."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from cardledger.operators import fraud
 from cardledger.plans import queries
+from cardledger.streaming import alerts
 from tests.frames import assert_same_rows, feeds_dir
 
 
@@ -55,3 +58,28 @@ def test_city_alerts_resume_from_checkpoint_as_batches_arrive(spark, small):
         alerts.run_to_end(stream, sink, checkpoint)
     expected = fraud.city_change_findings(t).select(F.col("user_id").alias("client_id"), "fraud_dt").distinct()
     assert_same_rows(alerts.current_city_alerts(spark, sink).toPandas(), expected.toPandas())
+
+
+def _state_groups(spark, tmp_path, alert):
+    """Groups whose state is kept after one week of 400 cards (uses made up for the test)."""
+    day = F.lit(dt.datetime(2018, 1, 8)).cast("timestamp_ntz")
+    feed = spark.range(400).select(
+        day.alias("transaction_time"), F.col("id").alias("user_id"), F.lit(0).alias("card_index"), F.lit(1.0).alias("amount"),
+        F.lit("Alder").alias("merchant_city"), F.lit(1).alias("run_id"),
+    )
+    feed.write.parquet(str(tmp_path / "fact_changes"))
+    changes = spark.readStream.schema(alerts.FEED).parquet(str(tmp_path / "fact_changes"))
+    query = (
+        alert(changes)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda batch, _: batch.write.format("noop").mode("append").save())
+        .option("checkpointLocation", str(tmp_path / "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+
+
+def test_cards_share_the_groups_of_city_alerts(spark, tmp_path):
+    assert 0 < _state_groups(spark, tmp_path, alerts.city_change_alerts) <= alerts.CARD_GROUPS
