@@ -88,3 +88,7 @@ def test_cards_share_the_groups_of_city_alerts(spark, tmp_path):
 def test_expired_alerts_keep_only_uses_after_the_expiry(spark, tmp_path):
     cards = spark.range(400).select(F.col("id").alias("user_id"), F.lit(0).alias("card_index"), F.lit("12/2030").alias("expires"))
     assert _state_groups(spark, tmp_path, lambda changes: alerts.expired_card_alerts(changes, cards)) == 0
+
+
+def test_cards_share_the_groups_of_hourly_activity(spark, tmp_path):
+    assert 0 < _state_groups(spark, tmp_path, alerts.hourly_card_activity) <= alerts.CARD_GROUPS
