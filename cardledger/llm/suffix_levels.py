@@ -19,7 +19,7 @@ from cardledger.session import materialize
 
 LENGTH = 100
 GRAM = 32
-BATCHES = 2
+BATCHES = 4
 STRING_SHARES = 4
 SUFFIX = "gram long, run long, doc_id long, start int, width int"
 SUFFIX_SCHEMA = pa.schema(
@@ -166,9 +166,10 @@ class SuffixLevels:
     def __init__(self):
         self.levels: list[tuple[int, DataFrame]] = []
 
-    def add(self, docs: DataFrame, last: bool = False) -> DataFrame:
+    def add(self, docs: DataFrame, after: int | None = None, last: bool = False) -> DataFrame:
         """Scan a batch of documents against all levels, then make it a level of its own.
 
+        All ids of the batch lie ``after`` those of earlier batches. What the levels hold already is not written again.
         Returns the runs found (``SUFFIX`` columns with ``copy`` and ``shared``). Runs of earlier batches come up as
         ``shared`` too when a new one differs around the same anchor. Nothing is added after the ``last`` batch.
         """
@@ -179,12 +180,12 @@ class SuffixLevels:
         suffixes = suffix_array(docs)
         for _, level in self.levels:
             suffixes = suffixes.unionByName(level)
-        found = materialize(merge_scan(suffixes, keep_single=not last), "suffix-scan")
+        is_new = F.lit(True) if after is None else F.col("doc_id") > after
+        found = merge_scan(suffixes, keep_single=not last)
+        found = materialize(found.where(F.col("copy") | F.col("shared") | is_new), "suffix-scan")
         if not last:
-            own = found.where(~F.col("copy")).select("gram", "run", "doc_id", "start", "width")
-            for _, level in self.levels:
-                own = own.join(level.select("gram", "run"), ["gram", "run"], "left_anti")
-            self.levels.append((1, own))
+            # A run that a level holds is a copy here, as earlier documents come first.
+            self.levels.append((1, found.where(~F.col("copy") & is_new).select("gram", "run", "doc_id", "start", "width")))
         return found.where(F.col("copy") | F.col("shared"))
 
 
@@ -236,7 +237,7 @@ def remove_repeated_strings(docs: DataFrame, batches: int = BATCHES) -> DataFram
     for low, high in zip(bounds, bounds[1:]):
         batch = texts if low is None else texts.where(F.col("doc_id") > low)
         batch = batch if high is None else batch.where(F.col("doc_id") <= high)
-        found.append(index.add(batch, last=high is None))
+        found.append(index.add(batch, after=low, last=high is None))
     runs = found[0]
     for more in found[1:]:
         runs = runs.unionByName(more)

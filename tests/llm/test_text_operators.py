@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from cardledger.llm import queries
+from cardledger.llm import queries, suffix_levels
 from cardledger.llm.byte_bpe import SPLIT_PATTERN, PieceEncoder, decode_ids, encode_texts, read_ranks
 from cardledger.llm.language_id import identify_language, language_profiles
 from cardledger.llm.line_dedup import drop_shared_lines
@@ -243,3 +243,14 @@ def test_passages_around_one_phrase_are_told_apart(spark):
         rows.append((i, passages.tobytes().decode()))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
     assert {r.n_removed for r in remove_repeated_strings(docs).collect()} == {0}
+
+
+def test_suffix_levels_merge_unless_told_otherwise(spark, monkeypatch):
+    written = []
+    materialize = suffix_levels.materialize
+    monkeypatch.setattr(suffix_levels, "materialize", lambda df, label: written.append(label) or materialize(df, label))
+    passage = "".join(f"line {i} of a passage made up for the test\n" for i in range(5))
+    texts = [f"{n} {passage}{n}" for n in range(12)]
+    found = remove_repeated_strings(table(spark, texts)).collect()
+    assert "suffix-level" in written
+    assert sorted(r.n_removed > 0 for r in found) == [False] + [True] * 11
