@@ -91,29 +91,35 @@ def uses_in_periods(facts: DataFrame, periods: DataFrame) -> DataFrame:
     return t.withColumn("_day", F.to_date("transaction_time")).join(covered, "_day", "left_semi").drop("_day")
 
 
-def _with_buckets(t: DataFrame, bucket_hours: int = 24, looks_back: bool = False) -> DataFrame:
-    """Each row in its own time bucket (``_own``) plus partner-only copies in earlier buckets.
-
-    Buckets are ``bucket_hours`` wide. An anchor's 24-hour frame reaches at most
-    ``ceil(24 / bucket_hours)`` buckets ahead, so a row is copied into that many earlier buckets
-    and every bucket holds all partners of its anchors. Partitioning by (card, bucket) bounds a
-    task by one bucket of one card plus its copies: a card carrying a large share of all rows is
-    spread over many tasks, and narrower buckets split a busy day further at the cost of more
+# Width of the time buckets that spread a card's uses over tasks.
+BUCKET_HOURS = 7 * 24
+
+
+def _with_buckets(t: DataFrame, bucket_hours: int = BUCKET_HOURS, looks_back: bool = False) -> DataFrame:
+    """Each row in its own time bucket (``_own``) plus partner-only copies in the earlier buckets it can matter to.
+
+    Buckets are ``bucket_hours`` wide. A row is copied into an earlier bucket only if it lies less than 24 hours after that
+    bucket's end, so every bucket holds all partners of its anchors and wide buckets need few copies. Partitioning by
+    (card, bucket) bounds a task by one bucket of one card plus its copies: a card carrying a large share of all rows is
+    spread over many tasks, and narrower buckets split a busy week further at the cost of more
     copies. With ``looks_back`` rows are also copied into later buckets, for frames reaching 24
     hours into the past.
     """
     width = bucket_hours * 3600
-    reach = -(-DAY_SECONDS // width)
-    shifts = list(range(0, reach + 1)) + ([-k for k in range(1, reach + 1)] if looks_back else [])
-    bucket = F.floor(epoch_seconds(F.col("transaction_time")) / width)
-    return t.withColumn("_shift", F.explode(F.array(*[F.lit(k) for k in shifts]))).select(
+    sec = epoch_seconds(F.col("transaction_time"))
+    bucket = F.floor(sec / width)
+    offset = sec - bucket * width
+    earlier = F.ceil((DAY_SECONDS - offset) / width).cast("int")
+    later = F.floor((DAY_SECONDS + offset) / width).cast("int") if looks_back else F.lit(0)
+    shifts = F.coalesce(F.sequence(-later, earlier), F.array(F.lit(0)))
+    return t.withColumn("_shift", F.explode(shifts)).select(
         *t.columns,
         (bucket - F.col("_shift")).alias("_bucket"),
         (F.col("_shift") == 0).alias("_own"),
     )
 
 
-def city_change_findings(t: DataFrame, by: Sequence[str] = (), bucket_hours: int = 24) -> DataFrame:
+def city_change_findings(t: DataFrame, by: Sequence[str] = (), bucket_hours: int = BUCKET_HOURS) -> DataFrame:
     """Different-cities findings of T: one row per anchor with its latest partner's time.
 
     A range window replaces the self-join of all same-card pairs (buckets as in
@@ -155,7 +161,7 @@ def city_change_findings(t: DataFrame, by: Sequence[str] = (), bucket_hours: int
     )
 
 
-def city_change_members(t: DataFrame, by: Sequence[str] = (), bucket_hours: int = 24) -> DataFrame:
+def city_change_members(t: DataFrame, by: Sequence[str] = (), bucket_hours: int = BUCKET_HOURS) -> DataFrame:
     """T with ``in_city_change``: the row is the anchor or the partner of some different-cities pair.
 
     A row takes part exactly when its card was used in another city within 24 hours before or

@@ -43,7 +43,7 @@ def brute(rows):
     return findings, pairs, members
 
 
-@pytest.mark.parametrize("seed, partitions, hours", [(1, 8, 24), (2, 3, 6), (3, 1, 24), (4, 16, 5), (5, 8, 48)])
+@pytest.mark.parametrize("seed, partitions, hours", [(1, 8, 24), (2, 3, 6), (3, 1, 24), (4, 16, 5), (5, 8, 48), (6, 8, 168)])
 def test_window_rules_equal_pair_enumeration(spark, seed, partitions, hours):
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
@@ -61,3 +61,10 @@ def test_window_rules_equal_pair_enumeration(spark, seed, partitions, hours):
         assert flagged == members
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_only_uses_near_a_bucket_edge_are_copied(spark):
+    hours = [(START + dt.timedelta(hours=h), 1, 0, "Alder") for h in range(28 * 24)]
+    t = spark.createDataFrame(hours, "transaction_time timestamp_ntz, user_id long, card_index int, merchant_city string")
+    copies = fraud._with_buckets(t).where(~F.col("_own")).count()
+    assert copies == 4 * 24
