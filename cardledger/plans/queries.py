@@ -564,6 +564,8 @@ def text_length_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Feed files per micro-batch; several micro-batches exercise revisions of earlier results.
 FEED_FILES_PER_TRIGGER = 8
+# A feed of more files is read in this many micro-batches.
+MOST_TRIGGERS = 4
 
 
 def _published_feed(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, DataFrame]:
@@ -576,7 +578,7 @@ def _published_feed(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, Da
 def stream_city_change_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Different-cities alerts raised continuously from the published changes, revised by late rows."""
     wh, _ = _published_feed(spark, tables_dir)
-    stream = alerts.city_change_alerts(alerts.change_stream(spark, wh, FEED_FILES_PER_TRIGGER))
+    stream = alerts.city_change_alerts(alerts.change_stream(spark, wh, FEED_FILES_PER_TRIGGER, MOST_TRIGGERS))
     alerts.run_to_end(stream, wh.path("alerts/city"), wh.path("checkpoints/city"))
     return alerts.current_city_alerts(spark, wh.path("alerts/city"))
 
@@ -584,7 +586,7 @@ def stream_city_change_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_expired_card_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expired-card alerts raised continuously from the published changes."""
     wh, cards = _published_feed(spark, tables_dir)
-    stream = alerts.expired_card_alerts(alerts.change_stream(spark, wh, FEED_FILES_PER_TRIGGER), cards)
+    stream = alerts.expired_card_alerts(alerts.change_stream(spark, wh, FEED_FILES_PER_TRIGGER, MOST_TRIGGERS), cards)
     alerts.run_to_end(stream, wh.path("alerts/expired"), wh.path("checkpoints/expired"))
     return alerts.current_expired_alerts(spark, wh.path("alerts/expired"))
 

@@ -62,9 +62,18 @@ ROWS_STATE = T.StructType([T.StructField("rows", T.BinaryType()), T.StructField(
 CARD_GROUPS = 32
 
 
-def change_stream(spark: SparkSession, wh: Warehouse, files_per_trigger: int = 1) -> DataFrame:
-    """The warehouse's change feed as a stream, oldest files first."""
+def change_stream(
+    spark: SparkSession, wh: Warehouse, files_per_trigger: int = 1, most_triggers: int | None = None
+) -> DataFrame:
+    """The warehouse's change feed as a stream, oldest files first.
+
+    Each micro-batch reads and saves again the state of every group it touches, so many small files would cost many times
+    their rows. With ``most_triggers`` a micro-batch takes more than ``files_per_trigger`` files where the feed's present
+    files would otherwise need more micro-batches than that.
+    """
     ship_package(spark)
+    if most_triggers:
+        files_per_trigger = max(files_per_trigger, -(-wh.change_files() // most_triggers))
     return (
         spark.readStream.schema(FEED)
         .option("maxFilesPerTrigger", files_per_trigger)

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardledger.operators import fraud
 from cardledger.plans import queries
@@ -92,3 +93,17 @@ def test_expired_alerts_keep_only_uses_after_the_expiry(spark, tmp_path):
 
 def test_cards_share_the_groups_of_hourly_activity(spark, tmp_path):
     assert 0 < _state_groups(spark, tmp_path, alerts.hourly_card_activity) <= alerts.CARD_GROUPS
+
+
+def test_many_small_feed_files_take_few_micro_batches(spark, tmp_path):
+    from cardledger.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path))
+    row = [(dt.datetime(2018, 1, 1), i, 0, 1.0, "chip", 1, "Alder", "CA", 1, 1, None, None, None) for i in range(40)]
+    feed = spark.createDataFrame(row, T.StructType(alerts.FEED.fields[:-1]))
+    feed.write.option("maxRecordsPerFile", 1).parquet(wh.path("fact_changes/run_id=1"))
+    assert wh.change_files() > 32
+    stream = alerts.hourly_card_activity(alerts.change_stream(spark, wh, 8, most_triggers=4))
+    alerts.run_to_end(stream, wh.path("alerts"), wh.path("checkpoint"))
+    assert len(list((tmp_path / "alerts").glob("epoch=*"))) <= 4
+    assert alerts.current_hourly_activity(spark, wh.path("alerts")).count() == 40
