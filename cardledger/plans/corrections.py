@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardledger.operators import corrections
 from cardledger.schemas import KEY, PAYLOAD
-from cardledger.sources.warehouse import MONTH, Warehouse, with_month
+from cardledger.sources.warehouse import MONTH, Warehouse, rows_by_key, with_month
 
 HISTORY, QUARANTINE = "transaction_hist", "transactions_bad"
 
@@ -119,7 +119,7 @@ def _corrected_months(wh: Warehouse, gone: DataFrame, added: DataFrame | None, r
     """Write facts without the KEYs in ``gone`` and with ``added``; months that only gain facts get a further part."""
     stored = wh.snapshot()["transactions"]
     rebuilt = set(_months(gone)) & set(stored)
-    rows = wh.facts().where(F.col(MONTH).isin(sorted(rebuilt))).join(gone.select(*KEY), KEY, "left_anti")
+    rows = rows_by_key(wh.facts().where(F.col(MONTH).isin(sorted(rebuilt))), gone, "left_anti")
     if added is not None:
         rows = rows.unionByName(with_month(added))
     written = wh.write_facts(rows, run_id)

@@ -34,7 +34,8 @@ from cardledger.sources.csv_files import (
     write_report_csvs,
 )
 from cardledger.schemas import FACT_REQUIRED, HISTORY_UPDATE, KEY, PAYLOAD, REPORT, SEED_MARK
-from cardledger.sources.warehouse import MONTH, MOST_PARTS, Warehouse, with_month
+from cardledger.session import write_in_place
+from cardledger.sources.warehouse import MONTH, MOST_PARTS, Warehouse, rows_by_key, with_month
 
 BACKFILL = "backfill"
 STEPS = ["changes", "quarantine", "history", "publish", "mark", "staging"]
@@ -242,19 +243,14 @@ def publish_backfill(
 
     months = wh.write_facts(with_month(facts), BACKFILL)
     versions = ledger.where(F.col("_class").isin(incremental.APPENDED, incremental.INSERTED_LATE, incremental.UPDATED))
-    (
-        versions.select(
-            *KEY,
-            *PAYLOAD,
-            "ins_time",
-            F.when(F.col("_class") == incremental.UPDATED, F.col("_now")).alias("upd_time"),
-            F.col("batch_no").cast("int").alias("run_id"),
-        )
-        .repartitionByRange("run_id", "transaction_time")
-        .write.mode("overwrite")
-        .partitionBy("run_id")
-        .parquet(wh.path("fact_changes"))
+    feed = versions.select(
+        *KEY,
+        *PAYLOAD,
+        "ins_time",
+        F.when(F.col("_class") == incremental.UPDATED, F.col("_now")).alias("upd_time"),
+        F.col("batch_no").cast("int").alias("run_id"),
     )
+    write_in_place(feed, ["run_id"], wh.path("fact_changes"))
     (
         incremental.ledger_history(ledger, with_batch=True)
         .withColumnRenamed("batch_no", "run_id")
