@@ -78,9 +78,12 @@ def run_increment(
     if step("changes"):
         mark, high = wh.current_mark(run_id, seed)
         staged = wh.staging()
+        # Only these rows can meet a stored fact.
         probe = staged.where(F.col("transaction_time") <= F.lit(high).cast("timestamp_ntz"))
         months = [r[MONTH] for r in with_month(probe).select(MONTH).distinct().collect()]
-        stored = wh.facts().where(F.col(MONTH).isin(months)) if months else wh.facts().limit(0)
+        stored = wh.facts().limit(0)
+        if months:
+            stored = rows_by_key(wh.facts().where(F.col(MONTH).isin(months)), probe, "left_semi")
         changes = incremental.batch_change_set(staged, card_register, stored, mark, now)
         changes = changes.withColumn("_mark_before", F.lit(mark).cast("timestamp_ntz"))
         changes.write.mode("overwrite").parquet(wh.path(f"changes/run_id={run_id}"))
@@ -117,7 +120,7 @@ def run_increment(
             if rebuilt:
                 old = wh.facts().where(F.col(MONTH).isin(sorted(rebuilt)))
                 replaced = changes.where(F.col("_action") == incremental.UPDATE).select(*KEY)
-                versions = old.join(replaced, KEY, "left_anti").unionByName(versions)
+                versions = rows_by_key(old, replaced, "left_anti").unionByName(versions)
             written = wh.write_facts(versions, run_id) if summary["months"] else set()
             wh.publish(run_id, {m: ([] if m in rebuilt else stored.get(m, [])) + [str(run_id)] for m in written})
         if finish("publish"):
