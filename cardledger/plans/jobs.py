@@ -483,7 +483,7 @@ def delete_requested(
         keys = requests.select(*KEY).where(F.col("transaction_time").isNotNull()).distinct()
         months = [r[MONTH] for r in with_month(keys).select(MONTH).distinct().collect()]
         stored = wh.facts().where(F.col(MONTH).isin(months))
-        stored.join(keys, KEY, "left_semi").write.mode("overwrite").parquet(removed_path)
+        rows_by_key(stored, keys, "left_semi").write.mode("overwrite").parquet(removed_path)
         wh.record(run_id, "changes")
     removed = spark.read.parquet(removed_path)
     if "history" not in done:
@@ -493,7 +493,7 @@ def delete_requested(
     if "publish" not in done:
         months = sorted(r[MONTH] for r in removed.select(MONTH).distinct().collect())
         if months and not wh.is_published(run_id):
-            kept = wh.facts().where(F.col(MONTH).isin(months)).join(removed.select(*KEY), KEY, "left_anti")
+            kept = rows_by_key(wh.facts().where(F.col(MONTH).isin(months)), removed, "left_anti")
             left = wh.write_facts(kept, run_id)
             wh.publish(run_id, {m: [str(run_id)] if m in left else [] for m in months})
         wh.record(run_id, "publish")
